@@ -108,15 +108,16 @@ def decode_orders(df: DataFrame, text_col: str, out: str = "order") -> DataFrame
       lines_ok, amount_ok, timestamp_ok   the value passes its check
     """
     wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
-    staged = df.withColumn("_typed", _single(F.from_json(wrapped, _TYPED_SCHEMA)))
+    # Each read is its own column first, so the parser runs once per read.
+    staged = df.withColumn("_typed_all", F.from_json(wrapped, _TYPED_SCHEMA))
+    staged = staged.withColumn("_typed", _single(F.col("_typed_all"))).drop("_typed_all")
     staged = staged.withColumn("_fast", _fast_ok(F.col("_typed")))
+    staged = staged.withColumn("_strict_all", F.when(~F.col("_fast"), F.from_json(wrapped, _STRICT_SCHEMA)))
+    staged = staged.withColumn("_strict", _single(F.col("_strict_all"))).drop("_strict_all")
     staged = staged.withColumn(
-        "_strict", F.when(~F.col("_fast"), _single(F.from_json(wrapped, _STRICT_SCHEMA)))
-    )
-    staged = staged.withColumn(
-        "_loose",
-        F.when(~F.col("_fast") & F.col("_strict").isNull(), _single(F.from_json(wrapped, _LOOSE_SCHEMA))),
+        "_loose_all", F.when(~F.col("_fast") & F.col("_strict").isNull(), F.from_json(wrapped, _LOOSE_SCHEMA))
     )
+    staged = staged.withColumn("_loose", _single(F.col("_loose_all"))).drop("_loose_all")
     typed, fast, strict, loose = F.col("_typed"), F.col("_fast"), F.col("_strict"), F.col("_loose")
 
     def pick(name: str) -> Column:
@@ -189,10 +190,10 @@ def order_lines_as_written(df: DataFrame, text_col: str, out: str = "lines") ->
     objects are skipped but still count for the position.
     """
     wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
-    staged = df.withColumn("_strict", _single(F.from_json(wrapped, _STRICT_SCHEMA)))
-    staged = staged.withColumn(
-        "_loose", F.when(F.col("_strict").isNull(), _single(F.from_json(wrapped, _LOOSE_SCHEMA)))
-    )
+    staged = df.withColumn("_strict_all", F.from_json(wrapped, _STRICT_SCHEMA))
+    staged = staged.withColumn("_strict", _single(F.col("_strict_all"))).drop("_strict_all")
+    staged = staged.withColumn("_loose_all", F.when(F.col("_strict").isNull(), F.from_json(wrapped, _LOOSE_SCHEMA)))
+    staged = staged.withColumn("_loose", _single(F.col("_loose_all"))).drop("_loose_all")
 
     def indexed(elements: Column) -> Column:
         positioned = F.transform(elements, lambda x, i: F.struct(i.alias("i"), x.alias("x")))

@@ -34,3 +34,18 @@ def balance_partitions(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
+
+
+def table_stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, dict]:
+    """Folder and options that replay input table `name` through a file stream source.
+
+    A table stored as a folder of files streams from that folder; a table stored
+    as a single file streams from its parent folder, filtered to that file name.
+    """
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return path, {}
+    return root.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"}

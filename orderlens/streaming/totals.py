@@ -35,27 +35,30 @@ _STATE_SCHEMA = "ts long, customer_id string, amount double, enq long, partition
 _CHANGE_SCHEMA = "order_id string, sign int, customer_id string, amount double, ts long"
 
 
-def _kept_copy_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    previous = tuple(state.get) if state.exists else None
-    best = previous
-    for pdf in batches:
-        for row in pdf[_KEY_COLUMNS].itertuples(index=False, name=None):
-            if best is None or row < best:
-                best = row
-    if best is None or best == previous:
-        return
-    changes = [(key[0], 1, best[1], float(best[2]), int(best[0]))]
-    if previous is not None:
-        changes.append((key[0], -1, previous[1], float(previous[2]), int(previous[0])))
-    state.update(tuple(int(v) if i in (0, 3, 4, 5) else v for i, v in enumerate(best)))
-    yield pd.DataFrame(changes, columns=["order_id", "sign", "customer_id", "amount", "ts"])
-
-
 def kept_order_changes(accepted: DataFrame) -> DataFrame:
     """Signed changes of the deduplicated order set of a stream of accepted orders.
 
-    Columns: order_id, sign (+1 / -1), customer_id, amount, timestamp.
+    Columns: order_id, sign (+1 / -1), customer_id, amount, timestamp. The state
+    function is defined here so that it is shipped to the Python workers by
+    value, without installing this package on every executor.
     """
+    key_columns = list(_KEY_COLUMNS)
+
+    def kept_copy_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        previous = tuple(state.get) if state.exists else None
+        best = previous
+        for pdf in batches:
+            for row in pdf[key_columns].itertuples(index=False, name=None):
+                if best is None or row < best:
+                    best = row
+        if best is None or best == previous:
+            return
+        changes = [(key[0], 1, best[1], float(best[2]), int(best[0]))]
+        if previous is not None:
+            changes.append((key[0], -1, previous[1], float(previous[2]), int(previous[0])))
+        state.update(tuple(int(v) if i in (0, 3, 4, 5) else v for i, v in enumerate(best)))
+        yield pd.DataFrame(changes, columns=["order_id", "sign", "customer_id", "amount", "ts"])
+
     keyed = accepted.select(
         "order_id",
         F.unix_micros("timestamp").alias("ts"),
@@ -66,7 +69,7 @@ def kept_order_changes(accepted: DataFrame) -> DataFrame:
         "msg_offset",
     )
     changes = keyed.groupBy("order_id").applyInPandasWithState(
-        _kept_copy_changes, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        kept_copy_changes, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return changes.withColumn("timestamp", F.timestamp_micros("ts")).drop("ts")
 
