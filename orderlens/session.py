@@ -21,12 +21,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "orderlens") -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "orderlens",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app_name)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -36,15 +43,14 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
     Taken from `spark.checkpoint.dir` (or the context's checkpoint folder). Only
-    when neither is set, as in a local test session, a new local folder is made
-    and registered as the checkpoint folder. The context's checkpoint folder is
-    set from it when missing, so `DataFrame.checkpoint()` works.
+    when neither is set, as in a local session, a new local folder is made and
+    registered as the context's checkpoint folder, so `DataFrame.checkpoint()`
+    works.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -46,18 +46,26 @@ def kept_order_changes(accepted: DataFrame) -> DataFrame:
 
     def kept_copy_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         previous = tuple(state.get) if state.exists else None
-        best = previous
+        candidates = [] if previous is None else [previous]
         for pdf in batches:
-            for row in pdf[key_columns].itertuples(index=False, name=None):
-                if best is None or row < best:
-                    best = row
-        if best is None or best == previous:
+            candidates.extend(zip(*(pdf[c].tolist() for c in key_columns)))
+        best = min(candidates)
+        if best == previous:
             return
-        changes = [(key[0], 1, best[1], float(best[2]), int(best[0]))]
+        state.update(best)
+        signs, kept = [1], [best]
         if previous is not None:
-            changes.append((key[0], -1, previous[1], float(previous[2]), int(previous[0])))
-        state.update(tuple(int(v) if i in (0, 3, 4, 5) else v for i, v in enumerate(best)))
-        yield pd.DataFrame(changes, columns=["order_id", "sign", "customer_id", "amount", "ts"])
+            signs.append(-1)
+            kept.append(previous)
+        yield pd.DataFrame(
+            {
+                "order_id": [key[0]] * len(kept),
+                "sign": signs,
+                "customer_id": [k[1] for k in kept],
+                "amount": [float(k[2]) for k in kept],
+                "ts": [int(k[0]) for k in kept],
+            }
+        )
 
     keyed = accepted.select(
         "order_id",
