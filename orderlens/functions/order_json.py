@@ -45,8 +45,10 @@ _TYPED_SCHEMA = (
     "order_lines:array<struct<product_id:string,volume:bigint,price:double>>,"
     "amount:double,timestamp:string>>"
 )
-# Used only when the strict read fails, to tell malformed text from an
-# order_lines value of the wrong shape.
+# A price or amount written as a JSON string.
+_QUOTED_DOUBLE_FIELD = r'"(price|amount)"\s*:\s*"'
+# Used only when the strict read has no order_lines, to tell an absent value
+# from one of the wrong shape (a failed conversion only nulls that field).
 _LOOSE_SCHEMA = (
     "array<struct<order_id:string,customer_id:string,order_lines:string,amount:string,timestamp:string>>"
 )
@@ -109,20 +111,31 @@ def decode_orders(df: DataFrame, text_col: str, out: str = "order") -> DataFrame
     """
     wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
     # Each read is its own column first, so the parser runs once per read.
-    staged = df.withColumn("_typed_all", F.from_json(wrapped, _TYPED_SCHEMA))
+    # A JSON string where the typed read expects a double can raise instead of
+    # giving null, so such bodies skip the fast path.
+    quoted_number = F.col(text_col).rlike(_QUOTED_DOUBLE_FIELD)
+    staged = df.withColumn("_typed_all", F.when(~quoted_number, F.from_json(wrapped, _TYPED_SCHEMA)))
     staged = staged.withColumn("_typed", _single(F.col("_typed_all"))).drop("_typed_all")
     staged = staged.withColumn("_fast", _fast_ok(F.col("_typed")))
     staged = staged.withColumn("_strict_all", F.when(~F.col("_fast"), F.from_json(wrapped, _STRICT_SCHEMA)))
     staged = staged.withColumn("_strict", _single(F.col("_strict_all"))).drop("_strict_all")
     staged = staged.withColumn(
-        "_loose_all", F.when(~F.col("_fast") & F.col("_strict").isNull(), F.from_json(wrapped, _LOOSE_SCHEMA))
+        "_loose_all",
+        F.when(
+            ~F.col("_fast") & F.col("_strict")["order_lines"].isNull(), F.from_json(wrapped, _LOOSE_SCHEMA)
+        ),
     )
     staged = staged.withColumn("_loose", _single(F.col("_loose_all"))).drop("_loose_all")
     typed, fast, strict, loose = F.col("_typed"), F.col("_fast"), F.col("_strict"), F.col("_loose")
 
     def pick(name: str) -> Column:
+        # Only for string fields: mixing a typed double with its text would cast.
         return F.when(fast, typed[name]).otherwise(F.coalesce(strict[name], loose[name]))
 
+    def present(name: str) -> Column:
+        # The fast path requires every field, so presence is known there.
+        return fast | F.coalesce(strict[name], loose[name]).isNotNull()
+
     raw_lines = strict["order_lines"]
     slow_lines_ok = F.coalesce(raw_lines.isNotNull() & F.forall(raw_lines, _line_ok), F.lit(False))
     fast_lines_ok = F.forall(typed["order_lines"], lambda x: _finite(x["price"]))
@@ -145,11 +158,11 @@ def decode_orders(df: DataFrame, text_col: str, out: str = "order") -> DataFrame
         F.when(checked["lines_ok"], lines).alias("order_lines"),
         checked["amount"].alias("amount"),
         checked["timestamp"].alias("timestamp"),
-        pick("order_id").isNotNull().alias("has_order_id"),
-        pick("customer_id").isNotNull().alias("has_customer_id"),
+        present("order_id").alias("has_order_id"),
+        present("customer_id").alias("has_customer_id"),
         (fast | raw_lines.isNotNull() | loose["order_lines"].isNotNull()).alias("has_order_lines"),
-        pick("amount").isNotNull().alias("has_amount"),
-        pick("timestamp").isNotNull().alias("has_timestamp"),
+        present("amount").alias("has_amount"),
+        present("timestamp").alias("has_timestamp"),
         checked["lines_ok"].alias("lines_ok"),
         checked["amount"].isNotNull().alias("amount_ok"),
         checked["timestamp"].isNotNull().alias("timestamp_ok"),
@@ -192,7 +205,9 @@ def order_lines_as_written(df: DataFrame, text_col: str, out: str = "lines") ->
     wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
     staged = df.withColumn("_strict_all", F.from_json(wrapped, _STRICT_SCHEMA))
     staged = staged.withColumn("_strict", _single(F.col("_strict_all"))).drop("_strict_all")
-    staged = staged.withColumn("_loose_all", F.when(F.col("_strict").isNull(), F.from_json(wrapped, _LOOSE_SCHEMA)))
+    staged = staged.withColumn(
+        "_loose_all", F.when(F.col("_strict")["order_lines"].isNull(), F.from_json(wrapped, _LOOSE_SCHEMA))
+    )
     staged = staged.withColumn("_loose", _single(F.col("_loose_all"))).drop("_loose_all")
 
     def indexed(elements: Column) -> Column:
