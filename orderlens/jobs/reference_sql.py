@@ -13,8 +13,8 @@ from __future__ import annotations
 
 # Text of a JSON order and whether it is exactly one object. `src` provides
 # columns txt (text or null) and any carried columns.
-_ORDER_CHECKS = r"""
-checked AS (
+_ORDER_CHECKS_TEMPLATE = r"""
+__P__checked AS (
   SELECT *,
     CASE WHEN is_obj THEN json_type(txt, '$.order_id') END AS t_oid,
     CASE WHEN is_obj THEN json_type(txt, '$.customer_id') END AS t_cid,
@@ -23,10 +23,10 @@ checked AS (
     CASE WHEN is_obj THEN json_type(txt, '$.timestamp') END AS t_ts
   FROM (
     SELECT * REPLACE (jtxt AS txt), coalesce(json_type(jtxt) = 'OBJECT', false) AS is_obj
-    FROM (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS jtxt FROM src)
+    FROM (SELECT *, CASE WHEN json_valid(txt) THEN txt END AS jtxt FROM __SRC__)
   )
 ),
-typed AS (
+__P__typed AS (
   SELECT *,
     CASE WHEN t_lines = 'ARRAY' THEN list_transform(json_extract(txt, '$.order_lines[*]'), lambda e: {
       'is_obj': json_type(e) = 'OBJECT',
@@ -52,9 +52,9 @@ typed AS (
            CASE WHEN regexp_matches(txt ->> '$.timestamp', '(Z|[+-][0-9]{2}:[0-9]{2})$')
                 THEN replace(txt ->> '$.timestamp', 'Z', '+00:00')
                 ELSE (txt ->> '$.timestamp') || '+00:00' END AS TIMESTAMPTZ) END AS ts_value
-  FROM checked
+  FROM __P__checked
 ),
-judged AS (
+__P__judged AS (
   SELECT *,
     coalesce(t_lines = 'ARRAY' AND len(list_filter(raw_lines, lambda x: NOT (
         x.is_obj AND x.product_id IS NOT NULL AND x.volume IS NOT NULL AND x.price IS NOT NULL AND isfinite(x.price)))) = 0,
@@ -63,9 +63,9 @@ judged AS (
     (t_ts IS NULL OR t_ts = 'NULL') AS no_ts,
     (t_cid IS NULL OR t_cid = 'NULL' OR t_lines IS NULL OR t_lines = 'NULL' OR t_amount IS NULL OR t_amount = 'NULL')
       AS no_other
-  FROM typed
+  FROM __P__typed
 ),
-orders_judged AS (
+__P__orders_judged AS (
   SELECT *,
     CASE WHEN NOT is_obj THEN 'not_json'
          WHEN no_oid OR no_ts OR no_other THEN 'missing_field'
@@ -76,9 +76,18 @@ orders_judged AS (
                                                          'price': x.price}) END AS order_lines,
     txt ->> '$.order_id' AS order_id,
     txt ->> '$.customer_id' AS customer_id
-  FROM judged
+  FROM __P__judged
 )"""
 
+
+
+def _order_checks(src: str = "src", prefix: str = "") -> str:
+    """The order-judging CTEs over `src` (columns txt plus carried ones), names prefixed."""
+    return _ORDER_CHECKS_TEMPLATE.replace("__SRC__", src).replace("__P__", prefix)
+
+
+_ORDER_CHECKS = _order_checks()
+
 _MESSAGES_SRC = """
 src AS (
   SELECT partition_id, msg_offset, enqueued_at, body,
@@ -317,6 +326,220 @@ SELECT order_id, order_date,
 FROM h"""
 
 
+_PRODUCTS = r"""
+typed_products AS (
+  SELECT regexp_replace(product_id, '^\s+|\s+$', '', 'g') AS product_id,
+         regexp_replace(product_name, '^\s+|\s+$', '', 'g') AS product_name,
+         CASE WHEN regexp_full_match(regexp_replace(price, '^\s+|\s+$', '', 'g'),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+               AND isfinite(TRY_CAST(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DOUBLE))
+              THEN TRY_CAST(regexp_replace(price, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS price,
+         landed_at
+  FROM product_rows
+),
+landed_prices AS (
+  SELECT product_id, landed_at, min(price) AS price FROM typed_products
+  WHERE product_id <> '' AND price IS NOT NULL GROUP BY 1, 2
+)"""
+
+_HEADERS = """
+one_header AS (
+  SELECT order_id, customer_id, order_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY order_date, customer_id NULLS LAST) AS rn
+    FROM order_headers) WHERE rn = 1
+),
+priced_lines AS (
+  SELECT l.order_id, l.line_no, l.product_id, l.volume, h.order_date,
+         CASE WHEN h.order_date IS NOT NULL AND l.product_id IS NOT NULL THEN p.price END AS price
+  FROM (SELECT *, CAST(order_date_bound AS TIMESTAMPTZ) AS bound FROM (
+          SELECT DISTINCT dl.order_id, dl.line_no, dl.product_id, dl.volume, oh.order_date,
+                 oh.order_date + INTERVAL 1 DAY AS order_date_bound
+          FROM order_lines dl LEFT JOIN one_header oh USING (order_id))) l
+  LEFT JOIN one_header h USING (order_id)
+  ASOF LEFT JOIN landed_prices p ON l.product_id = p.product_id AND l.bound > p.landed_at
+),
+line_reasons AS (
+  SELECT *, CASE WHEN order_date IS NULL THEN 'no_header' WHEN product_id IS NULL THEN 'null_product'
+                 WHEN volume IS NULL THEN 'null_volume' WHEN volume < 0 THEN 'negative_volume'
+                 WHEN price IS NULL THEN 'no_price' END AS reason
+  FROM priced_lines
+)"""
+
+def _history_judged(prefix: str = "") -> str:
+    """CTEs judging history lines; the last one, `history`, keeps one row per order."""
+    return (
+        rf"""{prefix}src AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\s+$', '') AS txt
+  FROM history_lines
+),"""
+        + _order_checks(f"{prefix}src", prefix)
+        + rf""",
+history_judged AS (
+  SELECT *, regexp_replace(txt, '^\s+|\s+$', '', 'g') = '' AS skipped FROM {prefix}orders_judged
+),
+history AS (
+  SELECT order_id, customer_id, order_lines, amount, "timestamp",
+         CAST(timezone('UTC', "timestamp") AS DATE) AS order_date FROM (
+    SELECT order_id, customer_id, order_lines, amount_value AS amount, ts_value AS "timestamp",
+           row_number() OVER (PARTITION BY order_id ORDER BY ts_value, customer_id, amount_value, file_name, line_no) AS rn
+    FROM history_judged WHERE NOT skipped AND order_reason IS NULL) WHERE rn = 1
+)"""
+    )
+
+
+_HISTORY_JUDGED = "WITH " + _history_judged()
+
+SQL["cleanse_products"] = _with(_PRODUCTS) + """
+SELECT product_id, product_name, price, landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+                               ORDER BY price IS NULL, landed_at DESC, price, product_name NULLS FIRST) AS rn
+  FROM typed_products WHERE product_id <> '') WHERE rn = 1"""
+
+SQL["product_rejects"] = r"""
+SELECT p.product_id, p.product_name, p.price, p.source_file, p.landed_at,
+       CASE WHEN regexp_replace(p.product_id, '^\s+|\s+$', '', 'g') = '' THEN 'blank_id' ELSE 'bad_price' END AS reason
+FROM product_rows p
+WHERE regexp_replace(p.product_id, '^\s+|\s+$', '', 'g') = ''
+   OR NOT coalesce(regexp_full_match(regexp_replace(p.price, '^\s+|\s+$', '', 'g'),
+                                     '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND isfinite(TRY_CAST(regexp_replace(p.price, '^\s+|\s+$', '', 'g') AS DOUBLE)), false)"""
+
+SQL["price_changes"] = _with(_PRODUCTS) + """
+SELECT product_id, landed_at, previous_price, price FROM (
+  SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY landed_at) AS previous_price FROM landed_prices)
+WHERE previous_price IS NOT NULL AND price <> previous_price"""
+
+SQL["price_lines"] = _with(_PRODUCTS, _HEADERS) + """
+SELECT order_id, line_no, product_id, volume, order_date, price FROM priced_lines"""
+
+SQL["rejected_order_lines"] = _with(_PRODUCTS, _HEADERS) + """
+SELECT order_id, line_no, product_id, volume, reason FROM line_reasons WHERE reason IS NOT NULL"""
+
+SQL["assemble_orders"] = _with(_PRODUCTS, _HEADERS) + """,
+nested AS (
+  SELECT order_id,
+         list({'product_id': product_id, 'volume': volume, 'price': price} ORDER BY line_no, product_id, volume)
+           AS order_lines,
+         sum(volume * price) AS amount
+  FROM line_reasons WHERE reason IS NULL GROUP BY order_id
+)
+SELECT h.order_id, h.customer_id, h.order_date, coalesce(n.order_lines, []) AS order_lines,
+       coalesce(n.amount, 0.0) AS amount
+FROM one_header h LEFT JOIN nested n USING (order_id)"""
+
+SQL["load_order_history"] = _HISTORY_JUDGED + """
+SELECT * FROM history"""
+
+SQL["history_rejects"] = _HISTORY_JUDGED + """
+SELECT file_name, line_no, line, order_reason AS reason FROM history_judged
+WHERE NOT skipped AND order_reason IS NOT NULL"""
+
+SQL["unknown_product_lines"] = _with(_JUDGED_MESSAGES) + r""",
+lines AS (
+  SELECT order_id, CAST(generate_subscripts(order_lines, 1) - 1 AS INTEGER) AS line_index,
+         unnest(order_lines).product_id AS product_id
+  FROM dedup
+)
+SELECT order_id, line_index, product_id FROM lines
+WHERE product_id NOT IN (SELECT regexp_replace(product_id, '^\s+|\s+$', '', 'g') FROM product_rows)"""
+
+SQL["price_snapshot_drift"] = _with(_JUDGED_MESSAGES, _PRODUCTS) + """,
+lines AS (
+  SELECT order_id, CAST(generate_subscripts(order_lines, 1) - 1 AS INTEGER) AS line_index,
+         unnest(order_lines).product_id AS product_id, unnest(order_lines).price AS line_price,
+         CAST(CAST(timezone('UTC', "timestamp") AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS bound
+  FROM dedup
+)
+SELECT l.order_id, l.line_index, l.product_id, l.line_price, p.price AS catalog_price
+FROM lines l ASOF JOIN landed_prices p ON l.product_id = p.product_id AND l.bound > p.landed_at
+WHERE l.line_price <> p.price"""
+
+SQL["approx_top_products"] = _with(_JUDGED_MESSAGES) + """
+SELECT product_id, count(*) AS lines FROM (SELECT unnest(order_lines).product_id AS product_id FROM dedup)
+GROUP BY product_id ORDER BY lines DESC, product_id LIMIT 10"""
+
+SQL["approx_industry_customers"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
+SELECT ci.industry, count(DISTINCT w.customer_id) AS customers
+FROM windowed w JOIN customer_industries ci USING (customer_id) WHERE w.in_base GROUP BY ci.industry"""
+
+SQL["all_orders"] = _with(_JUDGED_MESSAGES, _history_judged("h_")) + """,
+combined AS (
+  SELECT order_id, customer_id, order_lines, amount, "timestamp", 'history' AS source FROM history
+  UNION ALL
+  SELECT order_id, customer_id, order_lines, amount, "timestamp", 'live' AS source FROM dedup
+)
+SELECT order_id, customer_id, order_lines, amount, "timestamp",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS order_date, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY "timestamp", customer_id, amount, source) AS rn
+  FROM combined) WHERE rn = 1"""
+
+_RANK = """
+SELECT CAST(row_number() OVER (ORDER BY abs({score}) DESC, industry) AS INTEGER) AS rank, {cols}
+FROM {source} WHERE {score} IS NOT NULL ORDER BY rank LIMIT 3"""
+
+SQL["top_industries_relative"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
+relative AS (
+  SELECT *, CASE WHEN past_30_days_avg_price <> 0 THEN change_in_24_hours / past_30_days_avg_price END AS relative_change
+  FROM change
+)""" + _RANK.format(score="relative_change", source="relative",
+                    cols="industry, orders_30d, orders_24h, past_30_days_avg_price, last_24_hours_avg_price, "
+                         "change_in_24_hours, relative_change")
+
+SQL["top_industries_daily_total"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
+totals AS (
+  SELECT industry, n_base AS orders_30d, n_recent AS orders_24h, s_base AS total_30d,
+         coalesce(s_recent, 0.0) AS total_24h, coalesce(s_recent, 0.0) - s_base / 30.0 AS change_in_24_hours
+  FROM per_industry
+)""" + _RANK.format(score="change_in_24_hours", source="totals",
+                    cols="industry, orders_30d, orders_24h, total_30d, total_24h, change_in_24_hours")
+
+_EXCLUDE = _AS_OF_LATEST.replace(
+    """d."timestamp" > b.as_of - INTERVAL 30 DAY AND d."timestamp" <= b.as_of AS in_base""",
+    """d."timestamp" > b.as_of - INTERVAL 30 DAY AND d."timestamp" <= b.as_of - INTERVAL 24 HOUR AS in_base""",
+)
+SQL["top_industries_exclude_recent"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _EXCLUDE) + _RANK.format(
+    score="change_in_24_hours", source="change",
+    cols="industry, orders_30d, orders_24h, past_30_days_avg_price, last_24_hours_avg_price, change_in_24_hours")
+
+_LINE_WINDOWS = _AS_OF_LATEST.replace(
+    """SELECT d.customer_id, d.amount, d."timestamp",""",
+    """SELECT d.customer_id, unnest(d.order_lines).price AS amount, d."timestamp",""",
+)
+SQL["top_industries_line_price"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _LINE_WINDOWS) + _RANK.format(
+    score="change_in_24_hours", source="change",
+    cols="industry, orders_30d AS lines_30d, orders_24h AS lines_24h, past_30_days_avg_price, "
+         "last_24_hours_avg_price, change_in_24_hours")
+
+SQL["top_industries_by_day"] = _with(_JUDGED_MESSAGES, _CUSTOMERS) + """,
+days AS (
+  SELECT unnest(generate_series(min(CAST(timezone('UTC', "timestamp") AS DATE)),
+                                max(CAST(timezone('UTC', "timestamp") AS DATE)), INTERVAL 1 DAY)) AS d
+  FROM dedup
+),
+as_ofs AS (SELECT CAST(CAST(d AS DATE) + INTERVAL 1 DAY AS TIMESTAMPTZ) AS as_of FROM days),
+per_industry AS (
+  SELECT a.as_of, ci.industry,
+    count(*) FILTER (WHERE o."timestamp" > a.as_of - INTERVAL 30 DAY) AS n_base,
+    sum(o.amount) FILTER (WHERE o."timestamp" > a.as_of - INTERVAL 30 DAY) AS s_base,
+    count(*) FILTER (WHERE o."timestamp" > a.as_of - INTERVAL 24 HOUR) AS n_recent,
+    sum(o.amount) FILTER (WHERE o."timestamp" > a.as_of - INTERVAL 24 HOUR) AS s_recent
+  FROM as_ofs a JOIN dedup o ON o."timestamp" <= a.as_of AND o."timestamp" > a.as_of - INTERVAL 30 DAY
+  JOIN customer_industries ci ON ci.customer_id = o.customer_id
+  GROUP BY 1, 2
+),
+change AS (
+  SELECT as_of, industry, n_base AS orders_30d, n_recent AS orders_24h, s_base / n_base AS past_30_days_avg_price,
+         s_recent / n_recent AS last_24_hours_avg_price, s_recent / n_recent - s_base / n_base AS change_in_24_hours
+  FROM per_industry WHERE n_recent > 0
+)
+SELECT as_of, rank, industry, orders_30d, orders_24h, past_30_days_avg_price, last_24_hours_avg_price,
+       change_in_24_hours FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY as_of ORDER BY abs(change_in_24_hours) DESC, industry) AS INTEGER)
+         AS rank FROM change)
+WHERE rank <= 3"""
+
+
 def reference_sql_by_query() -> dict[str, str]:
     """One DuckDB statement per query name."""
     return dict(SQL)
