@@ -164,7 +164,8 @@ def parse_orders(spark: SparkSession, tables: str) -> DataFrame:
 def order_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine the order messages that fail validation, with the first reason."""
     zones = _zones(spark, "order-rejects")
-    return zones.write_quarantine("order_messages", me.order_rejects(_t(spark, tables, "order_messages")))
+    rejects = me.order_rejects(_t(spark, tables, "order_messages"))
+    return zones.write_quarantine("order_messages", rejects, key=["partition_id", "msg_offset"])
 
 
 def parse_order_lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -275,7 +276,7 @@ def backfill_live_orders(spark: SparkSession, tables: str, first_day=None, last_
     if last_day is not None:
         rows = rows.where(F.col("order_date") <= F.to_date(F.lit(last_day)))
     zones.replace_days("live_orders", rows)
-    zones.write_quarantine("order_messages", me.order_rejects(messages))
+    zones.write_quarantine("order_messages", me.order_rejects(messages), key=["partition_id", "msg_offset"])
     return spark.read.parquet(zones.curated("live_orders"))
 
 
@@ -317,7 +318,7 @@ def export_order_history(spark: SparkSession, tables: str, target: str | None =
     orders = assemble_orders(spark, tables)
     times = osys.spread_over_day(_t(spark, tables, "order_headers")).select("order_id", "timestamp")
     timed = orders.join(times, "order_id", "inner")
-    path = target or fresh_folder(spark, "order-export")
+    path = target or f"{fresh_folder(spark, 'order-export')}/orders"
     write_order_lines_file(timed, path)
     return read_written_orders(spark, path)
 
@@ -351,7 +352,7 @@ def history_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine the history lines the load rejects, with the first reason."""
     zones = _zones(spark, "history-rejects")
     rejects = hi.history_rejects(hi.judge_history_lines(_t(spark, tables, "history_lines")))
-    return zones.write_quarantine("history_lines", rejects)
+    return zones.write_quarantine("history_lines", rejects, key=["file_name", "line_no"])
 
 
 def all_orders(spark: SparkSession, tables: str) -> DataFrame:

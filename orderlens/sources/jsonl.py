@@ -16,11 +16,13 @@ _WRITTEN_ORDER = (
 
 
 def write_order_lines_file(orders: DataFrame, path: str, offset: str = "+00:00") -> None:
-    """Replace the folder `path` with JSON Lines files, one order object per line.
+    """Write JSON Lines files, one order object per line, into the new folder `path`.
 
     Keys are order_id, customer_id, order_lines, amount and timestamp; nulls are
     written as null; timestamps are ISO 8601 UTC with microseconds unless zero,
-    ending in `offset`.
+    ending in `offset`. The folder must not hold data yet: an export never
+    deletes what is already at the caller's path, so give each export its own
+    folder (see `orderlens.session.fresh_folder`).
     """
     encoded = orders.select(
         encode_order(
@@ -32,7 +34,7 @@ def write_order_lines_file(orders: DataFrame, path: str, offset: str = "+00:00")
             offset,
         ).alias("value")
     )
-    encoded.write.mode("overwrite").text(path)
+    encoded.write.mode("errorifexists").text(path)
 
 
 def read_written_orders(spark: SparkSession, path: str) -> DataFrame:

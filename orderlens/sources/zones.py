@@ -123,10 +123,18 @@ class Zones:
         self.spark.catalog.refreshTable(self.customer_table)
         return new
 
-    def write_quarantine(self, name: str, rejects: DataFrame) -> DataFrame:
-        """Replace quarantine table `name` with `rejects` and return what was stored."""
+    def write_quarantine(self, name: str, rejects: DataFrame, key: list[str] | None = None) -> DataFrame:
+        """Store `rejects` in quarantine table `name` and return the table.
+
+        With a `key`, rows whose key is stored already are skipped, so a rerun
+        adds nothing. Without one (rejects that may repeat), the table must not
+        exist yet. Nothing stored is ever deleted.
+        """
         path = self.quarantine(name)
-        rejects.write.mode("overwrite").parquet(path)
+        if key and _exists(self.spark, path):
+            stored = self.spark.read.parquet(path).select(*key)
+            rejects = rejects.join(stored, key, "left_anti").checkpoint()
+        rejects.write.mode("append" if key else "errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def append_orders(self, name: str, orders: DataFrame) -> DataFrame:
@@ -169,7 +177,7 @@ class Zones:
                 "order_date"
             ).parquet(path)
         else:
-            keep_first_copy(new).write.mode("overwrite").partitionBy("order_date").parquet(path)
+            keep_first_copy(new).write.mode("errorifexists").partitionBy("order_date").parquet(path)
         rejects = history_rejects(judged_lines)
         qpath = self.quarantine("history_lines")
         if _exists(self.spark, qpath):
