@@ -17,7 +17,7 @@ from ..operators import messages as me
 from ..operators import order_system as osys
 from ..operators import orders as od
 from ..operators import products as pr
-from ..functions import utc_date
+from ..functions import utc_date, utc_midnight
 from ..plans import activity, industry
 from ..session import fresh_folder
 from ..sources.jsonl import read_written_orders, write_order_lines_file
@@ -248,7 +248,8 @@ def append_new_orders(spark: SparkSession, tables: str, cutoff=None) -> DataFram
     """
     messages = _t(spark, tables, "order_messages")
     accepted = me.parse_orders(messages)
-    cut = messages.agg(F.date_trunc("day", F.max("enqueued_at"))).first()[0] if cutoff is None else cutoff
+    last_midnight = utc_midnight(utc_date(F.max("enqueued_at")))
+    cut = messages.agg(last_midnight).first()[0] if cutoff is None else cutoff
     zones = _zones(spark, "append-orders")
 
     def batch(cond):

@@ -17,8 +17,6 @@ from ..functions import utc_date
 from .messages import line_total
 from .products import attach_day_price, known_product_ids, sized_broadcast
 
-MICROS_PER_HOUR = 3_600_000_000
-
 
 def _as_column(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value)

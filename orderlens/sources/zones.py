@@ -14,7 +14,6 @@ the order_date partitions they produce (dynamic partition overwrite).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -198,10 +197,3 @@ class Zones:
 def local_path(path: str) -> str:
     """The local file system path of a 'file:' URI or plain path."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_folder(path: str) -> str:
-    """Create a local folder if `path` is local; remote stores need no folders."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(local_path(path), exist_ok=True)
-    return path
