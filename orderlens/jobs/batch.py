@@ -445,3 +445,25 @@ def approx_top_products(spark: SparkSession, tables: str) -> DataFrame:
 def approx_daily_customers(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct ordering customers per day."""
     return activity.daily_customers(_deduplicated(spark, tables, with_lines=False))
+
+
+def top_industries_curated(spark: SparkSession, tables: str, as_of=None, k: int = 3) -> DataFrame:
+    """The flagship ranking as the analysis reads it: from curated.live_orders, pruned to 30 days.
+
+    The live table is first rebuilt from the retained messages (as the ingest
+    writes it: every accepted copy, partitioned by order_date); as_of defaults
+    to the latest deduplicated order time, as in `top_industries`.
+    """
+    from ..streaming.ingest import live_order_rows
+
+    zones = _zones(spark, "curated-ranking")
+    zones.replace_days("live_orders", live_order_rows(_t(spark, tables, "order_messages")))
+    live = spark.read.parquet(zones.curated("live_orders"))
+    if as_of is None:
+        as_of = od.deduplicate_orders(
+            live.withColumn("enqueued_at", F.lit(None).cast("timestamp"))
+            .withColumn("partition_id", F.lit(None).cast("int"))
+            .withColumn("msg_offset", F.lit(None).cast("bigint")),
+            with_lines=False,
+        ).agg(F.max("timestamp")).first()[0]
+    return industry.top_industries_from_curated(live, _customers(spark, tables), as_of, k)

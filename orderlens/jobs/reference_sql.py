@@ -540,6 +540,10 @@ SELECT as_of, rank, industry, orders_30d, orders_24h, past_30_days_avg_price, la
 WHERE rank <= 3"""
 
 
+# Read from the curated table the ranking must not change.
+SQL["top_industries_curated"] = SQL["top_industries"]
+
+
 def reference_sql_by_query() -> dict[str, str]:
     """One DuckDB statement per query name."""
     return dict(SQL)

@@ -67,13 +67,25 @@ def rejected_messages(judged: DataFrame) -> DataFrame:
     )
 
 
-def parse_orders(messages: DataFrame) -> DataFrame:
+def decode_values(messages: DataFrame, column: str = "body") -> DataFrame:
+    """Add `value`: the message bytes decoded as UTF-8 text, null when they are not valid UTF-8."""
+    return messages.withColumn("value", _valid_text(F.col(column)))
+
+
+def parse_orders(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Decode message bodies into typed nested orders, keeping only complete, valid ones.
 
     One row per accepted message, with its position; repeated messages give
-    repeated orders.
+    repeated orders. With `strict`, the first rejected message fails the job
+    (with its position and reason) instead of being left out.
     """
-    return accepted_orders(judge_messages(messages))
+    judged = judge_messages(messages)
+    if strict:
+        failure = F.concat_ws(
+            " ", F.lit("rejected order message"), F.col("partition_id"), F.col("msg_offset"), F.col("reason")
+        )
+        judged = judged.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(failure)))
+    return accepted_orders(judged)
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:

@@ -171,3 +171,30 @@ def price_snapshot_drift(orders: DataFrame, timeline: DataFrame) -> DataFrame:
     return priced.where(
         F.col("catalog_price").isNotNull() & (F.col("price") != F.col("catalog_price"))
     ).select("order_id", "line_index", "product_id", F.col("price").alias("line_price"), "catalog_price")
+
+
+def window_from_curated(live: DataFrame, start, end, with_lines: bool = True) -> DataFrame:
+    """Deduplicated orders with start < timestamp <= end, read from a table partitioned by order_date.
+
+    Exact without reading the whole table: an order lies in the window when its
+    kept copy (the smallest) does. So the window's copies are deduplicated among
+    themselves, and orders that also have a copy at or before `start` are
+    removed with an anti-join against the order ids of earlier partitions,
+    which reads only order_id and timestamp there. Copies after `end` can never
+    be the kept one of an order with a copy inside the window. Ties between
+    copies of equal (timestamp, customer_id, amount) differ at most in their
+    lines; set `with_lines=False` when the lines are not needed.
+    """
+    lo, hi = _as_column(start).cast("timestamp"), _as_column(end).cast("timestamp")
+    ts = F.col("timestamp")
+    inside = live.where(
+        (F.col("order_date") >= utc_date(lo)) & (F.col("order_date") <= utc_date(hi)) & (ts > lo) & (ts <= hi)
+    )
+    earlier = live.where((F.col("order_date") <= utc_date(lo)) & (ts <= lo)).select("order_id").distinct()
+    payload = ["order_lines"] if with_lines else []
+    kept = F.struct("timestamp", "customer_id", "amount", *payload)
+    deduplicated = inside.groupBy("order_id").agg(F.min(kept).alias("_k")).select(
+        "order_id",
+        *[F.col(f"_k.{c}").alias(c) for c in ["customer_id", *payload, "amount", "timestamp"]],
+    )
+    return deduplicated.join(earlier, "order_id", "left_anti")

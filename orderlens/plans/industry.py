@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import utc_date
 from ..operators.customers import explode_industries
-from ..operators.orders import latest_timestamp
+from ..operators.orders import latest_timestamp, window_from_curated
 
 RECENT_HOURS = 24
 BASELINE_DAYS = 30
@@ -297,3 +297,16 @@ def amount_quantiles(
             F.col("q")[2].alias("amount_p99"),
         )
     )
+
+
+def top_industries_from_curated(live: DataFrame, customers: DataFrame, as_of, k: int = 3) -> DataFrame:
+    """The flagship ranking read from curated.live_orders with partition pruning.
+
+    `live` is the curated table (partitioned by order_date, copies kept); only
+    the 30 days' partitions are read in full (see `window_from_curated`).
+    `as_of` is required so that the partition filter is a literal.
+    """
+    end = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
+    start = end - F.make_dt_interval(F.lit(BASELINE_DAYS))
+    orders = window_from_curated(live, start, end, with_lines=False)
+    return top_industries(orders, customers, end, k)

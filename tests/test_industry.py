@@ -144,3 +144,9 @@ def test_flagship_plan_stays_in_the_jvm_and_pre_aggregates(spark, tables_small):
     plan = batch.top_industries(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "partial_sum" in plan
+
+
+def test_ranking_from_the_curated_table_equals_the_ranking(spark, tables_odd):
+    assert sorted(map(tuple, batch.top_industries_curated(spark, tables_odd).collect())) == sorted(
+        map(tuple, batch.top_industries(spark, tables_odd).collect())
+    )

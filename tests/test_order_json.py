@@ -173,3 +173,13 @@ def test_deduplication_keeps_smallest_copy_and_is_idempotent(spark):
     assert sorted(map(tuple, shuffled.drop("first_enqueued_at").collect())) == sorted(
         map(tuple, once.drop("first_enqueued_at").collect())
     )
+
+
+def test_strict_parsing_fails_on_the_first_reject(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = me.parse_orders(_messages(spark, [_order().encode()]), strict=True).collect()
+    assert len(good) == 1
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        me.parse_orders(_messages(spark, [_order().encode(), b"ping"]), strict=True).collect()
