@@ -467,3 +467,13 @@ def top_industries_curated(spark: SparkSession, tables: str, as_of=None, k: int
             with_lines=False,
         ).agg(F.max("timestamp")).first()[0]
     return industry.top_industries_from_curated(live, _customers(spark, tables), as_of, k)
+
+
+def customer_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Per cleansed customer: first and last order, order count and total."""
+    return activity.customer_activity(_deduplicated(spark, tables, with_lines=False), _customers(spark, tables))
+
+
+def late_order_effect(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+    """Per industry: the 24-hour change with and without orders that arrived over an hour late."""
+    return industry.late_order_effect(_deduplicated(spark, tables, with_lines=False), _customers(spark, tables), as_of)

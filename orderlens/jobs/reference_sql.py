@@ -161,7 +161,7 @@ bounds AS (
   SELECT max("timestamp") AS as_of FROM dedup
 ),
 windowed AS (
-  SELECT d.customer_id, d.amount, d."timestamp",
+  SELECT d.customer_id, d.amount, d."timestamp", d.first_enqueued_at,
     d."timestamp" > b.as_of - INTERVAL 30 DAY AND d."timestamp" <= b.as_of AS in_base,
     d."timestamp" > b.as_of - INTERVAL 24 HOUR AND d."timestamp" <= b.as_of AS in_recent
   FROM dedup d, bounds b
@@ -540,6 +540,33 @@ SELECT as_of, rank, industry, orders_30d, orders_24h, past_30_days_avg_price, la
 WHERE rank <= 3"""
 
 
+SQL["customer_activity"] = _with(_JUDGED_MESSAGES, _CUSTOMERS) + """
+SELECT c.customer_id, c.company_name, CAST(len(c.specialized_industries) AS INTEGER) AS industries,
+       min(d."timestamp") AS first_order_at, max(d."timestamp") AS last_order_at,
+       count(d.order_id) AS orders, coalesce(sum(d.amount), 0.0) AS amount
+FROM customers c LEFT JOIN dedup d USING (customer_id)
+GROUP BY c.customer_id, c.company_name, c.specialized_industries"""
+
+SQL["late_order_effect"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
+per_industry_on_time AS (
+  SELECT ci.industry,
+    count(*) FILTER (WHERE in_base) AS n_base, sum(amount) FILTER (WHERE in_base) AS s_base,
+    count(*) FILTER (WHERE in_recent) AS n_recent, sum(amount) FILTER (WHERE in_recent) AS s_recent
+  FROM windowed w JOIN customer_industries ci USING (customer_id)
+  WHERE epoch_us(w.first_enqueued_at) - epoch_us(w."timestamp") <= 3600000000
+  GROUP BY ci.industry
+  HAVING count(*) FILTER (WHERE in_base) > 0
+),
+change_on_time AS (
+  SELECT industry, n_base AS orders_30d, n_recent AS orders_24h,
+         CASE WHEN n_recent > 0 THEN s_recent / n_recent - s_base / n_base END AS change_in_24_hours
+  FROM per_industry_on_time
+)
+SELECT a.industry, a.orders_30d, a.orders_24h, coalesce(t.orders_30d, 0) AS on_time_orders_30d,
+       coalesce(t.orders_24h, 0) AS on_time_orders_24h, a.change_in_24_hours AS change_all,
+       t.change_in_24_hours AS change_on_time, a.change_in_24_hours - t.change_in_24_hours AS shift
+FROM change a LEFT JOIN change_on_time t USING (industry)"""
+
 # Read from the curated table the ranking must not change.
 SQL["top_industries_curated"] = SQL["top_industries"]
 

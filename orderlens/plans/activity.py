@@ -25,3 +25,26 @@ def daily_customers(orders: DataFrame, relative_error: float = 0.01) -> DataFram
     return orders.groupBy(utc_date(F.col("timestamp")).alias("order_date")).agg(
         F.approx_count_distinct("customer_id", relative_error).alias("customers")
     )
+
+
+def customer_activity(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per cleansed customer: first and last order time, order count and total amount.
+
+    Orders are summed per customer before the join, so a customer holding many
+    orders is one row by then; customers without orders keep count 0.
+    """
+    per_customer = orders.groupBy("customer_id").agg(
+        F.min("timestamp").alias("first_order_at"),
+        F.max("timestamp").alias("last_order_at"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("amount").alias("amount"),
+    )
+    return customers.join(per_customer, "customer_id", "left").select(
+        "customer_id",
+        "company_name",
+        F.size("specialized_industries").cast("int").alias("industries"),
+        "first_order_at",
+        "last_order_at",
+        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"),
+    )

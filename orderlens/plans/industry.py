@@ -310,3 +310,35 @@ def top_industries_from_curated(live: DataFrame, customers: DataFrame, as_of, k:
     start = end - F.make_dt_interval(F.lit(BASELINE_DAYS))
     orders = window_from_curated(live, start, end, with_lines=False)
     return top_industries(orders, customers, end, k)
+
+
+def late_order_effect(orders: DataFrame, customers: DataFrame, as_of=None, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Per industry: the 24-hour change with all orders and with on-time orders only.
+
+    An order is late when it first reached the bus more than `threshold_seconds`
+    after its order time (`orders` needs first_enqueued_at). Both changes use
+    the same as_of (default: the latest order), so `shift` shows how much late
+    delivery moves each industry's change.
+    """
+    end = _as_of(orders, as_of)
+    lag = F.unix_micros("first_enqueued_at") - F.unix_micros("timestamp")
+    on_time = orders.where(lag <= F.lit(int(threshold_seconds * 1_000_000)))
+    everything = industry_change(orders, customers, end).select(
+        "industry", "orders_30d", "orders_24h", F.col("change_in_24_hours").alias("change_all")
+    )
+    timely = industry_change(on_time, customers, end).select(
+        "industry",
+        F.col("orders_30d").alias("on_time_orders_30d"),
+        F.col("orders_24h").alias("on_time_orders_24h"),
+        F.col("change_in_24_hours").alias("change_on_time"),
+    )
+    return everything.join(timely, "industry", "left").select(
+        "industry",
+        "orders_30d",
+        "orders_24h",
+        F.coalesce(F.col("on_time_orders_30d"), F.lit(0)).cast("bigint").alias("on_time_orders_30d"),
+        F.coalesce(F.col("on_time_orders_24h"), F.lit(0)).cast("bigint").alias("on_time_orders_24h"),
+        "change_all",
+        "change_on_time",
+        (F.col("change_all") - F.col("change_on_time")).alias("shift"),
+    )
