@@ -274,28 +274,38 @@ def industry_customers(orders: DataFrame, customers: DataFrame, as_of=None) -> D
     )
 
 
-def amount_quantiles(
-    orders: DataFrame, customers: DataFrame, as_of=None, accuracy: int = 10_000
-) -> DataFrame:
+# KLL sketch size: a normalised rank error of about 0.1% at this k, well inside
+# the 1% the quantile report allows, for a few tens of kilobytes per sketch.
+QUANTILE_SKETCH_K = 4096
+
+
+def amount_quantiles(orders: DataFrame, customers: DataFrame, as_of=None, k: int = QUANTILE_SKETCH_K) -> DataFrame:
     """Per industry: approximate 50th, 90th and 99th percentile of baseline order amounts.
 
-    Uses Spark's mergeable quantile sketch (percentile_approx), aggregated
-    partially before the shuffle; the rank error is at most n / accuracy.
+    Each customer's baseline amounts are summarised in a KLL sketch first, so a
+    customer holding a large share of orders is one sketch before the join;
+    the sketches of an industry's customers are then merged. Every returned
+    value is one of the amounts, and a sketch holding fewer than `k` amounts is
+    exact.
     """
     end = _as_of(orders, as_of)
     in_base, _ = _windows(end, exclude_recent=False)
-    base = orders.where(in_base).select("customer_id", "amount")
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return (
-        base.join(explode_industries(customers), "customer_id", "inner")
+    per_customer = (
+        orders.where(in_base)
+        .groupBy("customer_id")
+        .agg(F.kll_sketch_agg_double(F.col("amount"), k).alias("sketch"))
+    )
+    merged = (
+        per_customer.join(explode_industries(customers), "customer_id", "inner")
         .groupBy("industry")
-        .agg(q.alias("q"))
-        .select(
-            "industry",
-            F.col("q")[0].alias("amount_p50"),
-            F.col("q")[1].alias("amount_p90"),
-            F.col("q")[2].alias("amount_p99"),
-        )
+        .agg(F.kll_merge_agg_double("sketch", k).alias("sketch"))
+    )
+    q = F.kll_sketch_get_quantile_double("sketch", F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)))
+    return merged.select(
+        "industry",
+        q[0].alias("amount_p50"),
+        q[1].alias("amount_p90"),
+        q[2].alias("amount_p99"),
     )
 
 
