@@ -47,7 +47,7 @@ def _customers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, tables: str) -> DataFrame:
-    return hi.history_orders(hi.judge_history_lines(_t(spark, tables, "history_lines")))
+    return hi.history_orders(hi.classify_history_lines(_t(spark, tables, "history_lines")))
 
 
 # --- customers -------------------------------------------------------------
@@ -190,9 +190,9 @@ def deduplicate_orders(spark: SparkSession, tables: str) -> DataFrame:
 
 def redelivered_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Order ids accepted from several messages: copies, distinct bodies, arrival span."""
-    judged = me.judge_messages(_t(spark, tables, "order_messages"))
+    classified = me.classify_messages(_t(spark, tables, "order_messages"))
     accepted = me.rows_where(
-        judged, F.col("reason").isNull(), [F.col("order.order_id").alias("order_id"), "enqueued_at", "body"]
+        classified, F.col("reason").isNull(), [F.col("order.order_id").alias("order_id"), "enqueued_at", "body"]
     )
     return od.redelivered_orders(accepted)
 
@@ -345,14 +345,15 @@ def publish_orders(spark: SparkSession, tables: str, format: str = "parquet", pa
 def load_order_history(spark: SparkSession, tables: str) -> DataFrame:
     """Load the exported history lines into an empty curated history table; return it."""
     zones = _zones(spark, "history")
-    zones.load_history(hi.judge_history_lines(_t(spark, tables, "history_lines")))
-    return spark.read.parquet(zones.curated("order_history")).select(*hi.ORDER_COLUMNS, "order_date")
+    zones.load_history(hi.classify_history_lines(_t(spark, tables, "history_lines")))
+    table = zones.register("curated", "order_history", zones.curated("order_history"))
+    return spark.table(table).select(*hi.ORDER_COLUMNS, "order_date")
 
 
 def history_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Quarantine the history lines the load rejects, with the first reason."""
     zones = _zones(spark, "history-rejects")
-    rejects = hi.history_rejects(hi.judge_history_lines(_t(spark, tables, "history_lines")))
+    rejects = hi.history_rejects(hi.classify_history_lines(_t(spark, tables, "history_lines")))
     return zones.write_quarantine("history_lines", rejects, key=["file_name", "line_no"])
 
 

@@ -54,7 +54,7 @@ __P__typed AS (
                 ELSE (txt ->> '$.timestamp') || '+00:00' END AS TIMESTAMPTZ) END AS ts_value
   FROM __P__checked
 ),
-__P__judged AS (
+__P__validated AS (
   SELECT *,
     coalesce(t_lines = 'ARRAY' AND len(list_filter(raw_lines, lambda x: NOT (
         x.is_obj AND x.product_id IS NOT NULL AND x.volume IS NOT NULL AND x.price IS NOT NULL AND isfinite(x.price)))) = 0,
@@ -65,7 +65,7 @@ __P__judged AS (
       AS no_other
   FROM __P__typed
 ),
-__P__orders_judged AS (
+__P__orders_classified AS (
   SELECT *,
     CASE WHEN NOT is_obj THEN 'not_json'
          WHEN no_oid OR no_ts OR no_other THEN 'missing_field'
@@ -76,13 +76,13 @@ __P__orders_judged AS (
                                                          'price': x.price}) END AS order_lines,
     txt ->> '$.order_id' AS order_id,
     txt ->> '$.customer_id' AS customer_id
-  FROM __P__judged
+  FROM __P__validated
 )"""
 
 
 
 def _order_checks(src: str = "src", prefix: str = "") -> str:
-    """The order-judging CTEs over `src` (columns txt plus carried ones), names prefixed."""
+    """The order-classifying CTEs over `src` (columns txt plus carried ones), names prefixed."""
     return _ORDER_CHECKS_TEMPLATE.replace("__SRC__", src).replace("__P__", prefix)
 
 
@@ -96,21 +96,21 @@ src AS (
   FROM order_messages
 )"""
 
-_JUDGED_MESSAGES = (
+_CLASSIFIED_MESSAGES = (
     "WITH "
     + _MESSAGES_SRC.strip()
     + ","
     + _ORDER_CHECKS
     + """,
-messages_judged AS (
+messages_classified AS (
   SELECT *,
     CASE WHEN body IS NULL THEN 'null_body' WHEN NOT utf8 THEN 'invalid_utf8' ELSE order_reason END AS reason
-  FROM orders_judged
+  FROM orders_classified
 ),
 parsed AS (
   SELECT partition_id, msg_offset, enqueued_at, order_id, customer_id, order_lines,
          amount_value AS amount, ts_value AS "timestamp", body
-  FROM messages_judged WHERE reason IS NULL
+  FROM messages_classified WHERE reason IS NULL
 ),
 dedup AS (
   SELECT order_id, customer_id, order_lines, amount, "timestamp", copies, first_enqueued_at FROM (
@@ -186,21 +186,21 @@ change AS (
 
 SQL: dict[str, str] = {}
 
-SQL["parse_orders"] = _JUDGED_MESSAGES + """
+SQL["parse_orders"] = _CLASSIFIED_MESSAGES + """
 SELECT partition_id, msg_offset, enqueued_at, order_id, customer_id, order_lines, amount, "timestamp" FROM parsed"""
 
-SQL["order_rejects"] = _JUDGED_MESSAGES + """
-SELECT partition_id, msg_offset, enqueued_at, body, reason FROM messages_judged WHERE reason IS NOT NULL"""
+SQL["order_rejects"] = _CLASSIFIED_MESSAGES + """
+SELECT partition_id, msg_offset, enqueued_at, body, reason FROM messages_classified WHERE reason IS NOT NULL"""
 
-SQL["deduplicate_orders"] = _JUDGED_MESSAGES + """
+SQL["deduplicate_orders"] = _CLASSIFIED_MESSAGES + """
 SELECT order_id, customer_id, order_lines, amount, "timestamp", copies FROM dedup"""
 
-SQL["order_amount"] = _JUDGED_MESSAGES + """
+SQL["order_amount"] = _CLASSIFIED_MESSAGES + """
 SELECT partition_id, msg_offset, order_id, amount,
        coalesce(list_sum(list_transform(order_lines, lambda x: x.volume * x.price)), 0.0) AS line_total
 FROM parsed"""
 
-SQL["amount_mismatches"] = _JUDGED_MESSAGES + """,
+SQL["amount_mismatches"] = _CLASSIFIED_MESSAGES + """,
 totals AS (
   SELECT order_id, amount, coalesce(list_sum(list_transform(order_lines, lambda x: x.volume * x.price)), 0.0) AS line_total
   FROM dedup
@@ -208,22 +208,22 @@ totals AS (
 SELECT order_id, amount, line_total, amount - line_total AS difference FROM totals
 WHERE abs(amount - line_total) > 0.005"""
 
-SQL["late_orders"] = _JUDGED_MESSAGES + """
+SQL["late_orders"] = _CLASSIFIED_MESSAGES + """
 SELECT order_id, "timestamp", first_enqueued_at,
        (epoch_us(first_enqueued_at) - epoch_us("timestamp")) / 1e6 AS lag_seconds
 FROM dedup WHERE (epoch_us(first_enqueued_at) - epoch_us("timestamp")) / 1e6 > 3600"""
 
-SQL["redelivered_orders"] = _JUDGED_MESSAGES + """
+SQL["redelivered_orders"] = _CLASSIFIED_MESSAGES + """
 SELECT order_id, count(*) AS copies, count(DISTINCT body) AS distinct_bodies,
        min(enqueued_at) AS first_enqueued_at, max(enqueued_at) AS last_enqueued_at
 FROM parsed GROUP BY order_id HAVING count(*) >= 2"""
 
-SQL["trailing_orders"] = _JUDGED_MESSAGES + """
+SQL["trailing_orders"] = _CLASSIFIED_MESSAGES + """
 SELECT order_id, customer_id, amount, "timestamp" FROM dedup
 WHERE "timestamp" > (SELECT max("timestamp") FROM dedup) - INTERVAL 24 HOUR
   AND "timestamp" <= (SELECT max("timestamp") FROM dedup)"""
 
-SQL["daily_orders"] = _JUDGED_MESSAGES + """,
+SQL["daily_orders"] = _CLASSIFIED_MESSAGES + """,
 per_day AS (
   SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS order_date, count(*) AS orders, sum(amount) AS amount
   FROM dedup GROUP BY 1
@@ -235,12 +235,12 @@ days AS (
 SELECT d.order_date, coalesce(p.orders, 0) AS orders, coalesce(p.amount, 0.0) AS amount
 FROM days d LEFT JOIN per_day p USING (order_date)"""
 
-SQL["stamp_orders"] = _JUDGED_MESSAGES + """
+SQL["stamp_orders"] = _CLASSIFIED_MESSAGES + """
 SELECT partition_id, msg_offset,
        coalesce(order_id, 'stamped-' || sha256(body)) AS order_id,
        coalesce(ts_value, enqueued_at) AS "timestamp",
        no_oid AS id_stamped, no_ts AS time_stamped
-FROM messages_judged
+FROM messages_classified
 WHERE body IS NOT NULL AND txt IS NOT NULL AND is_obj AND NOT no_other AND lines_ok
   AND amount_value IS NOT NULL AND isfinite(amount_value) AND (no_ts OR ts_value IS NOT NULL)"""
 
@@ -275,26 +275,26 @@ SELECT DISTINCT customer_id, company_name, specialized_industries, source_file,
 
 SQL["load_customers"] = SQL["cleanse_customers"]
 
-SQL["enrich_orders"] = _with(_JUDGED_MESSAGES, _CUSTOMERS) + """
+SQL["enrich_orders"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS) + """
 SELECT d.order_id, d.customer_id, c.company_name, c.specialized_industries, d.amount, d."timestamp"
 FROM dedup d JOIN customers c USING (customer_id)"""
 
-SQL["orphan_orders"] = _with(_JUDGED_MESSAGES, _CUSTOMERS) + """
+SQL["orphan_orders"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS) + """
 SELECT order_id, customer_id, amount, "timestamp" FROM dedup
 WHERE customer_id NOT IN (SELECT customer_id FROM customers)"""
 
-SQL["industry_change"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
+SQL["industry_change"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
 SELECT * FROM change"""
 
-SQL["industry_baseline"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
+SQL["industry_baseline"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
 SELECT industry, orders_30d, past_30_days_avg_price FROM change"""
 
-SQL["top_industries"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
+SQL["top_industries"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
 SELECT CAST(row_number() OVER (ORDER BY abs(change_in_24_hours) DESC, industry) AS INTEGER) AS rank, *
 FROM change WHERE change_in_24_hours IS NOT NULL
 ORDER BY rank LIMIT 3"""
 
-SQL["industry_daily_orders"] = _with(_JUDGED_MESSAGES, _CUSTOMERS) + """
+SQL["industry_daily_orders"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS) + """
 SELECT ci.industry, CAST(timezone('UTC', d."timestamp") AS DATE) AS order_date, count(*) AS orders, sum(d.amount) AS amount
 FROM dedup d JOIN customer_industries ci USING (customer_id) GROUP BY 1, 2"""
 
@@ -365,8 +365,8 @@ line_reasons AS (
   FROM priced_lines
 )"""
 
-def _history_judged(prefix: str = "") -> str:
-    """CTEs judging history lines; the last one, `history`, keeps one row per order."""
+def _history_classified(prefix: str = "") -> str:
+    """CTEs classifying history lines; the last one, `history`, keeps one row per order."""
     return (
         rf"""{prefix}src AS (
   SELECT file_name, line_no, line,
@@ -375,20 +375,20 @@ def _history_judged(prefix: str = "") -> str:
 ),"""
         + _order_checks(f"{prefix}src", prefix)
         + rf""",
-history_judged AS (
-  SELECT *, regexp_replace(txt, '^\s+|\s+$', '', 'g') = '' AS skipped FROM {prefix}orders_judged
+history_classified AS (
+  SELECT *, regexp_replace(txt, '^\s+|\s+$', '', 'g') = '' AS skipped FROM {prefix}orders_classified
 ),
 history AS (
   SELECT order_id, customer_id, order_lines, amount, "timestamp",
          CAST(timezone('UTC', "timestamp") AS DATE) AS order_date FROM (
     SELECT order_id, customer_id, order_lines, amount_value AS amount, ts_value AS "timestamp",
            row_number() OVER (PARTITION BY order_id ORDER BY ts_value, customer_id, amount_value, file_name, line_no) AS rn
-    FROM history_judged WHERE NOT skipped AND order_reason IS NULL) WHERE rn = 1
+    FROM history_classified WHERE NOT skipped AND order_reason IS NULL) WHERE rn = 1
 )"""
     )
 
 
-_HISTORY_JUDGED = "WITH " + _history_judged()
+_HISTORY_CLASSIFIED = "WITH " + _history_classified()
 
 SQL["cleanse_products"] = _with(_PRODUCTS) + """
 SELECT product_id, product_name, price, landed_at FROM (
@@ -428,14 +428,14 @@ SELECT h.order_id, h.customer_id, h.order_date, coalesce(n.order_lines, []) AS o
        coalesce(n.amount, 0.0) AS amount
 FROM one_header h LEFT JOIN nested n USING (order_id)"""
 
-SQL["load_order_history"] = _HISTORY_JUDGED + """
+SQL["load_order_history"] = _HISTORY_CLASSIFIED + """
 SELECT * FROM history"""
 
-SQL["history_rejects"] = _HISTORY_JUDGED + """
-SELECT file_name, line_no, line, order_reason AS reason FROM history_judged
+SQL["history_rejects"] = _HISTORY_CLASSIFIED + """
+SELECT file_name, line_no, line, order_reason AS reason FROM history_classified
 WHERE NOT skipped AND order_reason IS NOT NULL"""
 
-SQL["unknown_product_lines"] = _with(_JUDGED_MESSAGES) + r""",
+SQL["unknown_product_lines"] = _with(_CLASSIFIED_MESSAGES) + r""",
 lines AS (
   SELECT order_id, CAST(generate_subscripts(order_lines, 1) - 1 AS INTEGER) AS line_index,
          unnest(order_lines).product_id AS product_id
@@ -444,7 +444,7 @@ lines AS (
 SELECT order_id, line_index, product_id FROM lines
 WHERE product_id NOT IN (SELECT regexp_replace(product_id, '^\s+|\s+$', '', 'g') FROM product_rows)"""
 
-SQL["price_snapshot_drift"] = _with(_JUDGED_MESSAGES, _PRODUCTS) + """,
+SQL["price_snapshot_drift"] = _with(_CLASSIFIED_MESSAGES, _PRODUCTS) + """,
 lines AS (
   SELECT order_id, CAST(generate_subscripts(order_lines, 1) - 1 AS INTEGER) AS line_index,
          unnest(order_lines).product_id AS product_id, unnest(order_lines).price AS line_price,
@@ -455,15 +455,15 @@ SELECT l.order_id, l.line_index, l.product_id, l.line_price, p.price AS catalog_
 FROM lines l ASOF JOIN landed_prices p ON l.product_id = p.product_id AND l.bound > p.landed_at
 WHERE l.line_price <> p.price"""
 
-SQL["approx_top_products"] = _with(_JUDGED_MESSAGES) + """
+SQL["approx_top_products"] = _with(_CLASSIFIED_MESSAGES) + """
 SELECT product_id, count(*) AS lines FROM (SELECT unnest(order_lines).product_id AS product_id FROM dedup)
 GROUP BY product_id ORDER BY lines DESC, product_id LIMIT 10"""
 
-SQL["approx_industry_customers"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
+SQL["approx_industry_customers"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """
 SELECT ci.industry, count(DISTINCT w.customer_id) AS customers
 FROM windowed w JOIN customer_industries ci USING (customer_id) WHERE w.in_base GROUP BY ci.industry"""
 
-SQL["all_orders"] = _with(_JUDGED_MESSAGES, _history_judged("h_")) + """,
+SQL["all_orders"] = _with(_CLASSIFIED_MESSAGES, _history_classified("h_")) + """,
 combined AS (
   SELECT order_id, customer_id, order_lines, amount, "timestamp", 'history' AS source FROM history
   UNION ALL
@@ -478,7 +478,7 @@ _RANK = """
 SELECT CAST(row_number() OVER (ORDER BY abs({score}) DESC, industry) AS INTEGER) AS rank, {cols}
 FROM {source} WHERE {score} IS NOT NULL ORDER BY rank LIMIT 3"""
 
-SQL["top_industries_relative"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
+SQL["top_industries_relative"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
 relative AS (
   SELECT *, CASE WHEN past_30_days_avg_price <> 0 THEN change_in_24_hours / past_30_days_avg_price END AS relative_change
   FROM change
@@ -486,7 +486,7 @@ relative AS (
                     cols="industry, orders_30d, orders_24h, past_30_days_avg_price, last_24_hours_avg_price, "
                          "change_in_24_hours, relative_change")
 
-SQL["top_industries_daily_total"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
+SQL["top_industries_daily_total"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
 totals AS (
   SELECT industry, n_base AS orders_30d, n_recent AS orders_24h, s_base AS total_30d,
          coalesce(s_recent, 0.0) AS total_24h, coalesce(s_recent, 0.0) - s_base / 30.0 AS change_in_24_hours
@@ -498,7 +498,7 @@ _EXCLUDE = _AS_OF_LATEST.replace(
     """d."timestamp" > b.as_of - INTERVAL 30 DAY AND d."timestamp" <= b.as_of AS in_base""",
     """d."timestamp" > b.as_of - INTERVAL 30 DAY AND d."timestamp" <= b.as_of - INTERVAL 24 HOUR AS in_base""",
 )
-SQL["top_industries_exclude_recent"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _EXCLUDE) + _RANK.format(
+SQL["top_industries_exclude_recent"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _EXCLUDE) + _RANK.format(
     score="change_in_24_hours", source="change",
     cols="industry, orders_30d, orders_24h, past_30_days_avg_price, last_24_hours_avg_price, change_in_24_hours")
 
@@ -506,12 +506,12 @@ _LINE_WINDOWS = _AS_OF_LATEST.replace(
     """SELECT d.customer_id, d.amount, d."timestamp",""",
     """SELECT d.customer_id, unnest(d.order_lines).price AS amount, d."timestamp",""",
 )
-SQL["top_industries_line_price"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _LINE_WINDOWS) + _RANK.format(
+SQL["top_industries_line_price"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _LINE_WINDOWS) + _RANK.format(
     score="change_in_24_hours", source="change",
     cols="industry, orders_30d AS lines_30d, orders_24h AS lines_24h, past_30_days_avg_price, "
          "last_24_hours_avg_price, change_in_24_hours")
 
-SQL["top_industries_by_day"] = _with(_JUDGED_MESSAGES, _CUSTOMERS) + """,
+SQL["top_industries_by_day"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS) + """,
 days AS (
   SELECT unnest(generate_series(min(CAST(timezone('UTC', "timestamp") AS DATE)),
                                 max(CAST(timezone('UTC', "timestamp") AS DATE)), INTERVAL 1 DAY)) AS d
@@ -540,14 +540,14 @@ SELECT as_of, rank, industry, orders_30d, orders_24h, past_30_days_avg_price, la
 WHERE rank <= 3"""
 
 
-SQL["customer_activity"] = _with(_JUDGED_MESSAGES, _CUSTOMERS) + """
+SQL["customer_activity"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS) + """
 SELECT c.customer_id, c.company_name, CAST(len(c.specialized_industries) AS INTEGER) AS industries,
        min(d."timestamp") AS first_order_at, max(d."timestamp") AS last_order_at,
        count(d.order_id) AS orders, coalesce(sum(d.amount), 0.0) AS amount
 FROM customers c LEFT JOIN dedup d USING (customer_id)
 GROUP BY c.customer_id, c.company_name, c.specialized_industries"""
 
-SQL["late_order_effect"] = _with(_JUDGED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
+SQL["late_order_effect"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
 per_industry_on_time AS (
   SELECT ci.industry,
     count(*) FILTER (WHERE in_base) AS n_base, sum(amount) FILTER (WHERE in_base) AS s_base,

@@ -57,7 +57,8 @@ def ingest_order_stream(spark: SparkSession, tables: str) -> DataFrame:
         _messages(spark, tables), zones.quarantine("order_messages"), zones.checkpoint("order_rejects")
     )
     _run(live, rejects)
-    return spark.read.parquet(zones.curated("live_orders")).select(*ingest.LIVE_COLUMNS)
+    table = zones.register("curated", "live_orders", zones.curated("live_orders"), streamed=True)
+    return spark.table(table).select(*ingest.LIVE_COLUMNS)
 
 
 def stream_order_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exported order history (JSON Lines) and its union with live orders.
 
-History lines carry file_name, line_no and line. A line is judged like a message
+History lines carry file_name, line_no and line. A line is classified like a message
 body after removing a leading byte-order mark and trailing white space; blank
 lines are skipped.
 """
@@ -16,7 +16,7 @@ from .messages import rows_where
 ORDER_COLUMNS = ("order_id", "customer_id", "order_lines", "amount", "timestamp")
 
 
-def judge_history_lines(lines: DataFrame) -> DataFrame:
+def classify_history_lines(lines: DataFrame) -> DataFrame:
     """Add `skipped` (blank lines), `reason` (null when accepted) and the decoded `order`."""
     text = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\s+$", "")
     staged = lines.withColumn("_text", text)
@@ -29,17 +29,17 @@ def judge_history_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def history_rejects(judged: DataFrame) -> DataFrame:
+def history_rejects(classified: DataFrame) -> DataFrame:
     """Lines that are neither accepted nor skipped, unchanged, with the first failing check."""
     return rows_where(
-        judged, ~F.col("skipped") & F.col("reason").isNotNull(), ["file_name", "line_no", "line", "reason"]
+        classified, ~F.col("skipped") & F.col("reason").isNotNull(), ["file_name", "line_no", "line", "reason"]
     )
 
 
-def history_candidates(judged: DataFrame) -> DataFrame:
+def history_candidates(classified: DataFrame) -> DataFrame:
     """Accepted history lines as orders with their file position and order_date."""
     return rows_where(
-        judged,
+        classified,
         ~F.col("skipped") & F.col("reason").isNull(),
         [
             *[F.col("order")[c].alias(c) for c in ORDER_COLUMNS],
@@ -68,13 +68,13 @@ def keep_first_copy(candidates: DataFrame) -> DataFrame:
     )
 
 
-def history_orders(judged: DataFrame) -> DataFrame:
+def history_orders(classified: DataFrame) -> DataFrame:
     """One row per order_id of the accepted lines, with order_date = UTC date of timestamp.
 
     The copy with the smallest (timestamp, customer_id, amount) wins, then the
     smallest (file_name, line_no), so files may be loaded in any order.
     """
-    return keep_first_copy(history_candidates(judged)).select(*ORDER_COLUMNS, "order_date")
+    return keep_first_copy(history_candidates(classified)).select(*ORDER_COLUMNS, "order_date")
 
 
 def all_orders(history: DataFrame, live: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judge order messages from the bus: accept typed orders, quarantine the rest.
+"""Classify order messages from the bus: accept typed orders, quarantine the rest.
 
 A message has partition_id, msg_offset, enqueued_at and body (bytes). Every
 function here is a narrow, per-row projection: no shuffle, and the same code
@@ -22,7 +22,7 @@ def _valid_text(body: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame) -> DataFrame:
     """Add `reason` (null when accepted) and the decoded `order` struct to each message.
 
     Reasons, first failing check wins: 'null_body', 'invalid_utf8', 'not_json',
@@ -49,19 +49,19 @@ def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
     return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
 
 
-def accepted_orders(judged: DataFrame) -> DataFrame:
+def accepted_orders(classified: DataFrame) -> DataFrame:
     """The typed orders of accepted messages, with their position."""
     return rows_where(
-        judged,
+        classified,
         F.col("reason").isNull(),
         ["partition_id", "msg_offset", "enqueued_at", *[F.col("order")[c].alias(c) for c in ORDER_COLUMNS]],
     )
 
 
-def rejected_messages(judged: DataFrame) -> DataFrame:
+def rejected_messages(classified: DataFrame) -> DataFrame:
     """The messages that fail a check, unchanged, with the first reason."""
     return rows_where(
-        judged,
+        classified,
         F.col("reason").isNotNull(),
         ["partition_id", "msg_offset", "enqueued_at", "body", "reason"],
     )
@@ -79,18 +79,18 @@ def parse_orders(messages: DataFrame, strict: bool = False) -> DataFrame:
     repeated orders. With `strict`, the first rejected message fails the job
     (with its position and reason) instead of being left out.
     """
-    judged = judge_messages(messages)
+    classified = classify_messages(messages)
     if strict:
         failure = F.concat_ws(
             " ", F.lit("rejected order message"), F.col("partition_id"), F.col("msg_offset"), F.col("reason")
         )
-        judged = judged.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(failure)))
-    return accepted_orders(judged)
+        classified = classified.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(failure)))
+    return accepted_orders(classified)
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:
     """The messages that `parse_orders` does not accept, with the first failing check."""
-    return rejected_messages(judge_messages(messages))
+    return rejected_messages(classify_messages(messages))
 
 
 def parse_order_lines(messages: DataFrame) -> DataFrame:

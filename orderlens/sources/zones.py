@@ -100,6 +100,32 @@ class Zones:
             f"CREATE TABLE {self.customer_table} ({CUSTOMER_TABLE_SCHEMA}) USING parquet LOCATION '{table_location}'"
         )
 
+    def register(self, database: str, name: str, path: str, streamed: bool = False) -> str:
+        """Make the Parquet data at `path` readable as database.name; safe to repeat.
+
+        Batch-written data becomes an external table (dropping it removes no
+        files) with its partition folders recovered. Data written by a
+        streaming file sink becomes a view over the path instead, so readers go
+        through the sink's commit log and never see files of an uncommitted
+        micro-batch.
+        """
+        full = f"{database}.{name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        if streamed:
+            if self.spark.catalog.tableExists(full) and self.spark.catalog.getTable(full).tableType != "VIEW":
+                self.spark.sql(f"DROP TABLE {full}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{path}`")
+            return full
+        if self.spark.catalog.tableExists(full):
+            if self.spark.catalog.getTable(full).tableType == "VIEW":
+                self.spark.sql(f"DROP VIEW {full}")
+            else:
+                self.spark.sql(f"DROP TABLE {full}")
+        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        if self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where(F.col("col_name") == "# Partition Information").count():
+            self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+        return full
+
     def load_customers(self, raw_rows: DataFrame) -> DataFrame:
         """Insert into cleansed.customer the cleansed customers not stored yet; return them.
 
@@ -152,8 +178,8 @@ class Zones:
         new.write.mode("append").partitionBy("order_date").parquet(path)
         return new
 
-    def load_history(self, judged_lines: DataFrame, name: str = "order_history") -> None:
-        """Merge judged history lines into the curated history table `name`.
+    def load_history(self, classified_lines: DataFrame, name: str = "order_history") -> None:
+        """Merge classified history lines into the curated history table `name`.
 
         The table keeps one row per order_id (partitioned by order_date) plus the
         file position of the kept copy, so merging again takes the minimum over
@@ -163,7 +189,7 @@ class Zones:
         quarantine unless their (file_name, line_no) is stored already.
         """
         path = self.curated(name)
-        new = history_candidates(judged_lines)
+        new = history_candidates(classified_lines)
         if _exists(self.spark, path):
             stored = self.spark.read.parquet(path)
             ids = new.select("order_id").distinct()
@@ -177,7 +203,7 @@ class Zones:
             ).parquet(path)
         else:
             keep_first_copy(new).write.mode("errorifexists").partitionBy("order_date").parquet(path)
-        rejects = history_rejects(judged_lines)
+        rejects = history_rejects(classified_lines)
         qpath = self.quarantine("history_lines")
         if _exists(self.spark, qpath):
             stored_rejects = self.spark.read.parquet(qpath).select("file_name", "line_no")

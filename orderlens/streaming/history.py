@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.history import judge_history_lines
+from ..operators.history import classify_history_lines
 from ..sources.zones import Zones
 
 
@@ -61,7 +61,7 @@ def start_history_files(
     lines = read_history_stream(spark, folder, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        zones.load_history(judge_history_lines(batch))
+        zones.load_history(classify_history_lines(batch))
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -1,6 +1,6 @@
 """Continuous ingest of order messages into curated.live_orders and the quarantine.
 
-The ingest is stateless: every message is judged on its own, accepted orders
+The ingest is stateless: every message is classified on its own, accepted orders
 are appended with order_date, and redeliveries and late orders are kept as they
 come (readers deduplicate). Accepted orders and rejects go to two file-sink
 queries, each with its own checkpoint; the file sink commits a micro-batch's
@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import utc_date
-from ..operators.messages import accepted_orders, judge_messages, rejected_messages
+from ..operators.messages import accepted_orders, classify_messages, rejected_messages
 
 LIVE_COLUMNS = ("order_id", "customer_id", "order_lines", "amount", "timestamp", "order_date")
 
 
 def live_order_rows(messages: DataFrame) -> DataFrame:
     """Accepted orders as stored in curated.live_orders (no message position)."""
-    accepted = accepted_orders(judge_messages(messages))
+    accepted = accepted_orders(classify_messages(messages))
     return accepted.withColumn("order_date", utc_date(F.col("timestamp"))).select(*LIVE_COLUMNS)
 
 
@@ -45,7 +45,7 @@ def start_live_orders(messages: DataFrame, path: str, checkpoint: str, trigger:
 def start_order_rejects(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the rejected messages of a stream, with their reason, to the quarantine at `path`."""
     writer = (
-        rejected_messages(judge_messages(messages))
+        rejected_messages(classify_messages(messages))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
@@ -55,8 +55,8 @@ def start_order_rejects(messages: DataFrame, path: str, checkpoint: str, trigger
 
 def partition_progress(messages: DataFrame) -> DataFrame:
     """Per bus partition: messages read, accepted, rejected, last offset and arrival."""
-    judged = judge_messages(messages)
-    return judged.groupBy("partition_id").agg(
+    classified = classify_messages(messages)
+    return classified.groupBy("partition_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(F.col("reason").isNull(), 1).otherwise(0)).cast("bigint").alias("accepted"),
         F.sum(F.when(F.col("reason").isNotNull(), 1).otherwise(0)).cast("bigint").alias("rejected"),

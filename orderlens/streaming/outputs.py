@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import encode_order
-from ..operators.messages import accepted_orders, judge_messages
+from ..operators.messages import accepted_orders, classify_messages
 
 
 def _start_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -26,7 +26,7 @@ def normalised_messages(messages: DataFrame) -> DataFrame:
     Columns: partition_id, msg_offset, order_id, value. The value holds exactly
     the five order keys with the timestamp in ISO 8601 UTC without offset.
     """
-    accepted = accepted_orders(judge_messages(messages))
+    accepted = accepted_orders(classify_messages(messages))
     value = encode_order(
         F.col("order_id"), F.col("customer_id"), F.col("order_lines"), F.col("amount"), F.col("timestamp")
     )
@@ -59,7 +59,7 @@ def start_publish(
 
 def enriched_messages(messages: DataFrame, customers: DataFrame) -> DataFrame:
     """Each accepted message joined to its cleansed customer (exact id); redeliveries kept."""
-    accepted = accepted_orders(judge_messages(messages))
+    accepted = accepted_orders(classify_messages(messages))
     return accepted.join(customers, "customer_id", "inner").select(
         "partition_id",
         "msg_offset",
@@ -88,7 +88,7 @@ def deduplicated_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame
     stream is for low-latency consumers; tables keep every copy and deduplicate
     on read.
     """
-    accepted = accepted_orders(judge_messages(messages))
+    accepted = accepted_orders(classify_messages(messages))
     return accepted.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["order_id"])
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import utc_date
 from ..operators.customers import explode_industries
-from ..operators.messages import accepted_orders, judge_messages
+from ..operators.messages import accepted_orders, classify_messages
 from ..plans.industry import top_industries
 from ..operators.orders import deduplicate_orders
 from .ingest import overwrite_each_batch
@@ -113,7 +113,7 @@ def _start_complete(df: DataFrame, path: str, checkpoint: str, trigger: dict | N
 
 def start_daily_totals(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep per-day totals of the deduplicated live orders current at `path`."""
-    changes = kept_order_changes(accepted_orders(judge_messages(messages)))
+    changes = kept_order_changes(accepted_orders(classify_messages(messages)))
     return _start_complete(daily_totals(changes), path, checkpoint, trigger)
 
 
@@ -121,7 +121,7 @@ def start_industry_totals(
     messages: DataFrame, customers: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep per-industry totals of the deduplicated live orders current at `path`."""
-    changes = kept_order_changes(accepted_orders(judge_messages(messages)))
+    changes = kept_order_changes(accepted_orders(classify_messages(messages)))
     return _start_complete(industry_running_totals(changes, customers), path, checkpoint, trigger)
 
 
@@ -143,7 +143,7 @@ def start_top_industries(
     appends copies that deduplication removes again.
     """
     spark = messages.sparkSession
-    accepted = accepted_orders(judge_messages(messages)).select(
+    accepted = accepted_orders(classify_messages(messages)).select(
         "partition_id", "msg_offset", "enqueued_at", "order_id", "customer_id", "amount", "timestamp"
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs import batch
 from orderlens.operators.customers import cleanse_customers, new_customers
-from orderlens.operators.history import judge_history_lines
+from orderlens.operators.history import classify_history_lines
 from orderlens.sources.tables import read_table
 from orderlens.sources.zones import Zones, land_raw
 
@@ -63,8 +63,8 @@ def test_history_load_is_idempotent_and_order_independent(spark, tables_small, s
     files = [r.file_name for r in lines.select("file_name").distinct().orderBy(F.col("file_name").desc()).collect()]
     zones = Zones(spark, scratch)
     for name in files:
-        zones.load_history(judge_history_lines(lines.where(F.col("file_name") == name)))
-    zones.load_history(judge_history_lines(lines))
+        zones.load_history(classify_history_lines(lines.where(F.col("file_name") == name)))
+    zones.load_history(classify_history_lines(lines))
     cols = ["order_id", "customer_id", "order_lines", "amount", "timestamp", "order_date"]
     merged = spark.read.parquet(zones.curated("order_history")).select(*cols).collect()
     expected = batch.load_order_history(spark, tables_small).select(*cols).collect()
@@ -74,8 +74,8 @@ def test_history_load_is_idempotent_and_order_independent(spark, tables_small, s
 
 
 def test_history_lines_are_accepted_skipped_or_rejected_once(spark, tables_odd):
-    judged = judge_history_lines(read_table(spark, tables_odd, "history_lines"))
-    counts = judged.groupBy(
+    classified = classify_history_lines(read_table(spark, tables_odd, "history_lines"))
+    counts = classified.groupBy(
         F.when(F.col("skipped"), "skipped").when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     ).count().collect()
     assert sum(r["count"] for r in counts) == read_table(spark, tables_odd, "history_lines").count()

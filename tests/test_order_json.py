@@ -42,8 +42,8 @@ def _messages(spark, bodies):
 
 
 def _reasons(spark, bodies):
-    judged = me.judge_messages(_messages(spark, bodies))
-    return [r.reason for r in judged.orderBy("msg_offset").select("reason").collect()]
+    classified = me.classify_messages(_messages(spark, bodies))
+    return [r.reason for r in classified.orderBy("msg_offset").select("reason").collect()]
 
 
 def test_sample_order_amount_and_microseconds(spark):
