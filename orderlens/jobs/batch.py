@@ -22,7 +22,7 @@ from ..plans import activity, industry
 from ..session import fresh_folder
 from ..sources.jsonl import read_written_orders, write_order_lines_file
 from ..sources.tables import balance_partitions, read_table
-from ..sources.zones import Zones, land_raw
+from ..sources.zones import Zones, land_raw, read_raw
 
 
 # Tables whose rows are decoded (JSON); their scans are spread over all cores.
@@ -110,8 +110,9 @@ def new_customers(spark: SparkSession, tables: str, cutoff=None) -> DataFrame:
 def land_customer_files(spark: SparkSession, tables: str) -> DataFrame:
     """Land customer records into an empty raw zone; return the raw zone."""
     zones = _zones(spark, "land-customers")
-    land_raw(spark, _t(spark, tables, "customer_rows"), zones.raw("customer_rows"))
-    return spark.read.parquet(zones.raw("customer_rows"))
+    rows = _t(spark, tables, "customer_rows")
+    land_raw(spark, rows, zones.raw("customer_rows"))
+    return read_raw(spark, zones.raw("customer_rows"), rows.columns)
 
 
 def load_customers(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,8 +150,9 @@ def price_changes(spark: SparkSession, tables: str) -> DataFrame:
 def land_product_files(spark: SparkSession, tables: str) -> DataFrame:
     """Land product records into an empty raw zone; return the raw zone."""
     zones = _zones(spark, "land-products")
-    land_raw(spark, _t(spark, tables, "product_rows"), zones.raw("product_rows"))
-    return spark.read.parquet(zones.raw("product_rows"))
+    rows = _t(spark, tables, "product_rows")
+    land_raw(spark, rows, zones.raw("product_rows"))
+    return read_raw(spark, zones.raw("product_rows"), rows.columns)
 
 
 # --- order messages --------------------------------------------------------

@@ -36,22 +36,31 @@ def _null_safe_keys(left: DataFrame, right: DataFrame) -> list:
     return [left[c].eqNullSafe(right[c]) for c in left.columns]
 
 
-def land_raw(spark: SparkSession, incoming: DataFrame, path: str) -> DataFrame:
+def land_raw(spark: SparkSession, incoming: DataFrame, path: str, file_column: str = "source_file") -> DataFrame:
     """Append to the raw zone at `path` the rows not stored yet, as landed; return them.
 
     A row equal in all columns (nulls equal to nulls) to a stored row or to an
     earlier row of the same batch is not written again, so landing the same or
-    overlapping rows twice adds nothing.
+    overlapping rows twice adds nothing. The zone is partitioned by the landed
+    file name: a row can only equal stored rows of its own file, so a landing
+    reads back just the partitions of the files it brings.
     """
+    columns = incoming.columns
     distinct = incoming.dropDuplicates()
     if _exists(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path)
-        new = distinct.join(stored, _null_safe_keys(distinct, stored), "left_anti")
+        files = [r[0] for r in distinct.select(file_column).distinct().collect()]
+        stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(file_column).isin(files))
+        new = distinct.join(stored.select(*columns), _null_safe_keys(distinct, stored), "left_anti")
     else:
         new = distinct
     new = new.checkpoint()
-    new.write.mode("append").parquet(path)
-    return new
+    new.write.mode("append").partitionBy(file_column).parquet(path)
+    return new.select(*columns)
+
+
+def read_raw(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The raw zone at `path` with its columns in landed order."""
+    return spark.read.parquet(path).select(*columns)
 
 
 @dataclass
@@ -189,14 +198,20 @@ class Zones:
         quarantine unless their (file_name, line_no) is stored already.
         """
         path = self.curated(name)
-        new = history_candidates(classified_lines)
+        new = history_candidates(classified_lines).checkpoint()
         if _exists(self.spark, path):
-            stored = self.spark.read.parquet(path)
             ids = new.select("order_id").distinct()
-            touched = stored.join(ids, "order_id", "left_semi")
+            keys = self.spark.read.parquet(path).select("order_id", "order_date")
+            days = (
+                keys.join(ids, "order_id", "left_semi").select("order_date")
+                .union(new.select("order_date"))
+                .distinct()
+            )
+            # Only the partitions of affected days are read in full.
+            in_days = self.spark.read.parquet(path).join(F.broadcast(days), "order_date", "left_semi")
+            touched = in_days.join(ids, "order_id", "left_semi")
+            untouched = in_days.join(ids, "order_id", "left_anti")
             winners = keep_first_copy(touched.unionByName(new))
-            days = touched.select("order_date").union(winners.select("order_date")).distinct()
-            untouched = stored.join(days, "order_date", "left_semi").join(ids, "order_id", "left_anti")
             rewrite = untouched.unionByName(winners).checkpoint()
             rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "order_date"

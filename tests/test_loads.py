@@ -21,7 +21,7 @@ def test_landing_twice_or_in_batches_equals_landing_once(spark, tables_odd, scra
     for name in files:
         land_raw(spark, rows.where(F.col("source_file") == name), target)
     land_raw(spark, rows, target)
-    stored = spark.read.parquet(target).collect()
+    stored = spark.read.parquet(target).select(*rows.columns).collect()
     assert same_rows(stored, rows.distinct().collect()), diff(stored, rows.distinct().collect())
 
 
