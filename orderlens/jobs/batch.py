@@ -89,19 +89,21 @@ def conflicting_customers(spark: SparkSession, tables: str) -> DataFrame:
     return cu.conflicting_customers(_t(spark, tables, "customer_rows"))
 
 
-def latest_landing(rows: DataFrame):
-    """The latest landed_at of a set of landed records (one scalar)."""
-    return rows.agg(F.max("landed_at")).first()[0]
+def middle_landing(rows: DataFrame):
+    """The middle one of the distinct landed_at times of a set of landed records (one scalar)."""
+    micros = rows.select(F.unix_micros("landed_at").alias("t")).distinct()
+    return micros.agg(F.timestamp_micros(F.percentile_approx("t", 0.5, 1_000_000))).first()[0]
 
 
 def new_customers(spark: SparkSession, tables: str, cutoff=None) -> DataFrame:
-    """Customers the latest landing adds to cleansed.customer (cutoff: latest landed_at).
+    """Customers that landings from the cutoff on add to cleansed.customer.
 
-    The stored part is loaded first, then the new customers are appended and
+    cutoff defaults to the middle landing time. The customers cleansed from the
+    earlier landings are loaded first; the new ones are then appended and
     returned.
     """
     rows = _t(spark, tables, "customer_rows")
-    cut = latest_landing(rows) if cutoff is None else cutoff
+    cut = middle_landing(rows) if cutoff is None else cutoff
     zones = _zones(spark, "new-customers")
     zones.load_customers(rows.where(F.col("landed_at") < F.lit(cut)))
     return zones.append_customers(cu.new_customers(rows, cut))
