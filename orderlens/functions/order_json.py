@@ -5,9 +5,10 @@ An order is one JSON object with the keys order_id, customer_id, order_lines
 raises: it returns the parsed fields together with the checks an order must pass,
 so callers can accept, quarantine or repair records in one pass over the text.
 
-Leaves are read as text first, because a typed JSON read would reject volumes
-sent as strings ("42") and silently accept fractions; the text is then checked
-and cast with strict rules.
+A typed JSON read alone cannot apply the rules (it turns a volume sent as "42"
+or a price sent as "12.5" into null, like a missing value), so rows where the
+typed read lost a value are read again with every leaf as text, and the text
+is checked and cast with strict rules.
 """
 
 from __future__ import annotations
