@@ -369,14 +369,15 @@ def _history_classified(prefix: str = "") -> str:
     """CTEs classifying history lines; the last one, `history`, keeps one row per order."""
     return (
         rf"""{prefix}src AS (
-  SELECT file_name, line_no, line,
-         regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\s+$', '') AS txt
-  FROM history_lines
+  SELECT *, regexp_replace(txt, '^\s+|\s+$', '', 'g') = '' AS skipped FROM (
+    SELECT file_name, line_no, line,
+           regexp_replace(regexp_replace(line, '^' || chr(65279), ''), '\s+$', '') AS txt
+    FROM history_lines)
 ),"""
         + _order_checks(f"{prefix}src", prefix)
         + rf""",
 history_classified AS (
-  SELECT *, regexp_replace(txt, '^\s+|\s+$', '', 'g') = '' AS skipped FROM {prefix}orders_classified
+  SELECT * FROM {prefix}orders_classified
 ),
 history AS (
   SELECT order_id, customer_id, order_lines, amount, "timestamp",
