@@ -85,3 +85,23 @@ def test_backfill_is_rerunnable_and_matches_the_ingest_rows(spark, tables_small)
     once = batch.backfill_live_orders(spark, tables_small).collect()
     accepted = batch.parse_orders(spark, tables_small).count()
     assert len(once) == accepted
+
+
+def test_history_line_forms(spark):
+    from orderlens.operators.history import classify_history_lines, history_orders, history_rejects
+
+    order = '{"order_id": "h1", "customer_id": "c1", "order_lines": [], "amount": 0, "timestamp": "2026-08-01T00:00:00+00:00"}'
+    # Made-up export lines, some deliberately broken.
+    lines = [
+        ("f1.jsonl", 1, "\ufeff" + order),
+        ("f1.jsonl", 2, ""),
+        ("f1.jsonl", 3, "   \t"),
+        ("f1.jsonl", 4, order.replace("h1", "h2") + "\r"),
+        ("f1.jsonl", 5, order[:40]),
+        ("f1.jsonl", 6, "not json"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    classified = classify_history_lines(df)
+    assert sorted(r.order_id for r in history_orders(classified).collect()) == ["h1", "h2"]
+    rejects = {r.line_no: r.reason for r in history_rejects(classified).collect()}
+    assert rejects == {5: "not_json", 6: "not_json"}
