@@ -181,8 +181,9 @@ def train(labelled: DataFrame, vocabulary: list[bytes], documents: int = TRAININ
     # Keeps twice the wanted number at most, by a share of the hash range that fits the language.
     share = F.create_map(*[F.lit(x) for lang, n in known.items() for x in (lang, min(1.0, documents / n))])
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
     words = rows.where(chosen).select("text", "lang").mapInArrow(_count_words, "lang string, word binary, n long")
-    words = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).repartition(), "language-words")
+    words = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).repartition(tasks), "language-words")
     for _ in range(rounds):
         expected = words.mapInArrow(_expectation(model), "piece long, language long, n double").groupBy("piece", "language").agg(F.sum("n").alias("n")).toPandas()
         counts = np.full_like(model.probabilities, SMOOTHING)
