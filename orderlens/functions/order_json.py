@@ -55,9 +55,22 @@ _LOOSE_SCHEMA = (
 )
 
 
+# Plain JSON only: strings in double quotes.
+_JSON = {"allowSingleQuotes": "false"}
+
+
 def _single(parsed: Column) -> Column:
-    """The one object of a wrapped read, or null when there is not exactly one."""
-    return F.when(F.size(parsed) == 1, parsed.getItem(0))
+    """The one object of a wrapped read, or null when there is not exactly one before the end mark."""
+    return F.when(F.size(parsed) == 2, parsed.getItem(0))
+
+
+def _wrapped(text: Column) -> Column:
+    """The text as the first element of an array with an empty object as its end mark.
+
+    The parser stops at the end of the array, so without the mark it would miss what follows a
+    closing bracket in the text.
+    """
+    return F.concat(F.lit("["), text, F.lit("\n,{}]"))
 
 
 def _typed_line(line: Column) -> Column:
@@ -110,20 +123,20 @@ def decode_orders(df: DataFrame, text_col: str, out: str = "order") -> DataFrame
       has_<field>    the key is present and not null, for each of the five fields
       lines_ok, amount_ok, timestamp_ok   the value passes its check
     """
-    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
+    wrapped = _wrapped(F.col(text_col))
     # Each read is its own column first, so the parser runs once per read.
     # A JSON string where the typed read expects a double can raise instead of
     # giving null, so such bodies skip the fast path.
     quoted_number = F.col(text_col).rlike(_QUOTED_DOUBLE_FIELD)
-    staged = df.withColumn("_typed_all", F.when(~quoted_number, F.from_json(wrapped, _TYPED_SCHEMA)))
+    staged = df.withColumn("_typed_all", F.when(~quoted_number, F.from_json(wrapped, _TYPED_SCHEMA, _JSON)))
     staged = staged.withColumn("_typed", _single(F.col("_typed_all"))).drop("_typed_all")
     staged = staged.withColumn("_fast", _fast_ok(F.col("_typed")))
-    staged = staged.withColumn("_strict_all", F.when(~F.col("_fast"), F.from_json(wrapped, _STRICT_SCHEMA)))
+    staged = staged.withColumn("_strict_all", F.when(~F.col("_fast"), F.from_json(wrapped, _STRICT_SCHEMA, _JSON)))
     staged = staged.withColumn("_strict", _single(F.col("_strict_all"))).drop("_strict_all")
     staged = staged.withColumn(
         "_loose_all",
         F.when(
-            ~F.col("_fast") & F.col("_strict")["order_lines"].isNull(), F.from_json(wrapped, _LOOSE_SCHEMA)
+            ~F.col("_fast") & F.col("_strict")["order_lines"].isNull(), F.from_json(wrapped, _LOOSE_SCHEMA, _JSON)
         ),
     )
     staged = staged.withColumn("_loose", _single(F.col("_loose_all"))).drop("_loose_all")
@@ -203,11 +216,11 @@ def order_lines_as_written(df: DataFrame, text_col: str, out: str = "lines") ->
     text is not one JSON object with an order_lines array. Elements that are not
     objects are skipped but still count for the position.
     """
-    wrapped = F.concat(F.lit("["), F.col(text_col), F.lit("]"))
-    staged = df.withColumn("_strict_all", F.from_json(wrapped, _STRICT_SCHEMA))
+    wrapped = _wrapped(F.col(text_col))
+    staged = df.withColumn("_strict_all", F.from_json(wrapped, _STRICT_SCHEMA, _JSON))
     staged = staged.withColumn("_strict", _single(F.col("_strict_all"))).drop("_strict_all")
     staged = staged.withColumn(
-        "_loose_all", F.when(F.col("_strict")["order_lines"].isNull(), F.from_json(wrapped, _LOOSE_SCHEMA))
+        "_loose_all", F.when(F.col("_strict")["order_lines"].isNull(), F.from_json(wrapped, _LOOSE_SCHEMA, _JSON))
     )
     staged = staged.withColumn("_loose", _single(F.col("_loose_all"))).drop("_loose_all")
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # Accepted order timestamps: date, 'T' or one space, hh:mm:ss, optional fraction of
 # 1 to 6 digits, optional 'Z' or +hh:mm / -hh:mm offset. No offset means UTC.
-ORDER_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+ORDER_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

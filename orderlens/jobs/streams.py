@@ -19,12 +19,10 @@ from ..sources.tables import read_table, table_stream_source
 from ..sources.zones import Zones
 from ..streaming import ingest, outputs, totals
 
-MAX_FILES_PER_TRIGGER = 1
-
 
 def _messages(spark: SparkSession, tables: str) -> DataFrame:
     folder, options = table_stream_source(spark, tables, "order_messages")
-    return read_order_stream(spark, format="parquet", path=folder, options=options, max_per_trigger=MAX_FILES_PER_TRIGGER)
+    return read_order_stream(spark, format="parquet", path=folder, options=options)
 
 
 def _customers(spark: SparkSession, tables: str) -> DataFrame:

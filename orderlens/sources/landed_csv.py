@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ def read_landed_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
 
     Quoted fields may hold commas, doubled quotes and line breaks; leading and
     trailing spaces are kept; an empty field reads as null. Extra columns in the
-    files are ignored and their order does not matter.
+    files are ignored, and each file's own header counts, so that files may have
+    their columns in different orders.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("quote", '"')
@@ -28,6 +31,9 @@ def read_landed_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .option("encoding", "UTF-8")
-        .csv(path)
     )
-    return raw.select(*[F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) for c in columns])
+    by_header = defaultdict(list)
+    for file in reader.csv(path).inputFiles():
+        by_header[tuple(reader.csv(file).columns)].append(file)
+    texts = [F.when(F.col(c) != F.lit(""), F.col(c)).alias(c) for c in columns]
+    return reduce(DataFrame.unionByName, [reader.csv(files).select(*texts) for files in by_header.values()])

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.customers import cleanse_customers
 from ..operators.history import history_candidates, history_rejects, keep_first_copy
@@ -58,9 +59,12 @@ def land_raw(spark: SparkSession, incoming: DataFrame, path: str, file_column: s
     return new.select(*columns)
 
 
-def read_raw(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, columns: list[str], file_column: str = "source_file") -> DataFrame:
     """The raw zone at `path` with its columns in landed order."""
-    return spark.read.parquet(path).select(*columns)
+    stored = spark.read.parquet(path).schema
+    # A partition column's type is guessed from its values, and file names may look like dates.
+    fields = [StructField(f.name, StringType() if f.name == file_column else f.dataType) for f in stored]
+    return spark.read.schema(StructType(fields)).parquet(path).select(*columns)
 
 
 @dataclass
@@ -213,9 +217,11 @@ class Zones:
             untouched = in_days.join(ids, "order_id", "left_anti")
             winners = keep_first_copy(touched.unionByName(new))
             rewrite = untouched.unionByName(winners).checkpoint()
+            emptied = days.join(rewrite.select("order_date").distinct(), "order_date", "left_anti").collect()
             rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "order_date"
             ).parquet(path)
+            self._empty_days(path, emptied)
         else:
             keep_first_copy(new).write.mode("errorifexists").partitionBy("order_date").parquet(path)
         rejects = history_rejects(classified_lines)
@@ -225,6 +231,12 @@ class Zones:
             rejects = rejects.join(stored_rejects, ["file_name", "line_no"], "left_anti")
         rejects.dropDuplicates(["file_name", "line_no"]).checkpoint().write.mode("append").parquet(qpath)
 
+    def _empty_days(self, path: str, days: list[Row]) -> None:
+        """Leave no rows in the given order_date partitions of the table at `path`."""
+        nothing = self.spark.read.parquet(path).drop("order_date").limit(0)
+        for row in days:
+            nothing.write.mode("overwrite").parquet(f"{path}/order_date={row['order_date']}")
+
     def replace_days(self, name: str, orders: DataFrame) -> None:
         """Overwrite the order_date partitions present in `orders`; other days stay."""
         (

@@ -28,16 +28,18 @@ def file_lines(files: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def read_history_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_history_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New history files in `folder` as a stream of (file_name, line_no, line).
 
     Each file is read whole, so line numbers are exact; a file seen before is
-    not read again (the file source remembers it in the checkpoint).
+    not read again (the file source remembers it in the checkpoint). A micro-batch
+    takes all new files unless `max_files_per_trigger` limits them.
     """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        reader.option("wholetext", True)
         .option("recursiveFileLookup", True)
         .load(folder)
         .select("value", F.col("_metadata.file_path").alias("_path"))
@@ -50,7 +52,7 @@ def start_history_files(
     folder: str,
     zones: Zones,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Merge every micro-batch of arriving history files into the curated history table.

@@ -82,14 +82,13 @@ def start_enrich(
 def deduplicated_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Accepted orders without redeliveries, with state bounded by a watermark.
 
-    Keeps the first copy of an order_id seen within `delay` of the watermark on
-    the order timestamp; state for an id is dropped once the watermark passes.
-    Copies arriving later than the delay are dropped by the watermark, so this
-    stream is for low-latency consumers; tables keep every copy and deduplicate
-    on read.
+    The watermark follows the time a message reached the bus, so an order is kept
+    however late it was sent. A copy that arrives within `delay` of the first is
+    dropped; the state for an id goes once the watermark passes it, and an even
+    later copy counts as new. Tables keep every copy and deduplicate on read.
     """
     accepted = accepted_orders(classify_messages(messages))
-    return accepted.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(["order_id"])
+    return accepted.withWatermark("enqueued_at", delay).dropDuplicatesWithinWatermark(["order_id"])
 
 
 def start_deduplicated(
