@@ -3,7 +3,8 @@
 `tables` is a folder holding customer_rows, product_rows, order_messages,
 history_lines, order_headers and order_lines as Parquet. Jobs that write
 (landing, loading, quarantine, export) do so under a new folder of the shared
-root (see `orderlens.session.shared_root`) and return what they read back.
+root (see `orderlens.session.shared_root`) and return what they read back. Those with
+a `root` parameter continue the tables in that folder instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from ..plans import activity, industry
 from ..session import fresh_folder
 from ..sources.jsonl import read_written_orders, write_order_lines_file
 from ..sources.tables import balance_partitions, read_table
-from ..sources.zones import Zones, land_raw, read_raw
+from ..sources.zones import HISTORY_TABLE_SCHEMA, Zones, land_raw, read_raw
+from ..streaming.ingest import live_order_rows
 
 
 # Tables whose rows are decoded (JSON); their scans are spread over all cores.
@@ -34,8 +36,9 @@ def _t(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return balance_partitions(df) if name in _DECODED else df
 
 
-def _zones(spark: SparkSession, name: str) -> Zones:
-    return Zones(spark, fresh_folder(spark, name))
+def _zones(spark: SparkSession, name: str, root: str | None = None) -> Zones:
+    """The zones below `root`, where earlier runs may have left tables, or below a new folder."""
+    return Zones(spark, root or fresh_folder(spark, name), one_run=root is None)
 
 
 def _deduplicated(spark: SparkSession, tables: str, with_lines: bool = True) -> DataFrame:
@@ -117,9 +120,9 @@ def land_customer_files(spark: SparkSession, tables: str) -> DataFrame:
     return read_raw(spark, zones.raw("customer_rows"), rows.columns)
 
 
-def load_customers(spark: SparkSession, tables: str) -> DataFrame:
-    """Land and load all customer records into an empty cleansed.customer; return the table."""
-    zones = _zones(spark, "load-customers")
+def load_customers(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Land all customer records and load those new to cleansed.customer; return the table."""
+    zones = _zones(spark, "load-customers", root)
     land_raw(spark, _t(spark, tables, "customer_rows"), zones.raw("customer_rows"))
     zones.load_customers(spark.read.parquet(zones.raw("customer_rows")))
     return spark.table(zones.customer_table)
@@ -243,7 +246,7 @@ def price_snapshot_drift(spark: SparkSession, tables: str) -> DataFrame:
     return od.price_snapshot_drift(_deduplicated(spark, tables), timeline)
 
 
-def append_new_orders(spark: SparkSession, tables: str, cutoff=None) -> DataFrame:
+def append_new_orders(spark: SparkSession, tables: str, cutoff=None, root: str | None = None) -> DataFrame:
     """Merge the last day's accepted orders into a live order table loaded with the earlier ones.
 
     cutoff defaults to midnight UTC of the latest arrival; orders before it are
@@ -254,35 +257,28 @@ def append_new_orders(spark: SparkSession, tables: str, cutoff=None) -> DataFram
     accepted = me.parse_orders(messages)
     last_midnight = utc_midnight(utc_date(F.max("enqueued_at")))
     cut = messages.agg(last_midnight).first()[0] if cutoff is None else cutoff
-    zones = _zones(spark, "append-orders")
+    zones = _zones(spark, "append-orders", root)
 
     def batch(cond):
         orders = od.deduplicate_orders(accepted.where(cond)).drop("copies", "first_enqueued_at")
         return orders.withColumn("order_date", utc_date(F.col("timestamp")))
 
-    zones.append_orders("live_orders", batch(F.col("enqueued_at") < F.lit(cut)))
-    appended = zones.append_orders("live_orders", batch(F.col("enqueued_at") >= F.lit(cut)))
+    zones.append_orders(batch(F.col("enqueued_at") < F.lit(cut)))
+    appended = zones.append_orders(batch(F.col("enqueued_at") >= F.lit(cut)))
     return appended.drop("order_date")
 
 
-def backfill_live_orders(spark: SparkSession, tables: str, first_day=None, last_day=None) -> DataFrame:
-    """Rebuild live orders in batch from the retained messages into an empty table.
+def backfill_live_orders(spark: SparkSession, tables: str, first_day=None, last_day=None, root: str | None = None) -> DataFrame:
+    """Rebuild live orders in batch from the retained messages; return the whole table.
 
-    Accepted orders whose order_date is in the range replace those days'
-    partitions; rejects replace the quarantine.
+    Accepted orders whose order_date is in the range replace those days; rejects
+    that aren't in the quarantine yet are added to it.
     """
-    from ..streaming.ingest import live_order_rows
-
     messages = _t(spark, tables, "order_messages")
-    zones = _zones(spark, "backfill")
-    rows = live_order_rows(messages)
-    if first_day is not None:
-        rows = rows.where(F.col("order_date") >= F.to_date(F.lit(first_day)))
-    if last_day is not None:
-        rows = rows.where(F.col("order_date") <= F.to_date(F.lit(last_day)))
-    zones.replace_days("live_orders", rows)
+    zones = _zones(spark, "backfill", root)
+    zones.replace_days(live_order_rows(messages), first_day, last_day)
     zones.write_quarantine("order_messages", me.order_rejects(messages), key=["partition_id", "msg_offset"])
-    return spark.read.parquet(zones.curated("live_orders"))
+    return zones.live_orders()
 
 
 # --- order system ----------------------------------------------------------
@@ -346,11 +342,11 @@ def publish_orders(spark: SparkSession, tables: str, format: str = "parquet", pa
 # --- history ---------------------------------------------------------------
 
 
-def load_order_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Load the exported history lines into an empty curated history table; return it."""
-    zones = _zones(spark, "history")
+def load_order_history(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Merge the exported history lines into the curated history table; return it."""
+    zones = _zones(spark, "history", root)
     zones.load_history(hi.classify_history_lines(_t(spark, tables, "history_lines")))
-    table = zones.register("curated", "order_history", zones.curated("order_history"))
+    table = zones.register("order_history", HISTORY_TABLE_SCHEMA)
     return spark.table(table).select(*hi.ORDER_COLUMNS, "order_date")
 
 
@@ -452,26 +448,24 @@ def approx_daily_customers(spark: SparkSession, tables: str) -> DataFrame:
     return activity.daily_customers(_deduplicated(spark, tables, with_lines=False))
 
 
-def top_industries_curated(spark: SparkSession, tables: str, as_of=None, k: int = 3) -> DataFrame:
-    """The flagship ranking as the analysis reads it: from curated.live_orders, pruned to 30 days.
+def top_industries_curated(spark: SparkSession, tables: str, as_of=None, k: int = 3, root: str | None = None) -> DataFrame:
+    """The flagship ranking from the stored tables, cleansed.customer and curated.live_orders.
 
-    The live table is first rebuilt from the retained messages (as the ingest
-    writes it: every accepted copy, partitioned by order_date); as_of defaults
-    to the latest deduplicated order time, as in `top_industries`.
+    With `root`, the tables that loads and streams have left there are read as they
+    are; otherwise both are first loaded from the landed records. Only the 30 days'
+    partitions are read in full. as_of defaults to the latest deduplicated order
+    time, as in `top_industries`.
     """
-    from ..streaming.ingest import live_order_rows
-
-    zones = _zones(spark, "curated-ranking")
-    zones.replace_days("live_orders", live_order_rows(_t(spark, tables, "order_messages")))
-    live = spark.read.parquet(zones.curated("live_orders"))
+    zones = _zones(spark, "curated-ranking", root)
+    if root is None:
+        zones.load_customers(_t(spark, tables, "customer_rows"))
+        zones.replace_days(live_order_rows(_t(spark, tables, "order_messages")))
+    zones.create_tables()
+    live = zones.live_orders()
     if as_of is None:
-        as_of = od.deduplicate_orders(
-            live.withColumn("enqueued_at", F.lit(None).cast("timestamp"))
-            .withColumn("partition_id", F.lit(None).cast("int"))
-            .withColumn("msg_offset", F.lit(None).cast("bigint")),
-            with_lines=False,
-        ).agg(F.max("timestamp")).first()[0]
-    return industry.top_industries_from_curated(live, _customers(spark, tables), as_of, k)
+        # An order counts at its earliest copy's time.
+        as_of = live.groupBy("order_id").agg(F.min("timestamp").alias("at")).agg(F.max("at")).first()[0]
+    return industry.top_industries_from_curated(live, spark.table(zones.customer_table), as_of, k)
 
 
 def customer_activity(spark: SparkSession, tables: str) -> DataFrame:

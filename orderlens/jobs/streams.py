@@ -16,7 +16,7 @@ from ..operators.customers import cleanse_customers
 from ..session import fresh_folder
 from ..sources.bus import read_order_stream
 from ..sources.tables import read_table, table_stream_source
-from ..sources.zones import Zones
+from ..sources.zones import LIVE_COLUMNS, LIVE_TABLE_SCHEMA, Zones
 from ..streaming import ingest, outputs, totals
 
 
@@ -29,8 +29,8 @@ def _customers(spark: SparkSession, tables: str) -> DataFrame:
     return cleanse_customers(read_table(spark, tables, "customer_rows"))
 
 
-def _zones(spark: SparkSession, name: str) -> Zones:
-    return Zones(spark, fresh_folder(spark, name))
+def _zones(spark: SparkSession, name: str, root: str | None = None) -> Zones:
+    return Zones(spark, root or fresh_folder(spark, name), one_run=root is None)
 
 
 def _run(*queries) -> None:
@@ -45,18 +45,15 @@ def read_order_stream_job(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(zones.raw("order_messages"))
 
 
-def ingest_order_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the continuous ingest over the whole stream; return curated live orders."""
-    zones = _zones(spark, "stream-ingest")
-    live = ingest.start_live_orders(
-        _messages(spark, tables), zones.curated("live_orders"), zones.checkpoint("live_orders")
-    )
-    rejects = ingest.start_order_rejects(
-        _messages(spark, tables), zones.quarantine("order_messages"), zones.checkpoint("order_rejects")
-    )
-    _run(live, rejects)
-    table = zones.register("curated", "live_orders", zones.curated("live_orders"), streamed=True)
-    return spark.table(table).select(*ingest.LIVE_COLUMNS)
+def ingest_order_stream(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Run the continuous ingest over the whole stream; return curated live orders.
+
+    With `root`, the stream goes on where it stopped and adds to the tables there.
+    """
+    zones = _zones(spark, "stream-ingest", root)
+    live, rejects = zones.curated("live_orders"), zones.quarantine("order_messages")
+    _run(ingest.start_live_orders(_messages(spark, tables), live, zones.checkpoint("live_orders"), rejects_path=rejects))
+    return spark.table(zones.register("live_orders", LIVE_TABLE_SCHEMA)).select(*LIVE_COLUMNS)
 
 
 def stream_order_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import utc_date
 from .messages import line_total
-from .products import attach_day_price, known_product_ids, sized_broadcast
+from .products import attach_day_price, known_product_ids
 
 
 def _as_column(value) -> Column:
@@ -153,7 +153,7 @@ def order_line_rows(orders: DataFrame) -> DataFrame:
 
 def unknown_product_lines(orders: DataFrame, product_rows: DataFrame) -> DataFrame:
     """Lines naming a product id that no landed product record carries (after trimming)."""
-    known = sized_broadcast(known_product_ids(product_rows))
+    known = known_product_ids(product_rows)
     return (
         order_line_rows(orders)
         .join(known, "product_id", "left_anti")

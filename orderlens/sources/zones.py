@@ -25,8 +25,22 @@ from ..operators.history import history_candidates, history_rejects, keep_first_
 
 CUSTOMER_TABLE_SCHEMA = "customer_id string, company_name string, specialized_industries array<string>"
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
+#: What readers of curated.live_orders use; the table also has the position of each order's message.
+LIVE_COLUMNS = ("order_id", "customer_id", "order_lines", "amount", "timestamp", "order_date")
+LIVE_TABLE_SCHEMA = (
+    "order_id string, customer_id string, order_lines array<struct<product_id:string,volume:bigint,price:double>>, "
+    "amount double, timestamp timestamp, partition_id int, msg_offset bigint, order_date date"
+)
+HISTORY_TABLE_SCHEMA = (
+    "order_id string, customer_id string, order_lines array<struct<product_id:string,volume:bigint,price:double>>, "
+    "amount double, timestamp timestamp, source_file string, source_line bigint, order_date date"
+)
+
+#: Marks catalog tables over a folder that one run of a job made for itself.
+_OF_ONE_RUN = "orderlens.one_run"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,7 +62,7 @@ def land_raw(spark: SparkSession, incoming: DataFrame, path: str, file_column: s
     """
     columns = incoming.columns
     distinct = incoming.dropDuplicates()
-    if _exists(spark, path):
+    if path_exists(spark, path):
         files = [r[0] for r in distinct.select(file_column).distinct().collect()]
         stored = spark.read.schema(incoming.schema).parquet(path).where(F.col(file_column).isin(files))
         new = distinct.join(stored.select(*columns), _null_safe_keys(distinct, stored), "left_anti")
@@ -67,13 +81,24 @@ def read_raw(spark: SparkSession, path: str, columns: list[str], file_column: st
     return spark.read.schema(StructType(fields)).parquet(path).select(*columns)
 
 
+def write_days(orders: DataFrame, path: str, mode: str = "append") -> None:
+    """Write orders to a table by order_date; each day gets few files, and a large day several."""
+    writer = orders.hint("rebalance", "order_date").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("order_date").parquet(path)
+
+
 @dataclass
 class Zones:
-    """Locations of the storage zones under one root folder."""
+    """Locations of the storage zones under one root folder.
+
+    `one_run` says that the folder was made for a single run of a job. The catalog
+    names of such tables may be taken over later; those of lasting tables may not.
+    """
 
     spark: SparkSession
     root: str
     database: str = "cleansed"
+    one_run: bool = False
 
     def raw(self, name: str) -> str:
         return f"{self.root}/raw/{name}"
@@ -91,53 +116,39 @@ class Zones:
     def customer_table(self) -> str:
         return f"{self.database}.customer"
 
-    def create_tables(self) -> None:
-        """Create the cleansed database and cleansed.customer at this root; safe to repeat.
+    def _create(self, table: str, path: str, columns: str = "") -> None:
+        """Register the external table at `path` unless it is; a name that lasting data elsewhere has is an error."""
+        if self.spark.catalog.tableExists(table):
+            about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+            location = about.get("Location", "")
+            if location.rstrip("/").endswith(path.split("://")[-1].rstrip("/")):
+                return
+            if _OF_ONE_RUN not in about.get("Table Properties", ""):
+                raise ValueError(f"{table} is registered at {location}, not at {path}")
+            self.spark.sql(f"DROP TABLE {table}")
+        marks = f"TBLPROPERTIES ('{_OF_ONE_RUN}' = 'true')" if self.one_run else ""
+        self.spark.sql(f"CREATE TABLE {table} {columns} LOCATION '{path}' {marks}")
 
-        If the name is registered at another location it is re-pointed here
-        (the table is external, so no files are removed).
-        """
-        location = f"{self.root}/{self.database}.db"
+    def create_tables(self) -> None:
+        """Create the cleansed database and cleansed.customer at this root; safe to repeat."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
-        table_location = f"{location}/customer"
-        current = None
-        if self.spark.catalog.tableExists(self.customer_table):
-            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.customer_table}").where(
-                F.col("col_name") == "Location"
-            ).collect()
-        if current and current[0]["data_type"].rstrip("/").endswith(table_location.split("://")[-1].rstrip("/")):
-            return
-        if current:
-            self.spark.sql(f"DROP TABLE {self.customer_table}")
-        self.spark.sql(
-            f"CREATE TABLE {self.customer_table} ({CUSTOMER_TABLE_SCHEMA}) USING parquet LOCATION '{table_location}'"
-        )
-
-    def register(self, database: str, name: str, path: str, streamed: bool = False) -> str:
-        """Make the Parquet data at `path` readable as database.name; safe to repeat.
-
-        Batch-written data becomes an external table (dropping it removes no
-        files) with its partition folders recovered. Data written by a
-        streaming file sink becomes a view over the path instead, so readers go
-        through the sink's commit log and never see files of an uncommitted
-        micro-batch.
+        self._create(self.customer_table, f"{self.root}/{self.database}.db/customer", f"({CUSTOMER_TABLE_SCHEMA}) USING parquet")
+
+    def register(self, name: str, schema: str) -> str:
+        """Make a curated table, partitioned by order_date, readable as curated.<name>; safe to repeat.
+
+        The table is external, so dropping it removes no files. Days written since the last call are added.
         """
-        full = f"{database}.{name}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        if streamed:
-            if self.spark.catalog.tableExists(full) and self.spark.catalog.getTable(full).tableType != "VIEW":
-                self.spark.sql(f"DROP TABLE {full}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {full} AS SELECT * FROM parquet.`{path}`")
-            return full
-        if self.spark.catalog.tableExists(full):
-            if self.spark.catalog.getTable(full).tableType == "VIEW":
-                self.spark.sql(f"DROP VIEW {full}")
-            else:
-                self.spark.sql(f"DROP TABLE {full}")
-        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-        if self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").where(F.col("col_name") == "# Partition Information").count():
-            self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
-        return full
+        table = f"curated.{name}"
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS curated")
+        self._create(table, self.curated(name), f"({schema}) USING parquet PARTITIONED BY (order_date)")
+        self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(table)
+        return table
+
+    def live_orders(self) -> DataFrame:
+        """The live order table, copies included."""
+        return self.spark.read.schema(LIVE_TABLE_SCHEMA).parquet(self.curated("live_orders")).select(*LIVE_COLUMNS)
 
     def load_customers(self, raw_rows: DataFrame) -> DataFrame:
         """Insert into cleansed.customer the cleansed customers not stored yet; return them.
@@ -169,26 +180,22 @@ class Zones:
         exist yet. Nothing stored is ever deleted.
         """
         path = self.quarantine(name)
-        if key and _exists(self.spark, path):
+        if key and path_exists(self.spark, path):
             stored = self.spark.read.parquet(path).select(*key)
             rejects = rejects.join(stored, key, "left_anti").checkpoint()
         rejects.write.mode("append" if key else "errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def append_orders(self, name: str, orders: DataFrame) -> DataFrame:
-        """Append orders whose order_id is not stored in curated table `name`; return them.
+    def append_orders(self, orders: DataFrame) -> DataFrame:
+        """Append to the live orders those whose order_id is not stored; return them.
 
         Stored orders are never changed, even by a corrected resend, and a second
         run appends nothing.
         """
-        path = self.curated(name)
-        if _exists(self.spark, path):
-            stored = self.spark.read.parquet(path).select("order_id")
-            new = orders.join(stored, "order_id", "left_anti")
-        else:
-            new = orders
+        path = self.curated("live_orders")
+        new = orders.join(self.live_orders().select("order_id"), "order_id", "left_anti") if path_exists(self.spark, path) else orders
         new = new.checkpoint()
-        new.write.mode("append").partitionBy("order_date").parquet(path)
+        write_days(new.withColumns({"partition_id": F.lit(None).cast("int"), "msg_offset": F.lit(None).cast("bigint")}), path)
         return new
 
     def load_history(self, classified_lines: DataFrame, name: str = "order_history") -> None:
@@ -203,7 +210,7 @@ class Zones:
         """
         path = self.curated(name)
         new = history_candidates(classified_lines).checkpoint()
-        if _exists(self.spark, path):
+        if path_exists(self.spark, path):
             ids = new.select("order_id").distinct()
             keys = self.spark.read.parquet(path).select("order_id", "order_date")
             days = (
@@ -212,7 +219,7 @@ class Zones:
                 .distinct()
             )
             # Only the partitions of affected days are read in full.
-            in_days = self.spark.read.parquet(path).join(F.broadcast(days), "order_date", "left_semi")
+            in_days = self.spark.read.parquet(path).join(days, "order_date", "left_semi")
             touched = in_days.join(ids, "order_id", "left_semi")
             untouched = in_days.join(ids, "order_id", "left_anti")
             winners = keep_first_copy(touched.unionByName(new))
@@ -226,25 +233,36 @@ class Zones:
             keep_first_copy(new).write.mode("errorifexists").partitionBy("order_date").parquet(path)
         rejects = history_rejects(classified_lines)
         qpath = self.quarantine("history_lines")
-        if _exists(self.spark, qpath):
+        if path_exists(self.spark, qpath):
             stored_rejects = self.spark.read.parquet(qpath).select("file_name", "line_no")
             rejects = rejects.join(stored_rejects, ["file_name", "line_no"], "left_anti")
         rejects.dropDuplicates(["file_name", "line_no"]).checkpoint().write.mode("append").parquet(qpath)
 
     def _empty_days(self, path: str, days: list[Row]) -> None:
         """Leave no rows in the given order_date partitions of the table at `path`."""
+        if not days:
+            return
         nothing = self.spark.read.parquet(path).drop("order_date").limit(0)
         for row in days:
             nothing.write.mode("overwrite").parquet(f"{path}/order_date={row['order_date']}")
 
-    def replace_days(self, name: str, orders: DataFrame) -> None:
-        """Overwrite the order_date partitions present in `orders`; other days stay."""
-        (
-            orders.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_date")
-            .parquet(self.curated(name))
-        )
+    def replace_days(self, orders: DataFrame, first_day=None, last_day=None) -> None:
+        """Replace the live orders of the days from `first_day` to `last_day` (all days by default).
+
+        A stored day of the range that has no order any more becomes empty; other days stay.
+        """
+        day, path = F.col("order_date"), self.curated("live_orders")
+        in_range = F.lit(True)
+        if first_day is not None:
+            in_range &= day >= F.to_date(F.lit(first_day))
+        if last_day is not None:
+            in_range &= day <= F.to_date(F.lit(last_day))
+        orders, emptied = orders.where(in_range), []
+        if path_exists(self.spark, path):
+            stored = self.live_orders().where(in_range).select("order_date").distinct()
+            emptied = stored.join(orders.select("order_date").distinct(), "order_date", "left_anti").collect()
+        write_days(orders, path, "overwrite")
+        self._empty_days(path, emptied)
 
 
 def local_path(path: str) -> str:

@@ -2,55 +2,88 @@
 
 The ingest is stateless: every message is classified on its own, accepted orders
 are appended with order_date, and redeliveries and late orders are kept as they
-come (readers deduplicate). Accepted orders and rejects go to two file-sink
-queries, each with its own checkpoint; the file sink commits a micro-batch's
-files atomically through its metadata log, so a stop and restart at any point
-neither loses nor repeats a message.
+come (readers deduplicate). Each micro-batch is decoded once for both tables and
+appended as plain Parquet, so that batch jobs can add to the same tables or
+rebuild days of them.
+
+A micro-batch may have been written, wholly or in part, before a stream was
+stopped. Only the first one after a start can be such a repetition, so that one
+leaves out the messages whose position is stored already.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import utc_date
-from ..operators.messages import accepted_orders, classify_messages, rejected_messages
+from ..operators.messages import POSITION, accepted_orders, classify_messages, rejected_messages
+from ..sources.zones import LIVE_COLUMNS, path_exists, write_days
+
 
-LIVE_COLUMNS = ("order_id", "customer_id", "order_lines", "amount", "timestamp", "order_date")
+def _live_rows(classified: DataFrame) -> DataFrame:
+    return accepted_orders(classified).withColumn("order_date", utc_date(F.col("timestamp"))).select(*LIVE_COLUMNS, *POSITION)
 
 
 def live_order_rows(messages: DataFrame) -> DataFrame:
-    """Accepted orders as stored in curated.live_orders (no message position)."""
-    accepted = accepted_orders(classify_messages(messages))
-    return accepted.withColumn("order_date", utc_date(F.col("timestamp"))).select(*LIVE_COLUMNS)
+    """Accepted orders as stored in curated.live_orders, with the position of their message."""
+    return _live_rows(classify_messages(messages))
 
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def start_live_orders(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append accepted orders of a message stream to the table at `path`, by order_date."""
-    writer = (
-        live_order_rows(messages)
-        .writeStream.format("parquet")
-        .partitionBy("order_date")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, trigger).start(path)
+def _not_stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows whose message position isn't in the table at `path`."""
+    spark = rows.sparkSession
+    if not path_exists(spark, path):
+        return rows
+    stored = spark.read.schema(rows.schema).parquet(path).select(*POSITION)
+    return rows.join(stored, list(POSITION), "left_anti")
+
+
+def _start_appending(
+    messages: DataFrame, tables: list[tuple[Callable[[DataFrame], DataFrame], str, Callable]], checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    """Append to each table (rows of classified messages, path, function that writes them) what every micro-batch brings."""
+    may_repeat = True
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        nonlocal may_repeat
+        classified = classify_messages(batch).persist()
+        for rows_of, path, write in tables:
+            rows = rows_of(classified)
+            write(_not_stored(rows, path) if may_repeat else rows, path)
+        classified.unpersist()
+        may_repeat = False
+
+    return _trigger(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append), trigger).start()
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").parquet(path)
+
+
+def start_live_orders(
+    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, rejects_path: str | None = None
+) -> StreamingQuery:
+    """Append accepted orders of a message stream to the table at `path`, by order_date.
+
+    Rejected messages go to the quarantine at `rejects_path`, if given.
+    """
+    tables = [(_live_rows, path, write_days)]
+    if rejects_path:
+        tables.append((rejected_messages, rejects_path, _append))
+    return _start_appending(messages, tables, checkpoint, trigger)
 
 
 def start_order_rejects(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the rejected messages of a stream, with their reason, to the quarantine at `path`."""
-    writer = (
-        rejected_messages(classify_messages(messages))
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, trigger).start(path)
+    return _start_appending(messages, [(rejected_messages, path, _append)], checkpoint, trigger)
 
 
 def partition_progress(messages: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def test_curated_ranking_prunes_partitions_and_columns(spark, tables_small):
     assert any(s.split(",")[0].startswith("order_id") and "order_lines" not in s for s in scans)
 
 
-def test_catalog_prices_are_broadcast_after_measuring(spark, tables_small):
+def test_small_catalogs_are_broadcast(spark, tables_small):
     plan = _final(_plan(batch.price_lines(spark, tables_small)))
     assert "BroadcastHashJoin" in plan
 

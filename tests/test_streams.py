@@ -53,14 +53,12 @@ def _two_rounds(spark, staged, scratch, start):
 
 def test_ingest_restart_loses_and_repeats_nothing(spark, tables_small, staged, scratch):
     def start(stream, zones):
-        return [
-            ingest.start_live_orders(stream, zones.curated("live_orders"), zones.checkpoint("live")),
-            ingest.start_order_rejects(stream, zones.quarantine("order_messages"), zones.checkpoint("rejects")),
-        ]
+        return [ingest.start_live_orders(stream, zones.curated("live_orders"), zones.checkpoint("live"),
+                                         rejects_path=zones.quarantine("order_messages"))]
 
     zones = _two_rounds(spark, staged, scratch, start)
-    live = spark.read.parquet(zones.curated("live_orders")).select(*ingest.LIVE_COLUMNS).collect()
-    expected = batch.backfill_live_orders(spark, tables_small).select(*ingest.LIVE_COLUMNS).collect()
+    live = zones.live_orders().collect()
+    expected = batch.backfill_live_orders(spark, tables_small).collect()
     assert same_rows(live, expected), diff(live, expected)
     rejects = spark.read.parquet(zones.quarantine("order_messages")).collect()
     expected_rejects = batch.order_rejects(spark, tables_small).collect()

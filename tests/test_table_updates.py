@@ -5,13 +5,16 @@ from __future__ import annotations
 import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from orderlens.jobs import batch, streams
 from orderlens.operators.history import classify_history_lines
 from orderlens.operators.order_system import spread_over_day
 from orderlens.sources.bus import MESSAGE_SCHEMA
 from orderlens.sources.landed_csv import CUSTOMER_CSV_COLUMNS, read_landed_csv
 from orderlens.sources.zones import Zones, land_raw, read_raw
+from orderlens.streaming.ingest import live_order_rows, start_live_orders
 from orderlens.streaming.outputs import start_deduplicated
 
 LINE = '{"order_id": "%s", "customer_id": "c", "order_lines": [], "amount": 0, "timestamp": "%s"}'
@@ -50,12 +53,69 @@ def test_ids_with_a_long_common_prefix_are_spread_exactly(spark):
 
 def test_a_late_first_copy_stays_in_the_deduplicated_stream(spark, scratch):
     start = datetime.datetime(2026, 3, 1)
-    for batch in range(4):
+    for number in range(4):
         # The last batch has an order that is two days old when it first arrives.
-        ordered = start - datetime.timedelta(days=2) if batch == 3 else start + datetime.timedelta(hours=3 * batch)
-        body = bytearray((LINE % (f"o{batch}", ordered.isoformat())).encode())
-        rows = [(0, batch, start + datetime.timedelta(hours=3 * batch), body)]
+        ordered = start - datetime.timedelta(days=2) if number == 3 else start + datetime.timedelta(hours=3 * number)
+        body = bytearray((LINE % (f"o{number}", ordered.isoformat())).encode())
+        rows = [(0, number, start + datetime.timedelta(hours=3 * number), body)]
         spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(f"{scratch}/in")
         messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/in")
         start_deduplicated(messages, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     assert {r.order_id for r in spark.read.parquet(f"{scratch}/out").collect()} == {"o0", "o1", "o2", "o3"}
+
+
+def _messages(spark, orders):
+    """Made-up messages from (offset, order id, day)."""
+    rows = [(0, offset, datetime.datetime(2026, 3, 9), bytearray((LINE % (order, f"{day}T10:00:00")).encode())) for offset, order, day in orders]
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+def test_streams_and_batch_jobs_share_the_live_table(spark, scratch):
+    zones = Zones(spark, scratch)
+    stored = lambda: sorted((r.order_id, str(r.order_date)) for r in zones.live_orders().collect())
+
+    def stream(orders, checkpoint="live"):
+        if orders:
+            _messages(spark, orders).write.mode("append").parquet(f"{scratch}/in")
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/in")
+        start_live_orders(messages, zones.curated("live_orders"), zones.checkpoint(checkpoint), rejects_path=zones.quarantine("order_messages")).awaitTermination()
+
+    stream([(1, "a", "2026-03-01"), (2, "b", "2026-03-02"), (3, "c", "2026-03-03")])
+    more = live_order_rows(_messages(spark, [(4, "a", "2026-03-04"), (5, "d", "2026-03-04")])).drop("partition_id", "msg_offset")
+    assert [r.order_id for r in zones.append_orders(more).collect()] == ["d"]
+    assert zones.append_orders(more).count() == 0
+    # The second of March has no order in the retained messages any more.
+    retained = live_order_rows(_messages(spark, [(1, "a", "2026-03-01"), (6, "e", "2026-03-03")]))
+    for _ in range(2):
+        zones.replace_days(retained, "2026-03-02", "2026-03-03")
+        assert stored() == [("a", "2026-03-01"), ("d", "2026-03-04"), ("e", "2026-03-03")]
+    stream([(7, "f", "2026-03-02")])
+    everything = [("a", "2026-03-01"), ("d", "2026-03-04"), ("e", "2026-03-03"), ("f", "2026-03-02")]
+    assert stored() == everything
+
+
+def test_a_repeated_micro_batch_adds_nothing(spark, scratch):
+    zones = Zones(spark, scratch)
+    _messages(spark, [(1, "a", "2026-03-01"), (2, "b", "2026-03-02")]).write.parquet(f"{scratch}/in")
+    # A stream without the first one's checkpoint reads the same micro-batch again.
+    for checkpoint in ("first", "second"):
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/in")
+        start_live_orders(messages, zones.curated("live_orders"), zones.checkpoint(checkpoint)).awaitTermination()
+    assert sorted(r.order_id for r in zones.live_orders().collect()) == ["a", "b"]
+
+
+def test_lasting_tables_keep_their_catalog_name(spark, scratch):
+    lasting = Zones(spark, f"{scratch}/lasting", database="cleansed_lasting")
+    for _ in range(2):
+        lasting.create_tables()
+    with pytest.raises(ValueError, match="is registered at"):
+        Zones(spark, f"{scratch}/other", database="cleansed_lasting", one_run=True).create_tables()
+    for run in ("one", "two"):
+        Zones(spark, f"{scratch}/{run}", database="cleansed_runs", one_run=True).create_tables()
+
+
+def test_loads_continue_the_tables_of_earlier_ones(spark, tables_tiny, scratch):
+    orders = batch.backfill_live_orders(spark, tables_tiny, root=scratch).count()
+    assert streams.ingest_order_stream(spark, tables_tiny, root=scratch).count() == orders
+    assert batch.append_new_orders(spark, tables_tiny, root=scratch).count() == 0
+    spark.sql("DROP TABLE curated.live_orders")  # frees the name for other tests; the files stay
