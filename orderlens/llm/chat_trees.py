@@ -1,9 +1,10 @@
 """Turning trees of replies into training conversations.
 
-Messages answer one another, so that a conversation may have many branches. Self-joins find the path
-from the root to every message: each round joins a message's path to that of the message above its
-top, which doubles the length covered. The branches that end in a leaf are ranked by their mean score,
-and each chosen one becomes a text with a marked-up turn per message.
+Messages answer one another, so that a conversation may have many branches. Self-joins follow the path
+from every message to its root: each round joins a message to the one that its path has reached, which
+doubles the length covered. The branches that end in a leaf are ranked by their mean score, and each
+chosen one becomes a text with a marked-up turn per message. Work and memory grow with the number of
+messages, however long a conversation is.
 
 Control strings inside texts and roles are escaped, so that the turns can be read back exactly.
 """
@@ -41,35 +42,41 @@ def _unescaped_role(role: Column) -> Column:
     return role
 
 
-def message_paths(messages: DataFrame) -> DataFrame:
-    """conv_id, node, path (nodes from the root on) and the sum of scores along it, for every message.
+def ancestors(messages: DataFrame) -> list[DataFrame]:
+    """conv_id, node, above, size, score of every message, in one table per power of two.
 
-    A message whose parent is null or missing is a root. Messages that answer each other in a circle
-    have no root and are left out.
+    In table k, `above` is the message 2**k steps up, null past the root, and `size` and `score` sum up
+    the messages from `node` to below it. In the last table they thus cover the whole path to the root.
+    A message whose parent is null or missing is a root. Messages that answer each other in a circle,
+    and those below them, have no root: their `above` is never null.
     """
-    nodes = messages.select("conv_id", "node", "parent", "score")
-    known = nodes.select("conv_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
-    above = F.when(F.col("known"), F.col("parent")).alias("above")
-    paths = nodes.join(known, ["conv_id", "parent"], "left").select("conv_id", "node", above, F.array("node").alias("path"), "score")
-    paths, before = stored(paths, "message-paths"), None
-    while (open_ones := paths.where("above is not null").count()) and open_ones != before:
-        before = open_ones
-        upper = paths.select("conv_id", F.col("node").alias("above"), F.col("above").alias("next"), F.col("path").alias("upper_path"), F.col("score").alias("upper_score"))
-        path = F.when(F.col("upper_path").isNull(), F.col("path")).otherwise(F.concat("upper_path", "path"))
-        paths = paths.join(upper, ["conv_id", "above"], "left").select("conv_id", "node", F.col("next").alias("above"), path.alias("path"), (F.col("score") + F.coalesce("upper_score", F.lit(0.0))).alias("score"))
-        paths = stored(paths, "message-paths")
-    return paths.where("above is null").drop("above")
+    first = messages.select("conv_id", "node", F.col("parent").alias("above"), F.lit(1).cast("long").alias("size"), "score")
+    tables, before = [stored(first, "message-ancestors")], None
+    while (open_ones := tables[-1].where("above is not null").count()) and open_ones != before:
+        before, lower = open_ones, tables[-1]
+        upper = lower.select("conv_id", F.col("node").alias("above"), F.col("above").alias("next"), F.col("size").alias("upper_size"), F.col("score").alias("upper_score"))
+        size, score = F.col("size") + F.coalesce("upper_size", F.lit(0)), F.col("score") + F.coalesce("upper_score", F.lit(0.0))
+        joined = lower.join(upper, ["conv_id", "above"], "left").select("conv_id", "node", F.col("next").alias("above"), size.alias("size"), score.alias("score"))
+        tables.append(stored(joined, "message-ancestors"))
+    return tables
 
 
 def best_branches(messages: DataFrame, branches: int) -> DataFrame:
-    """conv_id, branch (from 1), path of the `branches` best paths that end in a leaf.
+    """conv_id, branch (from 1), step (from 1), node: the `branches` best paths from a root to a leaf.
 
-    Branches are ranked by mean score, then length, then the id of the leaf.
+    Branches are ranked by mean score, then length, then the id of the leaf. Only the chosen ones are
+    written out, from the leaf up: each table of ancestors doubles the part of the path that is known.
     """
+    tables = ancestors(messages)
     answered = messages.select("conv_id", F.col("parent").alias("node")).where("node is not null").distinct()
-    rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.size("path")), F.desc(F.size("path")), "node")
-    leaves = message_paths(messages).join(answered, ["conv_id", "node"], "left_anti")
-    return leaves.withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= branches).select("conv_id", "branch", "path")
+    rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("size")), F.desc("size"), "node")
+    leaves = tables[-1].where("above is null").join(answered, ["conv_id", "node"], "left_anti")
+    steps = leaves.withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= branches).select("conv_id", "branch", F.col("size").alias("step"), "node")
+    for k, table in reversed(list(enumerate(tables[:-1]))):
+        both = F.array(F.struct("step", "node"), F.struct((F.col("step") - (1 << k)).alias("step"), F.col("above").alias("node")))
+        steps = steps.join(table.select("conv_id", "node", "above"), ["conv_id", "node"]).select("conv_id", "branch", F.explode(both).alias("at"))
+        steps = steps.select("conv_id", "branch", "at.*").where("step > 0 and node is not null")
+    return steps
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -82,7 +89,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     empty = F.lit("")
     messages = messages.where("conv_id is not null and node is not null").select("conv_id", "node", "parent", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"), F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
-    steps = best_branches(messages, branches).select("conv_id", "branch", F.posexplode("path").alias("step", "node"))
+    steps = best_branches(messages, branches)
     head = F.concat(F.lit(TURN_START), _escaped_role(F.col("role")), F.lit("\n"))
     turns = steps.join(messages, ["conv_id", "node"]).select("conv_id", "branch", "step", "role", head.alias("head"), escaped(F.col("text")).alias("body"))
     turns = turns.withColumn("turn", F.concat("head", "body", F.lit(f"{TURN_END}\n")))

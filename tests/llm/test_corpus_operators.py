@@ -141,6 +141,14 @@ def test_branches_are_ranked_and_read_back(spark):
     assert [found[2].formatted[s.start : s.end] for s in found[2].trained] == ["weak"]
 
 
+def test_long_threads_and_missing_parents(spark):
+    # Made-up chat turns: a thread of 77, and one that answers a message which isn't there.
+    rows = [(1, i, i - 1 if i else None, "user", str(i), None) for i in range(77)] + [(2, i, i - 1, "assistant", str(i), None) for i in range(5, 9)]
+    made = chat_trees.format_conversations(spark.createDataFrame(rows, "conv_id long, node long, parent long, role string, text string, score double"))
+    found = {r.conv_id: [t.text for t in r.turns] for r in made.withColumn("turns", chat_trees.read_turns(made["formatted"])).collect()}
+    assert found == {1: [str(i) for i in range(77)], 2: ["5", "6", "7", "8"]}
+
+
 def test_personal_data_by_form_and_context(spark):
     # Made-up addresses and numbers.
     rows = [(i, f"text Contact: user{i}@mail.example end") for i in range(20)]
