@@ -42,40 +42,44 @@ def _unescaped_role(role: Column) -> Column:
     return role
 
 
-def ancestors(messages: DataFrame) -> list[DataFrame]:
-    """conv_id, node, above, size, score of every message, in one table per power of two.
+def ancestors(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The length and score of each message's path, and who stands above whom.
 
-    In table k, `above` is the message 2**k steps up, null past the root, and `size` and `score` sum up
-    the messages from `node` to below it. In the last table they thus cover the whole path to the root.
-    A message whose parent is null or missing is a root. Messages that answer each other in a circle,
-    and those below them, have no root: their `above` is never null.
+    The first table has conv_id, node, size and score, the sums over the path from the root to the message.
+    Then follow, for each power of two, tables of conv_id, node and above, the message 2**k steps up, for
+    those messages that have one. A message whose parent is null or missing is a root. Messages that
+    answer each other in a circle, and those below them, have no root and are not in the first table.
     """
-    first = messages.select("conv_id", "node", F.col("parent").alias("above"), F.lit(1).cast("long").alias("size"), "score")
-    tables, before = [stored(first, "message-ancestors")], None
-    while (open_ones := tables[-1].where("above is not null").count()) and open_ones != before:
-        before, lower = open_ones, tables[-1]
-        upper = lower.select("conv_id", F.col("node").alias("above"), F.col("above").alias("next"), F.col("size").alias("upper_size"), F.col("score").alias("upper_score"))
-        size, score = F.col("size") + F.coalesce("upper_size", F.lit(0)), F.col("score") + F.coalesce("upper_score", F.lit(0.0))
-        joined = lower.join(upper, ["conv_id", "above"], "left").select("conv_id", "node", F.col("next").alias("above"), size.alias("size"), score.alias("score"))
-        tables.append(stored(joined, "message-ancestors"))
-    return tables
+    known = messages.select("conv_id", F.col("node").alias("parent"), F.lit(True).alias("known"))
+    above = F.when(F.col("known"), F.col("parent")).alias("above")
+    state = messages.join(known, ["conv_id", "parent"], "left").select("conv_id", "node", above, F.lit(1).cast("long").alias("size"), "score")
+    state = stored(state, "message-paths")
+    complete, above_by_power, before = state.where("above is null"), [], None
+    while (count := (open_ones := state.where("above is not null")).count()) and count != before:
+        before = count
+        above_by_power.append(open_ones.select("conv_id", "node", "above"))
+        upper = complete.unionByName(open_ones).select("conv_id", F.col("node").alias("above"), F.col("above").alias("next"), F.col("size").alias("upper_size"), F.col("score").alias("upper_score"))
+        longer = open_ones.join(upper, ["conv_id", "above"]).select("conv_id", "node", F.col("next").alias("above"), (F.col("size") + F.col("upper_size")).alias("size"), (F.col("score") + F.col("upper_score")).alias("score"))
+        state = stored(longer, "message-paths")
+        complete = complete.unionByName(state.where("above is null"))
+    return complete.drop("above"), above_by_power
 
 
 def best_branches(messages: DataFrame, branches: int) -> DataFrame:
     """conv_id, branch (from 1), step (from 1), node: the `branches` best paths from a root to a leaf.
 
     Branches are ranked by mean score, then length, then the id of the leaf. Only the chosen ones are
-    written out, from the leaf up: each table of ancestors doubles the part of the path that is known.
+    written out, from the leaf up: first the message the largest power of two above it, then those
+    half as far above the ones known so far, until all steps are filled.
     """
-    tables = ancestors(messages)
+    complete, above_by_power = ancestors(messages)
     answered = messages.select("conv_id", F.col("parent").alias("node")).where("node is not null").distinct()
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("size")), F.desc("size"), "node")
-    leaves = tables[-1].where("above is null").join(answered, ["conv_id", "node"], "left_anti")
-    steps = leaves.withColumn("branch", F.row_number().over(rank)).where(F.col("branch") <= branches).select("conv_id", "branch", F.col("size").alias("step"), "node")
-    for k, table in reversed(list(enumerate(tables[:-1]))):
-        both = F.array(F.struct("step", "node"), F.struct((F.col("step") - (1 << k)).alias("step"), F.col("above").alias("node")))
-        steps = steps.join(table.select("conv_id", "node", "above"), ["conv_id", "node"]).select("conv_id", "branch", F.explode(both).alias("at"))
-        steps = steps.select("conv_id", "branch", "at.*").where("step > 0 and node is not null")
+    leaves = complete.join(answered, ["conv_id", "node"], "left_anti").withColumn("branch", F.row_number().over(rank))
+    steps = stored(leaves.where(F.col("branch") <= branches).select("conv_id", "branch", F.col("size").alias("step"), "node"), "branch-steps")
+    for power, above in reversed(list(enumerate(above_by_power))):
+        higher = steps.where(F.col("step") > 1 << power).join(above, ["conv_id", "node"])
+        steps = steps.unionByName(stored(higher.select("conv_id", "branch", (F.col("step") - (1 << power)).alias("step"), F.col("above").alias("node")), "branch-steps"))
     return steps
 
 
