@@ -31,11 +31,11 @@ ORDER_LINES_TYPE = T.ArrayType(ORDER_LINE_TYPE)
 
 ORDER_FIELDS = ("order_id", "customer_id", "order_lines", "amount", "timestamp")
 
-# Every leaf as text. The body is wrapped in [ ] so that the parser must see exactly
+# Ids as variants, which keep a string apart from a number, and other leaves as text. The body is wrapped in [ ] so that the parser must see exactly
 # one value: trailing text, a second object or a truncated body then fails.
-_TEXT_LINE = "struct<product_id:string,volume:string,price:string>"
+_TEXT_LINE = "struct<product_id:variant,volume:string,price:string>"
 _STRICT_SCHEMA = (
-    "array<struct<order_id:string,customer_id:string,"
+    "array<struct<order_id:variant,customer_id:variant,"
     f"order_lines:array<{_TEXT_LINE}>,amount:string,timestamp:string>>"
 )
 # The fast read: final types. A JSON string where a number is expected, a fraction
@@ -48,10 +48,12 @@ _TYPED_SCHEMA = (
 )
 # A price or amount written as a JSON string.
 _QUOTED_DOUBLE_FIELD = r'"(price|amount)"\s*:\s*"'
+# An id that may not be a JSON string, or a key written with escapes; the typed read would turn a number into text.
+_UNQUOTED_ID = r'"(order_id|customer_id|product_id)"\s*:\s*[^"\s]|\\u'
 # Used only when the strict read has no order_lines, to tell an absent value
 # from one of the wrong shape (a failed conversion only nulls that field).
 _LOOSE_SCHEMA = (
-    "array<struct<order_id:string,customer_id:string,order_lines:string,amount:string,timestamp:string>>"
+    "array<struct<order_id:variant,customer_id:variant,order_lines:string,amount:string,timestamp:string>>"
 )
 
 
@@ -64,6 +66,16 @@ def _single(parsed: Column) -> Column:
     return F.when(F.size(parsed) == 2, parsed.getItem(0))
 
 
+def _string(value: Column) -> Column:
+    """The text of a variant that is a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def _with_text_ids(order: Column) -> Column:
+    """An order read with ids as variants, with their text instead; null stays null."""
+    return order.withField("order_id", _string(order["order_id"])).withField("customer_id", _string(order["customer_id"]))
+
+
 def _wrapped(text: Column) -> Column:
     """The text as the first element of an array with an empty object as its end mark.
 
@@ -75,7 +87,7 @@ def _wrapped(text: Column) -> Column:
 
 def _typed_line(line: Column) -> Column:
     return F.struct(
-        line["product_id"].alias("product_id"),
+        _string(line["product_id"]).alias("product_id"),
         parse_integer(line["volume"]).alias("volume"),
         parse_decimal(line["price"]).alias("price"),
     )
@@ -84,7 +96,7 @@ def _typed_line(line: Column) -> Column:
 def _line_ok(line: Column) -> Column:
     return (
         line.isNotNull()
-        & line["product_id"].isNotNull()
+        & _string(line["product_id"]).isNotNull()
         & parse_integer(line["volume"]).isNotNull()
         & parse_decimal(line["price"]).isNotNull()
     )
@@ -126,20 +138,20 @@ def decode_orders(df: DataFrame, text_col: str, out: str = "order") -> DataFrame
     wrapped = _wrapped(F.col(text_col))
     # Each read is its own column first, so the parser runs once per read.
     # A JSON string where the typed read expects a double can raise instead of
-    # giving null, so such bodies skip the fast path.
-    quoted_number = F.col(text_col).rlike(_QUOTED_DOUBLE_FIELD)
-    staged = df.withColumn("_typed_all", F.when(~quoted_number, F.from_json(wrapped, _TYPED_SCHEMA, _JSON)))
+    # giving null, so such bodies skip the fast path, as do those with unusual ids.
+    unusual = F.col(text_col).rlike(f"{_QUOTED_DOUBLE_FIELD}|{_UNQUOTED_ID}")
+    staged = df.withColumn("_typed_all", F.when(~unusual, F.from_json(wrapped, _TYPED_SCHEMA, _JSON)))
     staged = staged.withColumn("_typed", _single(F.col("_typed_all"))).drop("_typed_all")
     staged = staged.withColumn("_fast", _fast_ok(F.col("_typed")))
     staged = staged.withColumn("_strict_all", F.when(~F.col("_fast"), F.from_json(wrapped, _STRICT_SCHEMA, _JSON)))
-    staged = staged.withColumn("_strict", _single(F.col("_strict_all"))).drop("_strict_all")
+    staged = staged.withColumn("_strict", _with_text_ids(_single(F.col("_strict_all")))).drop("_strict_all")
     staged = staged.withColumn(
         "_loose_all",
         F.when(
             ~F.col("_fast") & F.col("_strict")["order_lines"].isNull(), F.from_json(wrapped, _LOOSE_SCHEMA, _JSON)
         ),
     )
-    staged = staged.withColumn("_loose", _single(F.col("_loose_all"))).drop("_loose_all")
+    staged = staged.withColumn("_loose", _with_text_ids(_single(F.col("_loose_all")))).drop("_loose_all")
     typed, fast, strict, loose = F.col("_typed"), F.col("_fast"), F.col("_strict"), F.col("_loose")
 
     def pick(name: str) -> Column:
@@ -231,7 +243,7 @@ def order_lines_as_written(df: DataFrame, text_col: str, out: str = "lines") ->
             kept,
             lambda p: F.struct(
                 p["i"].alias("line_index"),
-                p["x"]["product_id"].alias("product_id"),
+                _string(p["x"]["product_id"]).alias("product_id"),
                 parse_integer(p["x"]["volume"]).alias("volume"),
                 parse_decimal(p["x"]["price"]).alias("price"),
             ),

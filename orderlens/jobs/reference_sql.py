@@ -30,7 +30,7 @@ __P__typed AS (
   SELECT *,
     CASE WHEN t_lines = 'ARRAY' THEN list_transform(json_extract(txt, '$.order_lines[*]'), lambda e: {
       'is_obj': json_type(e) = 'OBJECT',
-      'product_id': CASE WHEN json_type(e) = 'OBJECT' THEN e ->> '$.product_id' END,
+      'product_id': CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.product_id') = 'VARCHAR' THEN e ->> '$.product_id' END,
       'volume': CASE WHEN json_type(e) <> 'OBJECT' THEN NULL
                      WHEN json_type(e, '$.volume') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(e ->> '$.volume' AS BIGINT)
                      WHEN json_type(e, '$.volume') = 'VARCHAR' AND regexp_full_match(e ->> '$.volume', '[+-]?[0-9]+')
@@ -59,9 +59,9 @@ __P__validated AS (
     coalesce(t_lines = 'ARRAY' AND len(list_filter(raw_lines, lambda x: NOT (
         x.is_obj AND x.product_id IS NOT NULL AND x.volume IS NOT NULL AND x.price IS NOT NULL AND isfinite(x.price)))) = 0,
       false) AS lines_ok,
-    (t_oid IS NULL OR t_oid = 'NULL') AS no_oid,
+    coalesce(t_oid <> 'VARCHAR', true) AS no_oid,
     (t_ts IS NULL OR t_ts = 'NULL') AS no_ts,
-    (t_cid IS NULL OR t_cid = 'NULL' OR t_lines IS NULL OR t_lines = 'NULL' OR t_amount IS NULL OR t_amount = 'NULL')
+    (t_cid IS NULL OR t_cid <> 'VARCHAR' OR t_lines IS NULL OR t_lines = 'NULL' OR t_amount IS NULL OR t_amount = 'NULL')
       AS no_other
   FROM __P__typed
 ),

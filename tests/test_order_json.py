@@ -132,7 +132,7 @@ def test_order_lines_as_written_keeps_positions_and_nulls(spark):
     rows = me.parse_order_lines(_messages(spark, [body.encode(), b"ping", None])).orderBy("line_index").collect()
     assert [(r.line_index, r.product_id, r.volume, r.price) for r in rows] == [
         (0, "p1", None, None),
-        (2, "5", 12, 2.0),
+        (2, None, 12, 2.0),
     ]
 
 
@@ -192,3 +192,9 @@ def test_text_beside_one_plain_json_object_is_rejected(spark):
     good = _order()
     bodies = [good.replace('"', "'"), good + "] garbage", good + "," + good, _order(timestamp='"2023-08-05T12:00:00Z\\n"'), good + " "]
     assert _reasons(spark, [b.encode() for b in bodies]) == ["not_json", "not_json", "not_json", "bad_timestamp", None]
+
+
+def test_ids_must_be_strings(spark):
+    line = '[{"product_id": 5, "volume": 2, "price": 1.5}]'
+    bodies = [_order(order_id="7"), _order(customer_id="true"), _order(order_lines=line), _order(order_id='"\\u0037"')]
+    assert _reasons(spark, [b.encode() for b in bodies]) == ["missing_field", "missing_field", "bad_line", None]
