@@ -24,7 +24,7 @@ from ..session import fresh_folder
 from ..sources.jsonl import read_written_orders, write_order_lines_file
 from ..sources.tables import balance_partitions, read_table
 from ..sources.zones import HISTORY_TABLE_SCHEMA, Zones, land_raw, read_raw
-from ..streaming.ingest import live_order_rows
+from ..streaming.ingest import live_order_rows, load_messages
 
 
 # Tables whose rows are decoded (JSON); their scans are spread over all cores.
@@ -276,8 +276,9 @@ def backfill_live_orders(spark: SparkSession, tables: str, first_day=None, last_
     """
     messages = _t(spark, tables, "order_messages")
     zones = _zones(spark, "backfill", root)
-    zones.replace_days(live_order_rows(messages), first_day, last_day)
     zones.write_quarantine("order_messages", me.order_rejects(messages), key=["partition_id", "msg_offset"])
+    all_days = first_day is None and last_day is None
+    zones.live.replace_days(live_order_rows(messages), first_day, last_day, positions=messages if all_days else None)
     return zones.live_orders()
 
 
@@ -453,19 +454,16 @@ def top_industries_curated(spark: SparkSession, tables: str, as_of=None, k: int
 
     With `root`, the tables that loads and streams have left there are read as they
     are; otherwise both are first loaded from the landed records. Only the 30 days'
-    partitions are read in full. as_of defaults to the latest deduplicated order
+    partitions are read, of a table that isn't compact also the ids of earlier orders. as_of defaults to the latest deduplicated order
     time, as in `top_industries`.
     """
     zones = _zones(spark, "curated-ranking", root)
     if root is None:
         zones.load_customers(_t(spark, tables, "customer_rows"))
-        zones.replace_days(live_order_rows(_t(spark, tables, "order_messages")))
+        zones.live.add(live_order_rows(_t(spark, tables, "order_messages")))
+        zones.live.compact()
     zones.create_tables()
-    live = zones.live_orders()
-    if as_of is None:
-        # An order counts at its earliest copy's time.
-        as_of = live.groupBy("order_id").agg(F.min("timestamp").alias("at")).agg(F.max("at")).first()[0]
-    return industry.top_industries_from_curated(live, spark.table(zones.customer_table), as_of, k)
+    return industry.top_industries_from_curated(zones.live, spark.table(zones.customer_table), as_of, k)
 
 
 def customer_activity(spark: SparkSession, tables: str) -> DataFrame:
@@ -476,3 +474,58 @@ def customer_activity(spark: SparkSession, tables: str) -> DataFrame:
 def late_order_effect(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     """Per industry: the 24-hour change with and without orders that arrived over an hour late."""
     return industry.late_order_effect(_deduplicated(spark, tables, with_lines=False), _customers(spark, tables), as_of)
+
+
+def customer_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of a customer with its period of validity."""
+    return cu.customer_versions(_t(spark, tables, "customer_rows"))
+
+
+def unify_industry_names(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleansed customers with one common name per industry, whatever its case or Unicode form."""
+    return cu.unify_industry_names(_customers(spark, tables).checkpoint())
+
+
+def products_bought_together(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of products that at least one in a thousand orders contain, and how much more often than chance."""
+    return activity.products_bought_together(_deduplicated(spark, tables))
+
+
+def explain_industry_change(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+    """Per industry and product: what the product adds to the change in the last 24 hours."""
+    return industry.explain_industry_change(_deduplicated(spark, tables).checkpoint(), _customers(spark, tables), as_of)
+
+
+def _middle_midnight(rows: DataFrame, time: str):
+    """The last midnight UTC up to the middle between the earliest and the latest `time`."""
+    middle = F.timestamp_micros(F.floor((F.min(F.unix_micros(time)) + F.max(F.unix_micros(time))) / 2))
+    return rows.agg(utc_midnight(utc_date(middle))).first()[0]
+
+
+def incremental_refresh(
+    spark: SparkSession, tables: str, customer_cutoff=None, message_cutoff=None, k: int = 3, root: str | None = None
+) -> DataFrame:
+    """Load customers and messages in two steps into the stored tables; return the ranking after each.
+
+    Load 1 brings what arrived before the cutoffs, load 2 the rest; each cutoff defaults to a midnight about
+    halfway. Only unseen customers and message positions are added. The live table is compacted before
+    it is ranked, so that the ranking reads no more than 30 days of it.
+    """
+    zones = _zones(spark, "refresh", root)
+    customers, messages = _t(spark, tables, "customer_rows"), _t(spark, tables, "order_messages")
+    landed = F.lit(_middle_midnight(customers, "landed_at") if customer_cutoff is None else customer_cutoff).cast("timestamp")
+    enqueued = F.lit(_middle_midnight(messages, "enqueued_at") if message_cutoff is None else message_cutoff).cast("timestamp")
+    parts = [
+        (customers.where(F.col("landed_at") < landed), messages.where(F.col("enqueued_at") < enqueued)),
+        (customers.where(F.col("landed_at") >= landed), messages.where(F.col("enqueued_at") >= enqueued)),
+    ]
+    rankings = []
+    for number, (new_customers, new_messages) in enumerate(parts, 1):
+        zones.load_customers(new_customers)
+        load_messages(new_messages, zones.live, zones.quarantine("order_messages"))
+        zones.live.compact()
+        ranking = industry.top_industries_from_curated(zones.live, spark.table(zones.customer_table), k=k)
+        # The next load changes the customers that this ranking reads.
+        rankings.append(ranking.select(F.lit(number).alias("load"), "*").checkpoint())
+    zones.register_live_orders()
+    return rankings[0].unionByName(rankings[1])

@@ -572,6 +572,77 @@ FROM change a LEFT JOIN change_on_time t USING (industry)"""
 SQL["top_industries_curated"] = SQL["top_industries"]
 
 
+SQL["customer_versions"] = _with(_CUSTOMERS) + """,
+landed AS (
+  SELECT customer_id, landed_at, {'name': company_name, 'industries': specialized_industries} AS version FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, landed_at
+                                 ORDER BY company_name NULLS FIRST, raw_industries NULLS FIRST) AS rn
+    FROM trimmed_customers) WHERE rn = 1
+),
+changed AS (
+  SELECT * FROM (SELECT *, lag(version) OVER w AS before, row_number() OVER w AS n FROM landed
+                 WINDOW w AS (PARTITION BY customer_id ORDER BY landed_at))
+  WHERE n = 1 OR version.name IS DISTINCT FROM before.name OR version.industries <> before.industries
+)
+SELECT customer_id, version.name AS company_name, version.industries AS specialized_industries,
+       landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY customer_id ORDER BY landed_at) AS valid_to
+FROM changed"""
+
+SQL["unify_industry_names"] = _with(_CUSTOMERS) + """,
+common AS (
+  SELECT industry, first(industry) OVER (PARTITION BY nfc_normalize(lower(industry)) ORDER BY n DESC, industry) AS common
+  FROM (SELECT industry, count(*) AS n FROM customer_industries GROUP BY industry)
+),
+renamed AS (
+  SELECT customer_id, common, min(place) AS place
+  FROM (SELECT customer_id, unnest(specialized_industries) AS industry, generate_subscripts(specialized_industries, 1) AS place
+        FROM customers)
+  JOIN common USING (industry) GROUP BY customer_id, common
+)
+SELECT customer_id, any_value(company_name) AS company_name,
+       coalesce(list(common ORDER BY place) FILTER (WHERE common IS NOT NULL), []) AS specialized_industries
+FROM customers LEFT JOIN renamed USING (customer_id) GROUP BY customer_id"""
+
+SQL["products_bought_together"] = _CLASSIFIED_MESSAGES + """,
+contents AS (SELECT DISTINCT order_id, unnest(order_lines).product_id AS product FROM dedup),
+counts AS (SELECT product, count(*) AS n FROM contents GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS orders
+  FROM contents a JOIN contents b ON a.order_id = b.order_id AND a.product < b.product GROUP BY ALL
+)
+SELECT product_a, product_b, orders, orders * (SELECT count(*) FROM dedup) / (a.n * b.n) AS lift
+FROM pairs JOIN counts a ON a.product = product_a JOIN counts b ON b.product = product_b
+WHERE orders * 1000 >= (SELECT count(*) FROM dedup)"""
+
+SQL["explain_industry_change"] = _with(_CLASSIFIED_MESSAGES, _CUSTOMERS, _AS_OF_LATEST) + """,
+lines AS (
+  SELECT customer_id, "timestamp", unnest(order_lines) AS line FROM dedup
+),
+sums AS (
+  SELECT industry, line.product_id AS product_id, sum(line.volume * line.price) AS base,
+         coalesce(sum(line.volume * line.price) FILTER (WHERE "timestamp" > as_of - INTERVAL 24 HOUR), 0) AS recent
+  FROM lines JOIN customer_industries USING (customer_id), bounds
+  WHERE "timestamp" > as_of - INTERVAL 30 DAY AND "timestamp" <= as_of GROUP BY ALL
+)
+SELECT industry, product_id, base / n_base AS baseline_per_order, recent / n_recent AS recent_per_order,
+       CASE WHEN abs(recent / n_recent - base / n_base) < 1e-6 THEN 0 ELSE recent / n_recent - base / n_base END AS change
+FROM sums JOIN per_industry USING (industry) WHERE n_recent > 0"""
+
+
+def _landed_before_midnight(table: str, time: str) -> str:
+    """The rows of `table` up to the last midnight before the middle of its times."""
+    middle = f"make_timestamp((epoch_us(min({time})) + epoch_us(max({time}))) // 2)"
+    cutoff = f"(SELECT timezone('UTC', date_trunc('day', {middle})) FROM {table})"
+    return f"(SELECT * FROM {table} WHERE timezone('UTC', timezone('UTC', {time})) < {cutoff})"
+
+
+_FIRST_LOAD = SQL["top_industries"].replace("FROM order_messages", "FROM " + _landed_before_midnight("order_messages", "enqueued_at")).replace(
+    "FROM customer_rows", "FROM " + _landed_before_midnight("customer_rows", "landed_at")
+)
+SQL["incremental_refresh"] = f"""SELECT 1 AS load, * FROM ({_FIRST_LOAD})
+UNION ALL SELECT 2 AS load, * FROM ({SQL["top_industries"]})"""
+
+
 def reference_sql_by_query() -> dict[str, str]:
     """One DuckDB statement per query name."""
     return dict(SQL)

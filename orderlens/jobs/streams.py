@@ -16,7 +16,8 @@ from ..operators.customers import cleanse_customers
 from ..session import fresh_folder
 from ..sources.bus import read_order_stream
 from ..sources.tables import read_table, table_stream_source
-from ..sources.zones import LIVE_COLUMNS, LIVE_TABLE_SCHEMA, Zones
+from ..sources.live_table import LIVE_COLUMNS
+from ..sources.zones import Zones
 from ..streaming import ingest, outputs, totals
 
 
@@ -53,7 +54,7 @@ def ingest_order_stream(spark: SparkSession, tables: str, root: str | None = Non
     zones = _zones(spark, "stream-ingest", root)
     live, rejects = zones.curated("live_orders"), zones.quarantine("order_messages")
     _run(ingest.start_live_orders(_messages(spark, tables), live, zones.checkpoint("live_orders"), rejects_path=rejects))
-    return spark.table(zones.register("live_orders", LIVE_TABLE_SCHEMA)).select(*LIVE_COLUMNS)
+    return spark.table(zones.register_live_orders()).select(*LIVE_COLUMNS)
 
 
 def stream_order_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,8 +8,10 @@ one task as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions import clean_industries, split_industries, strip_spaces
 
@@ -112,3 +114,59 @@ def new_customers(rows: DataFrame, cutoff) -> DataFrame:
     stored = cleanse_customers(rows.where(F.col("landed_at") < cut)).select("customer_id")
     incoming = cleanse_customers(rows.where(F.col("landed_at") >= cut))
     return incoming.join(stored, "customer_id", "left_anti")
+
+
+def customer_versions(rows: DataFrame) -> DataFrame:
+    """Every version of a customer with its period of validity; valid_to is null for the current one.
+
+    A version is the trimmed name and clean industries. Of a customer's records landed at the same time,
+    the smallest name, then the smallest industry text counts, nulls first. A version begins with the
+    first record that differs from the one landed before, also if the customer had it earlier. The first
+    versions are `cleanse_customers`.
+    """
+    ranked = F.struct(
+        F.col("company_name").isNotNull(),
+        F.col("company_name"),
+        F.col("raw_industries").isNotNull(),
+        F.col("raw_industries"),
+        F.col("specialized_industries"),
+    )
+    # One row per customer and landing before the window, however often a record was repeated.
+    landed = _trimmed(rows).groupBy("customer_id", "landed_at").agg(F.min(ranked).alias("kept"))
+    landed = landed.select("customer_id", "landed_at", F.struct("kept.company_name", "kept.specialized_industries").alias("version"))
+    by_time = Window.partitionBy("customer_id").orderBy("landed_at")
+    changed = landed.withColumn("before", F.lag("version").over(by_time)).where(~F.col("version").eqNullSafe(F.col("before")))
+    return changed.select("customer_id", "version.*", F.col("landed_at").alias("valid_from"), F.lead("landed_at").over(by_time).alias("valid_to"))
+
+
+def _composed(name: Column) -> Column:
+    """A name in composed Unicode form (NFC)."""
+
+    # Defined here so that workers get it by value, without this package.
+    @F.pandas_udf(StringType())
+    def compose(names: pd.Series) -> pd.Series:
+        return names.str.normalize("NFC")
+
+    return compose(name)
+
+
+def common_industry_names(customers: DataFrame) -> DataFrame:
+    """industry, common: for each spelling the one that most customers use among those that mean the same.
+
+    Spellings mean the same if they are equal in lower case and composed Unicode form. Of spellings used
+    equally often, the smallest counts.
+    """
+    used = industry_customer_counts(customers)
+    # Spark can't compose Unicode, so this takes Python, for one row per spelling.
+    keyed = used.withColumn("name", _composed(F.lower("industry"))).checkpoint()
+    common = keyed.groupBy("name").agg(F.min(F.struct(-F.col("customers"), F.col("industry").alias("common"))).alias("first"))
+    return keyed.join(common, "name").select("industry", "first.common")
+
+
+def unify_industry_names(customers: DataFrame) -> DataFrame:
+    """Customers with the common name for each of their industries, repeats removed, in the same order."""
+    listed = customers.select("customer_id", "company_name", F.posexplode_outer("specialized_industries").alias("place", "industry"))
+    named = listed.join(common_industry_names(customers), "industry", "left")
+    item = F.when(F.col("common").isNotNull(), F.struct("place", "common"))
+    together = named.groupBy("customer_id").agg(F.first("company_name").alias("company_name"), F.array_sort(F.collect_list(item)).alias("items"))
+    return together.select("customer_id", "company_name", F.array_distinct("items.common").alias("specialized_industries"))

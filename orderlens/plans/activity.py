@@ -48,3 +48,25 @@ def customer_activity(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce(F.col("amount"), F.lit(0.0)).alias("amount"),
     )
+
+
+def products_bought_together(orders: DataFrame, orders_per_pair: int = 1000) -> DataFrame:
+    """Pairs of products that at least one in `orders_per_pair` of all orders contain together.
+
+    `lift` is how many times more often that is than if products were ordered independently. A frequent
+    pair has two frequent products, so the others are left out before an order's pairs are formed.
+    """
+    products = F.array_distinct(F.transform("order_lines", lambda line: line["product_id"]))
+    contents = orders.select("order_id", products.alias("products")).checkpoint()
+    total = contents.count()
+    frequent = F.col("orders") * orders_per_pair >= total
+    listed = contents.select("order_id", F.explode("products").alias("product"))
+    counts = listed.groupBy("product").agg(F.count(F.lit(1)).alias("orders")).where(frequent).checkpoint()
+    baskets = listed.join(counts.select("product"), "product").groupBy("order_id").agg(F.collect_list("product").alias("products"))
+    firsts = baskets.select(F.explode("products").alias("product_a"), "products")
+    later = F.filter("products", lambda product: product > F.col("product_a"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b")).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders")).where(frequent)
+    of_a = counts.select(F.col("product").alias("product_a"), F.col("orders").alias("orders_a"))
+    of_b = counts.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))
+    lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.join(of_a, "product_a").join(of_b, "product_b").select("product_a", "product_b", "orders", lift.alias("lift"))

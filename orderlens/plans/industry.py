@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions import utc_date
 from ..operators.customers import explode_industries
 from ..operators.orders import latest_timestamp, window_from_curated
+from ..sources.live_table import LiveTable
 
 RECENT_HOURS = 24
 BASELINE_DAYS = 30
@@ -309,16 +310,22 @@ def amount_quantiles(orders: DataFrame, customers: DataFrame, as_of=None, k: int
     )
 
 
-def top_industries_from_curated(live: DataFrame, customers: DataFrame, as_of, k: int = 3) -> DataFrame:
-    """The flagship ranking read from curated.live_orders with partition pruning.
+def top_industries_from_curated(live: LiveTable, customers: DataFrame, as_of=None, k: int = 3) -> DataFrame:
+    """The flagship ranking read from the live order table with partition pruning.
 
-    `live` is the curated table (partitioned by order_date, copies kept); only
-    the 30 days' partitions are read in full (see `window_from_curated`).
-    `as_of` is required so that the partition filter is a literal.
+    A compact table has one row per order, so that only the 30 days' partitions are read, and the default
+    for `as_of` comes from the last one. Otherwise earlier ids are needed too (see `window_from_curated`).
     """
-    end = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
+    if as_of is None:
+        # An order counts at its earliest copy's time.
+        latest = live.read(first_day=live.latest_day()) if live.is_compact() else live.read().groupBy("order_id").agg(F.min("timestamp").alias("timestamp"))
+        as_of = latest.agg(F.max("timestamp")).first()[0]
+    end = F.lit(as_of).cast("timestamp")
     start = end - F.make_dt_interval(F.lit(BASELINE_DAYS))
-    orders = window_from_curated(live, start, end, with_lines=False)
+    if live.is_compact():
+        orders = live.read(utc_date(start), utc_date(end)).select("order_id", "customer_id", "amount", "timestamp")
+    else:
+        orders = window_from_curated(live.read(), start, end, with_lines=False)
     return top_industries(orders, customers, end, k)
 
 
@@ -352,3 +359,32 @@ def late_order_effect(orders: DataFrame, customers: DataFrame, as_of=None, thres
         "change_on_time",
         (F.col("change_all") - F.col("change_on_time")).alias("shift"),
     )
+
+
+#: Smaller changes per order are rounding errors of sums.
+LEAST_CHANGE = 1e-6
+
+
+def explain_industry_change(orders: DataFrame, customers: DataFrame, as_of=None) -> DataFrame:
+    """Per industry with recent orders and product of its baseline orders: the product's share of the change.
+
+    A product's value is volume x price. baseline_per_order and recent_per_order spread it over all orders
+    of the 30 days and of the 24 hours, so that an industry's changes add up to that of its mean order
+    value. Lines are summed per customer and product before they meet the customer's industries.
+    """
+    end = _as_of(orders, as_of)
+    in_base, in_recent = _windows(end, exclude_recent=False)
+    counts = industry_totals(orders, customers, end).where("n_recent > 0").select("industry", "n_base", "n_recent")
+    lines = orders.where(in_base).select("customer_id", in_recent.alias("recent"), F.explode("order_lines").alias("line"))
+    value = F.col("line.volume").cast("double") * F.col("line.price")
+    per_customer = lines.groupBy("customer_id", F.col("line.product_id").alias("product_id")).agg(
+        F.sum(value).alias("base"), F.sum(F.when(F.col("recent"), value).otherwise(0.0)).alias("recent")
+    )
+    per_industry = per_customer.join(explode_industries(customers), "customer_id").groupBy("industry", "product_id").agg(F.sum("base").alias("base"), F.sum("recent").alias("recent"))
+    shares = per_industry.join(counts, "industry").select(
+        "industry", "product_id",
+        (F.col("base") / F.col("n_base")).alias("baseline_per_order"),
+        (F.col("recent") / F.col("n_recent")).alias("recent_per_order"),
+    )
+    change = F.col("recent_per_order") - F.col("baseline_per_order")
+    return shares.withColumn("change", F.when(F.abs(change) < LEAST_CHANGE, 0.0).otherwise(change))

@@ -8,8 +8,9 @@ A zone root holds:
   quarantine/<name>      rejected records with a reason
 
 Parquet tables have no MERGE, so inserts are anti-joins against what is stored
-followed by an append: running a load again adds nothing. Rebuilds replace only
-the order_date partitions they produce (dynamic partition overwrite).
+followed by an append: running a load again adds nothing. The history load replaces
+only the order_date partitions it produces (dynamic partition overwrite). For live
+orders see `live_table`.
 """
 
 from __future__ import annotations
@@ -22,15 +23,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.customers import cleanse_customers
 from ..operators.history import history_candidates, history_rejects, keep_first_copy
+from .live_table import LiveTable
 
 CUSTOMER_TABLE_SCHEMA = "customer_id string, company_name string, specialized_industries array<string>"
 
-#: What readers of curated.live_orders use; the table also has the position of each order's message.
-LIVE_COLUMNS = ("order_id", "customer_id", "order_lines", "amount", "timestamp", "order_date")
-LIVE_TABLE_SCHEMA = (
-    "order_id string, customer_id string, order_lines array<struct<product_id:string,volume:bigint,price:double>>, "
-    "amount double, timestamp timestamp, partition_id int, msg_offset bigint, order_date date"
-)
 HISTORY_TABLE_SCHEMA = (
     "order_id string, customer_id string, order_lines array<struct<product_id:string,volume:bigint,price:double>>, "
     "amount double, timestamp timestamp, source_file string, source_line bigint, order_date date"
@@ -81,12 +77,6 @@ def read_raw(spark: SparkSession, path: str, columns: list[str], file_column: st
     return spark.read.schema(StructType(fields)).parquet(path).select(*columns)
 
 
-def write_days(orders: DataFrame, path: str, mode: str = "append") -> None:
-    """Write orders to a table by order_date; each day gets few files, and a large day several."""
-    writer = orders.hint("rebalance", "order_date").write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("order_date").parquet(path)
-
-
 @dataclass
 class Zones:
     """Locations of the storage zones under one root folder.
@@ -146,9 +136,19 @@ class Zones:
         self.spark.catalog.refreshTable(table)
         return table
 
+    @property
+    def live(self) -> LiveTable:
+        return LiveTable(self.spark, self.curated("live_orders"))
+
     def live_orders(self) -> DataFrame:
         """The live order table, copies included."""
-        return self.spark.read.schema(LIVE_TABLE_SCHEMA).parquet(self.curated("live_orders")).select(*LIVE_COLUMNS)
+        return self.live.read()
+
+    def register_live_orders(self) -> str:
+        """Make the live orders stored by now readable as curated.live_orders."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS curated")
+        self.live.register("curated.live_orders", self._create)
+        return "curated.live_orders"
 
     def load_customers(self, raw_rows: DataFrame) -> DataFrame:
         """Insert into cleansed.customer the cleansed customers not stored yet; return them.
@@ -192,10 +192,8 @@ class Zones:
         Stored orders are never changed, even by a corrected resend, and a second
         run appends nothing.
         """
-        path = self.curated("live_orders")
-        new = orders.join(self.live_orders().select("order_id"), "order_id", "left_anti") if path_exists(self.spark, path) else orders
-        new = new.checkpoint()
-        write_days(new.withColumns({"partition_id": F.lit(None).cast("int"), "msg_offset": F.lit(None).cast("bigint")}), path)
+        new = orders.join(self.live_orders().select("order_id"), "order_id", "left_anti").checkpoint()
+        self.live.add(new)
         return new
 
     def load_history(self, classified_lines: DataFrame, name: str = "order_history") -> None:
@@ -246,24 +244,6 @@ class Zones:
         for row in days:
             nothing.write.mode("overwrite").parquet(f"{path}/order_date={row['order_date']}")
 
-    def replace_days(self, orders: DataFrame, first_day=None, last_day=None) -> None:
-        """Replace the live orders of the days from `first_day` to `last_day` (all days by default).
-
-        A stored day of the range that has no order any more becomes empty; other days stay.
-        """
-        day, path = F.col("order_date"), self.curated("live_orders")
-        in_range = F.lit(True)
-        if first_day is not None:
-            in_range &= day >= F.to_date(F.lit(first_day))
-        if last_day is not None:
-            in_range &= day <= F.to_date(F.lit(last_day))
-        orders, emptied = orders.where(in_range), []
-        if path_exists(self.spark, path):
-            stored = self.live_orders().where(in_range).select("order_date").distinct()
-            emptied = stored.join(orders.select("order_date").distinct(), "order_date", "left_anti").collect()
-        write_days(orders, path, "overwrite")
-        self._empty_days(path, emptied)
-
 
 def local_path(path: str) -> str:
     """The local file system path of a 'file:' URI or plain path."""

@@ -2,9 +2,9 @@
 
 The ingest is stateless: every message is classified on its own, accepted orders
 are appended with order_date, and redeliveries and late orders are kept as they
-come (readers deduplicate). Each micro-batch is decoded once for both tables and
-appended as plain Parquet, so that batch jobs can add to the same tables or
-rebuild days of them.
+come (readers deduplicate). Each micro-batch is decoded once for both tables, and is
+one load of the live table, so that batch jobs can add to the same tables, rebuild
+days of them or compact them meanwhile.
 
 A micro-batch may have been written, wholly or in part, before a stream was
 stopped. Only the first one after a start can be such a repetition, so that one
@@ -13,15 +13,14 @@ leaves out the messages whose position is stored already.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import utc_date
 from ..operators.messages import POSITION, accepted_orders, classify_messages, rejected_messages
-from ..sources.zones import LIVE_COLUMNS, path_exists, write_days
+from ..sources.live_table import LIVE_COLUMNS, LiveTable
+from ..sources.zones import path_exists
 
 
 def _live_rows(classified: DataFrame) -> DataFrame:
@@ -46,44 +45,47 @@ def _not_stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.join(stored, list(POSITION), "left_anti")
 
 
-def _start_appending(
-    messages: DataFrame, tables: list[tuple[Callable[[DataFrame], DataFrame], str, Callable]], checkpoint: str, trigger: dict | None
-) -> StreamingQuery:
-    """Append to each table (rows of classified messages, path, function that writes them) what every micro-batch brings."""
+def load_messages(messages: DataFrame, live: LiveTable | None, rejects_path: str | None, may_repeat: bool = True) -> None:
+    """Add accepted orders to the live table and rejected messages to the quarantine, if given.
+
+    With `may_repeat`, messages that an earlier load covers are left out.
+    """
+    new = live.not_loaded(messages) if live and may_repeat else messages
+    classified = classify_messages(new).persist()
+    # Rejects first: once the live table has a load, its messages aren't looked at again.
+    if rejects_path:
+        rejects = rejected_messages(classified)
+        (_not_stored(rejects, rejects_path) if may_repeat else rejects).write.mode("append").parquet(rejects_path)
+    if live:
+        live.add(_live_rows(classified), positions=classified)
+    classified.unpersist()
+
+
+def _start_loading(messages: DataFrame, live: LiveTable | None, rejects_path: str | None, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Load every micro-batch of a stream."""
     may_repeat = True
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def load(batch: DataFrame, batch_id: int) -> None:
         nonlocal may_repeat
-        classified = classify_messages(batch).persist()
-        for rows_of, path, write in tables:
-            rows = rows_of(classified)
-            write(_not_stored(rows, path) if may_repeat else rows, path)
-        classified.unpersist()
+        load_messages(batch, live, rejects_path, may_repeat)
         may_repeat = False
 
-    return _trigger(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(append), trigger).start()
-
-
-def _append(rows: DataFrame, path: str) -> None:
-    rows.write.mode("append").parquet(path)
+    return _trigger(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load), trigger).start()
 
 
 def start_live_orders(
     messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, rejects_path: str | None = None
 ) -> StreamingQuery:
-    """Append accepted orders of a message stream to the table at `path`, by order_date.
+    """Add the accepted orders of a message stream to the live table at `path`, by order_date.
 
     Rejected messages go to the quarantine at `rejects_path`, if given.
     """
-    tables = [(_live_rows, path, write_days)]
-    if rejects_path:
-        tables.append((rejected_messages, rejects_path, _append))
-    return _start_appending(messages, tables, checkpoint, trigger)
+    return _start_loading(messages, LiveTable(messages.sparkSession, path), rejects_path, checkpoint, trigger)
 
 
 def start_order_rejects(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the rejected messages of a stream, with their reason, to the quarantine at `path`."""
-    return _start_appending(messages, [(rejected_messages, path, _append)], checkpoint, trigger)
+    return _start_loading(messages, None, path, checkpoint, trigger)
 
 
 def partition_progress(messages: DataFrame) -> DataFrame:

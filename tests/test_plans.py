@@ -29,11 +29,13 @@ def test_customer_scan_reads_only_needed_columns(spark, tables_small):
 
 
 def test_curated_ranking_prunes_partitions_and_columns(spark, tables_small):
-    plan = _plan(batch.top_industries_curated(spark, tables_small))
-    filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", plan)
-    assert any("order_date" in f and ">=" in f for f in filters)
-    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
-    assert any(s.split(",")[0].startswith("order_id") and "order_lines" not in s for s in scans)
+    ranking = batch.top_industries_curated(spark, tables_small)
+    days = set(re.findall(r"order_date=([0-9-]+)/", " ".join(ranking.inputFiles())))
+    # The messages span 60 days; 30 days up to a time of day touch 31 dates.
+    assert 25 < len(days) <= 31
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(ranking))
+    orders = [s for s in scans if s.split(",")[0].startswith("order_id") or "amount" in s]
+    assert orders and all("order_lines" not in s for s in orders)
 
 
 def test_small_catalogs_are_broadcast(spark, tables_small):

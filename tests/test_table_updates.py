@@ -87,7 +87,7 @@ def test_streams_and_batch_jobs_share_the_live_table(spark, scratch):
     # The second of March has no order in the retained messages any more.
     retained = live_order_rows(_messages(spark, [(1, "a", "2026-03-01"), (6, "e", "2026-03-03")]))
     for _ in range(2):
-        zones.replace_days(retained, "2026-03-02", "2026-03-03")
+        zones.live.replace_days(retained, "2026-03-02", "2026-03-03")
         assert stored() == [("a", "2026-03-01"), ("d", "2026-03-04"), ("e", "2026-03-03")]
     stream([(7, "f", "2026-03-02")])
     everything = [("a", "2026-03-01"), ("d", "2026-03-04"), ("e", "2026-03-03"), ("f", "2026-03-02")]
