@@ -79,17 +79,33 @@ def stream_partition_progress(spark: SparkSession, tables: str) -> DataFrame:
 def stream_daily_orders(spark: SparkSession, tables: str) -> DataFrame:
     """Running per-day totals of deduplicated live orders; return the final totals."""
     zones = _zones(spark, "stream-daily")
-    path = zones.curated("daily_orders")
-    _run(totals.start_daily_totals(_messages(spark, tables), path, zones.checkpoint("daily")))
-    return spark.read.parquet(path).where(F.col("orders") > 0)
+    days = totals.daily_totals(spark, zones.curated("daily_orders"))
+    _run(days.start(_messages(spark, tables), zones.checkpoint("daily")))
+    return totals.daily_orders_now(days)
 
 
 def stream_industry_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Running per-industry totals of deduplicated live orders; return the final totals."""
     zones = _zones(spark, "stream-industry")
-    path = zones.curated("industry_totals")
-    _run(totals.start_industry_totals(_messages(spark, tables), _customers(spark, tables), path, zones.checkpoint("industry")))
-    return spark.read.parquet(path).where(F.col("orders") > 0)
+    by_customer = totals.customer_totals(spark, zones.curated("customer_totals"))
+    _run(by_customer.start(_messages(spark, tables), zones.checkpoint("industry")))
+    return totals.industry_totals_now(by_customer, _customers(spark, tables))
+
+
+def stream_customer_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Each customer's order activity kept current over the stream; return the final activity."""
+    zones = _zones(spark, "stream-activity")
+    by_customer = totals.customer_totals(spark, zones.curated("customer_totals"))
+    _run(by_customer.start(_messages(spark, tables), zones.checkpoint("activity")))
+    return totals.customer_activity_now(by_customer, _customers(spark, tables))
+
+
+def stream_late_orders(spark: SparkSession, tables: str, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Orders that first arrived late, reported continuously; return the final report."""
+    zones = _zones(spark, "stream-late")
+    path = zones.curated("late_orders")
+    _run(totals.start_late_orders(_messages(spark, tables), path, zones.checkpoint("late"), threshold_seconds))
+    return totals.late_orders_now(spark, path, threshold_seconds)
 
 
 def stream_top_industries(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,128 +1,182 @@
-"""Running totals over the live stream, each order counted once.
+"""Reports over the live stream, each order counted once.
 
 Orders count once per order_id with the copy deduplication keeps: the smallest
-(timestamp, customer_id, amount), then the earliest (enqueued_at, partition_id,
-msg_offset). A later copy can win, so the kept row of an order can change. A
-keyed state operator holds the kept copy per order_id and emits signed changes:
-+1 for a newly kept row, -1 for the row it replaces. Sums of signed counts and
-amounts are then plain streaming aggregations, and a late order updates the
-day of its own timestamp however late it comes.
-
-The state is keyed by order_id and spread over the shuffle partitions; use the
-RocksDB state store for large state. The per-key Python function only runs for
-order ids present in a micro-batch.
+(timestamp, customer_id, amount). A copy read later can win, however late, so what
+an order has added to a report must be taken back then. A streaming aggregation
+keeps the smallest copy of every order and passes on the orders that a micro-batch
+touched. These are filed under each value (customer, day) that any of their copies
+names, in one of a fixed number of buckets, and the totals of the touched buckets
+are summed anew. As the smallest copy only ever gets smaller, filing a row twice, or
+an outdated one, changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions import utc_date
 from ..operators.customers import explode_industries
 from ..operators.messages import accepted_orders, classify_messages
+from ..operators.orders import deduplicate_orders, late_orders
 from ..plans.industry import top_industries
-from ..operators.orders import deduplicate_orders
-from .ingest import overwrite_each_batch
+from ..sources.zones import path_exists
 
-_KEY_COLUMNS = ["ts", "customer_id", "amount", "enq", "partition_id", "msg_offset"]
-_STATE_SCHEMA = "ts long, customer_id string, amount double, enq long, partition_id int, msg_offset long"
-_CHANGE_SCHEMA = "order_id string, sign int, customer_id string, amount double, ts long"
+#: A micro-batch sums the orders of as many buckets anew as it touches.
+BUCKETS = 64
 
+_COPY = "struct<timestamp:timestamp,customer_id:string,amount:double>"
 
-def kept_order_changes(accepted: DataFrame) -> DataFrame:
-    """Signed changes of the deduplicated order set of a stream of accepted orders.
 
-    Columns: order_id, sign (+1 / -1), customer_id, amount, timestamp. The state
-    function is defined here so that it is shipped to the Python workers by
-    value, without installing this package on every executor.
+def _accepted(messages: DataFrame) -> DataFrame:
+    return accepted_orders(classify_messages(messages))
+
+
+def _start(changes: DataFrame, handle, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+@dataclass
+class OrderTotals:
+    """Number, amount and first and last time of the orders per `key`, a column expression over an order.
+
+    Below `path` lie the smallest copies seen of each order (`orders`) and the totals. Every start gathers
+    the orders in a new folder with few files; the ones before can be deleted then.
     """
-    key_columns = list(_KEY_COLUMNS)
-
-    def kept_copy_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        previous = tuple(state.get) if state.exists else None
-        candidates = [] if previous is None else [previous]
-        for pdf in batches:
-            candidates.extend(zip(*(pdf[c].tolist() for c in key_columns)))
-        best = min(candidates)
-        if best == previous:
-            return
-        state.update(best)
-        signs, kept = [1], [best]
-        if previous is not None:
-            signs.append(-1)
-            kept.append(previous)
-        yield pd.DataFrame(
-            {
-                "order_id": [key[0]] * len(kept),
-                "sign": signs,
-                "customer_id": [k[1] for k in kept],
-                "amount": [float(k[2]) for k in kept],
-                "ts": [int(k[0]) for k in kept],
-            }
+
+    spark: SparkSession
+    path: str
+    key: str
+    key_type: str
+
+    def _orders(self, run: int) -> str:
+        return f"{self.path}/orders/run={run}"
+
+    def _latest_run(self) -> int:
+        run = 0
+        while path_exists(self.spark, f"{self._orders(run + 1)}/_SUCCESS"):
+            run += 1
+        return run
+
+    def _filed(self, run: int) -> DataFrame:
+        schema = f"order_id string, kept {_COPY}, filed_under {self.key_type}, bucket int"
+        if not run:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._orders(run))
+
+    def _sum(self, filed: DataFrame) -> None:
+        """Write the totals of all buckets in `filed`, which has every order of theirs."""
+        orders = filed.groupBy("bucket", "filed_under", "order_id").agg(F.min("kept").alias("kept")).select("bucket", "filed_under", "kept.*")
+        counts = F.expr(self.key) == F.col("filed_under")
+        # Values that have lost their last order stay with 0, so that their bucket is written in any case.
+        totals = orders.groupBy("bucket", "filed_under").agg(
+            F.count_if(counts).alias("orders"),
+            F.coalesce(F.sum(F.when(counts, F.col("amount"))), F.lit(0.0)).alias("amount"),
+            F.min(F.when(counts, F.col("timestamp"))).alias("first_order_at"),
+            F.max(F.when(counts, F.col("timestamp"))).alias("last_order_at"),
         )
+        writer = totals.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(f"{self.path}/totals")
 
-    keyed = accepted.select(
-        "order_id",
-        F.unix_micros("timestamp").alias("ts"),
-        "customer_id",
-        "amount",
-        F.unix_micros("enqueued_at").alias("enq"),
-        "partition_id",
-        "msg_offset",
-    )
-    changes = keyed.groupBy("order_id").applyInPandasWithState(
-        kept_copy_changes, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return changes.withColumn("timestamp", F.timestamp_micros("ts")).drop("ts")
+    def start(self, messages: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+        """Keep the totals current with a stream of messages."""
+        run = self._latest_run() + 1
+        before = self._filed(run - 1).groupBy("bucket", "filed_under", "order_id").agg(F.min("kept").alias("kept"))
+        before.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self._orders(run))
+        # The last micro-batch may have been interrupted after its orders were filed.
+        self._sum(self._filed(run))
 
+        copy = F.struct("timestamp", "customer_id", "amount")
+        kept = _accepted(messages).groupBy("order_id").agg(F.min(copy).alias("kept"), F.collect_set(F.expr(self.key)).alias("named"))
 
-def daily_totals(changes: DataFrame) -> DataFrame:
-    """Order count and amount per UTC day from signed changes."""
-    return changes.groupBy(utc_date(F.col("timestamp")).alias("order_date")).agg(
-        F.sum("sign").cast("bigint").alias("orders"),
-        F.sum(F.col("sign") * F.col("amount")).alias("amount"),
-    )
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            bucket = F.pmod(F.hash("filed_under"), F.lit(BUCKETS)).alias("bucket")
+            filed = batch.select("order_id", "kept", F.explode("named").alias("filed_under")).select("*", bucket).persist()
+            filed.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(self._orders(run))
+            touched = [r["bucket"] for r in filed.select("bucket").distinct().collect()]
+            filed.unpersist()
+            self._sum(self._filed(run).where(F.col("bucket").isin(touched)))
 
+        return _start(kept, handle, checkpoint, trigger)
 
-def industry_running_totals(changes: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order count and amount per industry from signed changes and static customers."""
-    return (
-        changes.join(explode_industries(customers), "customer_id", "inner")
-        .groupBy("industry")
-        .agg(
-            F.sum("sign").cast("bigint").alias("orders"),
-            F.sum(F.col("sign") * F.col("amount")).alias("amount"),
-        )
+    def read(self) -> DataFrame:
+        """The totals of now, for values with orders; `filed_under` is the key's value."""
+        schema = f"filed_under {self.key_type}, orders bigint, amount double, first_order_at timestamp, last_order_at timestamp, bucket int"
+        if not path_exists(self.spark, f"{self.path}/totals"):
+            return self.spark.createDataFrame([], schema).drop("bucket")
+        return self.spark.read.schema(schema).parquet(f"{self.path}/totals").where("orders > 0").drop("bucket")
+
+
+def daily_totals(spark: SparkSession, path: str) -> OrderTotals:
+    """Running totals per UTC day."""
+    return OrderTotals(spark, path, "date_from_unix_date(cast(floor(unix_micros(timestamp) / 86400000000) as int))", "date")
+
+
+def customer_totals(spark: SparkSession, path: str) -> OrderTotals:
+    """Running totals per customer."""
+    return OrderTotals(spark, path, "customer_id", "string")
+
+
+def daily_orders_now(totals: OrderTotals) -> DataFrame:
+    """order_date, orders, amount of the days with orders."""
+    return totals.read().select(F.col("filed_under").alias("order_date"), "orders", "amount")
+
+
+def customer_activity_now(totals: OrderTotals, customers: DataFrame) -> DataFrame:
+    """One row per customer: industries, orders, amount, first and last order time; without orders 0, 0.0 and nulls."""
+    return customers.join(totals.read().withColumnRenamed("filed_under", "customer_id"), "customer_id", "left").select(
+        "customer_id",
+        F.size("specialized_industries").cast("bigint").alias("industries"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("amount", F.lit(0.0)).alias("amount"),
+        "first_order_at",
+        "last_order_at",
     )
 
 
-def _start_complete(df: DataFrame, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(overwrite_each_batch(path))
+def industry_totals_now(totals: OrderTotals, customers: DataFrame) -> DataFrame:
+    """industry, orders, amount over the customers' orders."""
+    by_customer = totals.read().withColumnRenamed("filed_under", "customer_id")
+    joined = by_customer.join(explode_industries(customers), "customer_id")
+    return joined.groupBy("industry").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+
+
+def start_late_orders(messages: DataFrame, path: str, checkpoint: str, threshold_seconds: float = 3600.0, trigger: dict | None = None) -> StreamingQuery:
+    """Keep at `path` what a report of late orders needs; `late_orders_now` reads the report.
+
+    A streaming aggregation has every order's smallest copy and first arrival. Of the orders that a micro-batch
+    touched, those are written that are late, or have been before: an order read once and in time never was.
+    """
+    copies = _accepted(messages).groupBy("order_id").agg(
+        F.min(F.struct("timestamp", "customer_id", "amount")).alias("kept"),
+        F.min("enqueued_at").alias("first_enqueued_at"),
+        F.count(F.lit(1)).alias("copies"),
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        orders = batch.select("order_id", "kept.timestamp", "first_enqueued_at", "copies").persist()
+        late = late_orders(orders, threshold_seconds).select("order_id")
+        again = orders.where("copies > 1").select("order_id")
+        orders.join(late.union(again), "order_id", "left_semi").drop("copies").write.mode("append").parquet(path)
+        orders.unpersist()
 
-def start_daily_totals(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-day totals of the deduplicated live orders current at `path`."""
-    changes = kept_order_changes(accepted_orders(classify_messages(messages)))
-    return _start_complete(daily_totals(changes), path, checkpoint, trigger)
+    return _start(copies, handle, checkpoint, trigger)
 
 
-def start_industry_totals(
-    messages: DataFrame, customers: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep per-industry totals of the deduplicated live orders current at `path`."""
-    changes = kept_order_changes(accepted_orders(classify_messages(messages)))
-    return _start_complete(industry_running_totals(changes, customers), path, checkpoint, trigger)
+def late_orders_now(spark: SparkSession, path: str, threshold_seconds: float = 3600.0) -> DataFrame:
+    """Orders that first arrived more than `threshold_seconds` after their order time, by what was read so far.
+
+    Both times of an order only get earlier, so the smallest ones written are those of now. The threshold
+    must not be below the stream's.
+    """
+    schema = "order_id string, timestamp timestamp, first_enqueued_at timestamp"
+    orders = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    now = orders.groupBy("order_id").agg(F.min("timestamp").alias("timestamp"), F.min("first_enqueued_at").alias("first_enqueued_at"))
+    return late_orders(now, threshold_seconds)
 
 
 def start_top_industries(

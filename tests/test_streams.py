@@ -3,8 +3,10 @@ and end with the same result as the batch queries over all messages."""
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
+import random
 import shutil
 
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.jobs import batch
 from orderlens.operators.customers import cleanse_customers
-from orderlens.sources.bus import read_order_stream
+from orderlens.sources.bus import MESSAGE_SCHEMA, read_order_stream
 from orderlens.sources.tables import read_table
 from orderlens.sources.zones import Zones, local_path
 from orderlens.streaming import ingest, outputs, totals
@@ -70,21 +72,25 @@ def test_running_totals_equal_batch_totals(spark, tables_small, staged, scratch)
 
     def start(stream, zones):
         return [
-            totals.start_daily_totals(stream, zones.curated("daily"), zones.checkpoint("daily")),
-            totals.start_industry_totals(stream, customers, zones.curated("industry"), zones.checkpoint("industry")),
+            totals.daily_totals(spark, zones.curated("daily")).start(stream, zones.checkpoint("daily")),
+            totals.customer_totals(spark, zones.curated("customers")).start(stream, zones.checkpoint("customers")),
             ingest.start_partition_progress(stream, zones.curated("progress"), zones.checkpoint("progress")),
         ]
 
     zones = _two_rounds(spark, staged, scratch, start)
-    daily = spark.read.parquet(zones.curated("daily")).where("orders > 0").collect()
+    daily = totals.daily_orders_now(totals.daily_totals(spark, zones.curated("daily"))).collect()
     expected = batch.daily_orders(spark, tables_small).where("orders > 0").collect()
     assert same_rows(daily, expected), diff(daily, expected)
-    per_industry = spark.read.parquet(zones.curated("industry")).where("orders > 0").collect()
+    by_customer = totals.customer_totals(spark, zones.curated("customers"))
+    per_industry = totals.industry_totals_now(by_customer, customers).collect()
     expected_industry = (
         batch.industry_daily_orders(spark, tables_small)
         .groupBy("industry").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount")).collect()
     )
     assert same_rows(per_industry, expected_industry), diff(per_industry, expected_industry)
+    activity = totals.customer_activity_now(by_customer, customers).collect()
+    expected_activity = batch.customer_activity(spark, tables_small).select(*activity[0].__fields__).collect()
+    assert same_rows(activity, expected_activity), diff(activity, expected_activity)
     progress = {r.partition_id: r for r in spark.read.parquet(zones.curated("progress")).collect()}
     messages = read_table(spark, tables_small, "order_messages")
     assert sum(r.messages for r in progress.values()) == messages.count()
@@ -92,6 +98,44 @@ def test_running_totals_equal_batch_totals(spark, tables_small, staged, scratch)
     assert all(r.messages == r.accepted + r.rejected for r in progress.values())
 
 
+def _orders(spark, copies):
+    """Made-up messages from (order id, customer, amount, order time, arrival) with hours as times."""
+    body = '{"order_id": "%s", "customer_id": "%s", "order_lines": [], "amount": %d, "timestamp": "2026-03-01T%02d:00:00"}'
+    at = lambda hour: datetime.datetime(2026, 3, 1, hour, tzinfo=datetime.timezone.utc)
+    rows = [(0, n, at(hour), bytearray((body % tuple(order)).encode())) for n, (*order, hour) in copies]
+    return spark.createDataFrame(rows, MESSAGE_SCHEMA)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_corrected_orders_are_taken_back_in_any_order(spark, scratch, seed):
+    copies = [
+        ("a", "x", 5, 20, 21), ("a", "y", 7, 10, 22),  # moves to another customer and an earlier time
+        ("b", "x", 1, 8, 8), ("b", "x", 1, 8, 12),  # in time, then repeated
+        ("c", "x", 2, 9, 13), ("c", "x", 2, 9, 9),  # late until its first copy is read
+        ("d", "z", 3, 23, 23), ("d", "z", 3, 4, 23),  # late only by its earlier copy
+        ("e", "x", 4, 1, 9),
+    ]
+    numbered = list(enumerate(copies))
+    random.Random(seed).shuffle(numbered)
+    customers = spark.createDataFrame([(c, c, ["i"]) for c in "xyzw"], "customer_id string, company_name string, specialized_industries array<string>")
+    by_customer = totals.customer_totals(spark, f"{scratch}/customers")
+    for part in (numbered[:3], numbered[3:6], numbered[6:]):
+        _orders(spark, part).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = read_order_stream(spark, format="parquet", path=f"{scratch}/in")
+        by_customer.start(stream, f"{scratch}/c1").awaitTermination()
+        totals.start_late_orders(stream, f"{scratch}/late", f"{scratch}/c2").awaitTermination()
+    found = {r.customer_id: (r.orders, r.amount, *[t and t.hour for t in (r.first_order_at, r.last_order_at)]) for r in totals.customer_activity_now(by_customer, customers).collect()}
+    assert found == {"x": (3, 7.0, 1, 9), "y": (1, 7.0, 10, 10), "z": (1, 3.0, 4, 4), "w": (0, 0.0, None, None)}
+    assert {r.order_id: r.lag_seconds / 3600 for r in totals.late_orders_now(spark, f"{scratch}/late").collect()} == {"a": 11, "d": 19, "e": 8}
+
+
+def test_streamed_late_orders_equal_the_batch_report(spark, tables_small, staged, scratch):
+    zones = _two_rounds(spark, staged, scratch, lambda stream, zones: [totals.start_late_orders(stream, zones.curated("late"), zones.checkpoint("late"))])
+    late = totals.late_orders_now(spark, zones.curated("late")).collect()
+    expected = batch.late_orders(spark, tables_small).collect()
+    assert same_rows(late, expected), diff(late, expected)
+
+
 def test_streamed_ranking_equals_batch_ranking(spark, tables_small, staged, scratch):
     customers = cleanse_customers(read_table(spark, tables_small, "customer_rows"))
 
