@@ -275,7 +275,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
 
 def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
-    """What is left of each document of the `documents` table without strings that stand elsewhere too."""
+    """What is left of each document of the `documents` table without strings that stand elsewhere too.
+
+    `text` is that text; where a cut fell inside a character, the rest of it is a replacement character.
+    The digest is of the bytes as they are left.
+    """
     cut = without_repeats(spark.read.parquet(f"{tables}/documents.parquet"))
     removed = F.col("n_bytes") - F.length("kept")
-    return cut.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", removed.cast("long").alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
