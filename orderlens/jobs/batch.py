@@ -9,6 +9,8 @@ a `root` parameter continue the tables in that folder instead.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from ..operators import products as pr
 from ..functions import utc_date, utc_midnight
 from ..plans import activity, industry
 from ..session import fresh_folder
-from ..sources.jsonl import read_written_orders, write_order_lines_file
+from ..sources.jsonl import latest_export, read_written_orders, write_order_lines_file
+from ..sources.live_table import LIVE_COLUMNS
 from ..sources.tables import balance_partitions, read_table
 from ..sources.zones import HISTORY_TABLE_SCHEMA, Zones, land_raw, read_raw
 from ..streaming.ingest import live_order_rows, load_messages
@@ -278,7 +281,8 @@ def backfill_live_orders(spark: SparkSession, tables: str, first_day=None, last_
     zones = _zones(spark, "backfill", root)
     zones.write_quarantine("order_messages", me.order_rejects(messages), key=["partition_id", "msg_offset"])
     all_days = first_day is None and last_day is None
-    zones.live.replace_days(live_order_rows(messages), first_day, last_day, positions=messages if all_days else None)
+    days = [d and datetime.date.fromisoformat(str(d)) for d in (first_day, last_day)]
+    zones.live.replace_days(live_order_rows(messages), *days, positions=messages if all_days else None)
     return zones.live_orders()
 
 
@@ -316,13 +320,15 @@ def spread_over_day(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def export_order_history(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
-    """Write assembled, timed orders as JSON Lines and return them read back."""
+    """Write assembled, timed orders as JSON Lines and return them read back.
+
+    In `target`, the export takes the place of earlier ones (see `write_order_lines_file`).
+    """
     orders = assemble_orders(spark, tables)
     times = osys.spread_over_day(_t(spark, tables, "order_headers")).select("order_id", "timestamp")
-    timed = orders.join(times, "order_id", "inner")
     path = target or f"{fresh_folder(spark, 'order-export')}/orders"
-    write_order_lines_file(timed, path)
-    return read_written_orders(spark, path)
+    write_order_lines_file(orders.join(times, "order_id", "inner"), path)
+    return read_written_orders(spark, latest_export(spark, path))
 
 
 def publish_orders(spark: SparkSession, tables: str, format: str = "parquet", path: str | None = None, options=None) -> DataFrame:
@@ -460,10 +466,10 @@ def top_industries_curated(spark: SparkSession, tables: str, as_of=None, k: int
     zones = _zones(spark, "curated-ranking", root)
     if root is None:
         zones.load_customers(_t(spark, tables, "customer_rows"))
-        zones.live.add(live_order_rows(_t(spark, tables, "order_messages")))
-        zones.live.compact()
+        orders = _deduplicated(spark, tables).withColumn("order_date", utc_date(F.col("timestamp")))
+        zones.live.add(orders.select(*LIVE_COLUMNS), compact=True)
     zones.create_tables()
-    return industry.top_industries_from_curated(zones.live, spark.table(zones.customer_table), as_of, k)
+    return industry.top_industries_from_curated(zones.live.now(), spark.table(zones.customer_table), as_of, k)
 
 
 def customer_activity(spark: SparkSession, tables: str) -> DataFrame:
@@ -524,7 +530,7 @@ def incremental_refresh(
         zones.load_customers(new_customers)
         load_messages(new_messages, zones.live, zones.quarantine("order_messages"))
         zones.live.compact()
-        ranking = industry.top_industries_from_curated(zones.live, spark.table(zones.customer_table), k=k)
+        ranking = industry.top_industries_from_curated(zones.live.now(), spark.table(zones.customer_table), k=k)
         # The next load changes the customers that this ranking reads.
         rankings.append(ranking.select(F.lit(number).alias("load"), "*").checkpoint())
     zones.register_live_orders()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions import utc_date
 from ..operators.customers import explode_industries
 from ..operators.orders import latest_timestamp, window_from_curated
-from ..sources.live_table import LiveTable
+from ..sources.live_table import LiveOrders
 
 RECENT_HOURS = 24
 BASELINE_DAYS = 30
@@ -310,7 +310,7 @@ def amount_quantiles(orders: DataFrame, customers: DataFrame, as_of=None, k: int
     )
 
 
-def top_industries_from_curated(live: LiveTable, customers: DataFrame, as_of=None, k: int = 3) -> DataFrame:
+def top_industries_from_curated(live: LiveOrders, customers: DataFrame, as_of=None, k: int = 3) -> DataFrame:
     """The flagship ranking read from the live order table with partition pruning.
 
     A compact table has one row per order, so that only the 30 days' partitions are read, and the default
@@ -318,12 +318,13 @@ def top_industries_from_curated(live: LiveTable, customers: DataFrame, as_of=Non
     """
     if as_of is None:
         # An order counts at its earliest copy's time.
-        latest = live.read(first_day=live.latest_day()) if live.is_compact() else live.read().groupBy("order_id").agg(F.min("timestamp").alias("timestamp"))
-        as_of = latest.agg(F.max("timestamp")).first()[0]
+        latest = live.days(first=live.latest_day()) if live.is_compact() else live
+        as_of = latest.read().groupBy("order_id").agg(F.min("timestamp").alias("at")).agg(F.max("at")).first()[0]
     end = F.lit(as_of).cast("timestamp")
     start = end - F.make_dt_interval(F.lit(BASELINE_DAYS))
     if live.is_compact():
-        orders = live.read(utc_date(start), utc_date(end)).select("order_id", "customer_id", "amount", "timestamp")
+        first, last = live.spark.range(1).select(utc_date(start), utc_date(end)).first()
+        orders = live.days(first, last).read().select("order_id", "customer_id", "amount", "timestamp")
     else:
         orders = window_from_curated(live.read(), start, end, with_lines=False)
     return top_industries(orders, customers, end, k)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +17,29 @@ _WRITTEN_ORDER = (
 )
 
 
-def write_order_lines_file(orders: DataFrame, path: str, offset: str = "+00:00") -> None:
-    """Write JSON Lines files, one order object per line, into the new folder `path`.
+def _exports(spark: SparkSession, target: str) -> list[str]:
+    """Names of the complete exports in the folder `target`, oldest first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/export=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().getParent().getName() for f in found or [])
+
+
+def latest_export(spark: SparkSession, target: str) -> str:
+    """The folder of the current export in `target`."""
+    return f"{target}/{_exports(spark, target)[-1]}"
+
+
+def write_order_lines_file(orders: DataFrame, target: str, offset: str = "+00:00") -> None:
+    """Write JSON Lines files, one order object per line, as the current export in `target`.
 
     Keys are order_id, customer_id, order_lines, amount and timestamp; nulls are
     written as null; timestamps are ISO 8601 UTC with microseconds unless zero,
-    ending in `offset`. The folder must not hold data yet: an export never
-    deletes what is already at the caller's path, so give each export its own
-    folder (see `orderlens.session.fresh_folder`).
+    ending in `offset`. Each export has a numbered folder in `target`, and the last
+    complete one counts (`latest_export`). So an export replaces the one before at
+    once, and one that fails leaves it in place. Nothing at the caller's path is
+    deleted; superseded folders are the caller's to remove.
     """
+    spark = orders.sparkSession
     encoded = orders.select(
         encode_order(
             F.col("order_id"),
@@ -34,7 +50,9 @@ def write_order_lines_file(orders: DataFrame, path: str, offset: str = "+00:00")
             offset,
         ).alias("value")
     )
-    encoded.write.mode("errorifexists").text(path)
+    number = max([int(name.split("=")[1].split("-")[0]) for name in _exports(spark, target)], default=0) + 1
+    # The second part tells an export apart from one that failed at the same number.
+    encoded.write.text(f"{target}/export={number:08d}-{uuid.uuid4().hex[:8]}")
 
 
 def read_written_orders(spark: SparkSession, path: str) -> DataFrame:

@@ -13,12 +13,13 @@ Several streams and loads may add at the same time. Only one job at a time may r
 
 from __future__ import annotations
 
+import datetime
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 POSITION = ("partition_id", "msg_offset")
 
@@ -29,9 +30,8 @@ _FILE_SCHEMA = (
     "amount double, timestamp timestamp, partition_id int, msg_offset bigint"
 )
 _TABLE_SCHEMA = f"{_FILE_SCHEMA}, order_date date, load string"
-_LOADS_SCHEMA = (
-    "load string, order_date date, replaced string, partition_id int, block bigint, first_offset bigint, last_offset bigint"
-)
+_RANGE_SCHEMA = "partition_id int, block bigint, first_offset bigint, last_offset bigint"
+_LOADS_SCHEMA = f"order_date date, load string, replaced string, {_RANGE_SCHEMA}"
 
 #: Loads that hold one row per order, also across their days, begin with this.
 _COMPACT = "compact-"
@@ -57,93 +57,113 @@ def _joined_ranges(ranges: DataFrame) -> DataFrame:
     return numbered.groupBy("partition_id", "block", "run").agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
 
 
-@dataclass
-class LiveTable:
-    """The live order table in the folder `path`."""
+@dataclass(frozen=True)
+class LiveOrders:
+    """The live orders at one moment: the folders (day, load) that make up the table. Later loads don't show."""
 
     spark: SparkSession
     path: str
+    folders: list[tuple[datetime.date, str]]
 
-    def _stored(self, schema: str, *paths: str) -> DataFrame:
-        """What is stored at `paths`; no rows if there is nothing."""
-        try:
-            return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        except AnalysisException as missing:
-            if "PATH_NOT_FOUND" not in str(missing):
-                raise
-            return self.spark.createDataFrame([], schema)
+    def _where(self, keep: Callable[[datetime.date, str], bool]) -> LiveOrders:
+        return replace(self, folders=[f for f in self.folders if keep(*f)])
 
-    def _loads(self) -> DataFrame:
-        return self._stored(_LOADS_SCHEMA, f"{self.path}/_loads")
+    def days(self, first: datetime.date | None = None, last: datetime.date | None = None) -> LiveOrders:
+        """The orders of the days from `first` to `last`."""
+        return self._where(lambda day, load: (first is None or first <= day) and (last is None or day <= last))
 
-    def folders(self) -> DataFrame:
-        """order_date and load of the folders that make up the table now."""
-        loads = self._loads()
-        replaced = loads.where("replaced is not null").select("order_date", F.col("replaced").alias("load"))
-        return loads.where("load is not null").select("order_date", "load").join(replaced, ["order_date", "load"], "left_anti")
+    def compacted(self, yes: bool = True) -> LiveOrders:
+        """The folders that a compaction wrote, or the others."""
+        return self._where(lambda day, load: load.startswith(_COMPACT) == yes)
 
-    def replaced_folders(self) -> list[str]:
-        """Folders that later loads have replaced; they can be deleted once no running query reads them."""
-        rows = self._loads().where("replaced is not null").select("order_date", "replaced").distinct().collect()
-        return [self._folder(*r) for r in rows]
+    def is_compact(self) -> bool:
+        """Whether every order has one row."""
+        return not self.compacted(False).folders
 
-    def _folder(self, day, load: str) -> str:
-        return f"{self.path}/order_date={day}/load={load}"
+    def latest_day(self) -> datetime.date | None:
+        return max((day for day, _ in self.folders), default=None)
 
-    def _read(self, folders: DataFrame) -> DataFrame:
-        """The rows in `folders`, of which there are a few per day."""
-        paths = sorted(self._folder(r["order_date"], r["load"]) for r in folders.collect())
-        if not paths:
+    def rows(self) -> DataFrame:
+        """The orders with the position of their message, copies included."""
+        if not self.folders:
             return self.spark.createDataFrame([], _TABLE_SCHEMA)
+        paths = [f"{self.path}/order_date={day}/load={load}" for day, load in sorted(self.folders)]
         return self.spark.read.schema(_TABLE_SCHEMA).option("basePath", self.path).parquet(*paths)
 
-    def read(self, first_day=None, last_day=None) -> DataFrame:
-        """The orders of the days from `first_day` to `last_day`, by default of all, copies included.
+    def read(self) -> DataFrame:
+        """LIVE_COLUMNS of the orders, copies included."""
+        return self.rows().select(*LIVE_COLUMNS)
 
-        What is added later doesn't show in the returned table.
-        """
-        return self._read(self._in_range(self.folders(), first_day, last_day)).select(*LIVE_COLUMNS)
 
-    @staticmethod
-    def _in_range(rows: DataFrame, first_day, last_day) -> DataFrame:
-        if first_day is not None:
-            rows = rows.where(F.col("order_date") >= F.lit(first_day).cast("date"))
-        if last_day is not None:
-            rows = rows.where(F.col("order_date") <= F.lit(last_day).cast("date"))
-        return rows
+@dataclass(frozen=True)
+class LiveTable:
+    """The live order table in the folder `path`."""
+
+    spark: SparkSession
+    path: str
+
+    def _existing(self, pattern: str) -> list[str]:
+        """Paths below the table that match `pattern`."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [f.getPath().toString() for f in found or []]
+
+    def _loads(self) -> DataFrame:
+        if not self._existing("_loads"):
+            return self.spark.createDataFrame([], _LOADS_SCHEMA)
+        return self.spark.read.schema(_LOADS_SCHEMA).parquet(f"{self.path}/_loads")
+
+    def now(self) -> LiveOrders:
+        """The orders stored by now."""
+        loads = self._loads().where("order_date is not null")
+        named = loads.select("order_date", F.coalesce("load", "replaced").alias("load"), F.col("replaced").isNotNull().alias("gone"))
+        # A few names per day, unless the table hasn't been compacted for very many loads.
+        rows = named.groupBy("order_date", "load").agg(F.max("gone").alias("gone")).where("not gone").collect()
+        return LiveOrders(self.spark, self.path, [(r["order_date"], r["load"]) for r in rows])
+
+    def replaced_folders(self) -> list[str]:
+        """Folders that later loads have replaced; they can be deleted once no running query reads them."""
+        rows = self._loads().where("replaced is not null").select("order_date", "replaced").distinct().collect()
+        return [f"{self.path}/order_date={r['order_date']}/load={r['replaced']}" for r in rows]
 
     def not_loaded(self, messages: DataFrame) -> DataFrame:
         """The messages at positions that no load covers."""
+        if not self._existing("_loads"):
+            return messages
         covered = _joined_ranges(self._loads().where("partition_id is not null")).alias("covered")
         block = F.shiftright("msg_offset", _BLOCK)
         inside = F.col("msg_offset").between(F.col("covered.first_offset"), F.col("covered.last_offset"))
         same = (messages["partition_id"] == F.col("covered.partition_id")) & (block == F.col("covered.block"))
         return messages.join(covered, same & inside, "left_anti")
 
-    def add(self, orders: DataFrame, positions: DataFrame | None = None, replaced: DataFrame | None = None, kind: str = "load-") -> str:
-        """Write `orders` as one load, in place of the folders `replaced`; return the load's name.
+    def add(self, orders: DataFrame, positions: DataFrame | None = None, replaced: LiveOrders | None = None, compact: bool = False) -> None:
+        """Write `orders` as one load, in place of the folders of `replaced`.
 
-        `orders` has LIVE_COLUMNS and, if known, the position of each order's message. The load covers
-        `positions`, by default those of the orders. Each day gets few files, a large one several.
+        `orders` has LIVE_COLUMNS and, if known, the position of each order's message. `positions` has those
+        that the load covers, so that `not_loaded` leaves them out. `compact` says that they have one row per
+        order, also counting the other compact loads. Each day gets few files, a large one several.
         """
-        load = f"{kind}{uuid.uuid4().hex[:16]}"
+        load = f"{_COMPACT if compact else 'load-'}{uuid.uuid4().hex[:16]}"
         missing = {c: F.lit(None).cast(t) for c, t in zip(POSITION, ("int", "bigint")) if c not in orders.columns}
         rows = orders.withColumns(missing | {"load": F.lit(load)})
         rows.hint("rebalance", "order_date").write.mode("append").partitionBy("order_date", "load").parquet(self.path)
-        written = self._stored(_TABLE_SCHEMA, self._folder("*", load))
-        entries = written.select("order_date", "load").distinct()
-        if replaced is not None:
-            entries = entries.unionByName(replaced.select("order_date", F.col("load").alias("replaced")), allowMissingColumns=True)
-        entries = entries.unionByName(_ranges(written if positions is None else positions), allowMissingColumns=True)
+        days = [path.split("order_date=")[1].split("/")[0] for path in self._existing(f"order_date=*/load={load}")]
+        changed = [(datetime.date.fromisoformat(day), load, None) for day in days]
+        changed += [(day, None, old) for day, old in (replaced.folders if replaced else [])]
+        entries = self.spark.createDataFrame(changed, "order_date date, load string, replaced string")
+        ranges = self.spark.createDataFrame([], _RANGE_SCHEMA) if positions is None else _ranges(positions)
         # One file, so that all of the load shows at once.
-        columns = [f.split()[0] for f in _LOADS_SCHEMA.split(", ")]
-        empty = self.spark.createDataFrame([], _LOADS_SCHEMA)
-        empty.unionByName(entries, allowMissingColumns=True).select(*columns).coalesce(1).write.mode("append").parquet(f"{self.path}/_loads")
-        return load
-
-    def replace_days(self, orders: DataFrame, first_day=None, last_day=None, positions: DataFrame | None = None) -> None:
-        """Replace the orders of the days from `first_day` to `last_day`; a day without new ones has none then."""
-        self.add(self._in_range(orders, first_day, last_day), positions, self._in_range(self.folders(), first_day, last_day).checkpoint())
+        entries.unionByName(ranges, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(f"{self.path}/_loads")
+
+    def replace_days(self, orders: DataFrame, first: datetime.date | None = None, last: datetime.date | None = None, positions: DataFrame | None = None) -> None:
+        """Replace the orders of the days from `first` to `last`; a day without new ones has none then."""
+        day, wanted = F.col("order_date"), F.lit(True)
+        if first is not None:
+            wanted &= day >= F.lit(first)
+        if last is not None:
+            wanted &= day <= F.lit(last)
+        new = orders.where(wanted)
+        self.add(new, new if positions is None else positions, self.now().days(first, last))
 
     def compact(self) -> None:
         """Leave one row per order, with the smallest (timestamp, customer_id, amount), in few files per day.
@@ -151,34 +171,30 @@ class LiveTable:
         Only days with new loads, or with other copies of the orders in them, are rewritten. Loads that
         others add meanwhile are left for the next time.
         """
-        folders = self.folders().checkpoint()
-        is_new = ~F.col("load").startswith(_COMPACT)
-        new_days = folders.where(is_new).select("order_date").distinct()
-        if new_days.isEmpty():
+        now = self.now()
+        new, settled = now.compacted(False), now.compacted()
+        if not new.folders:
             return
-        ids = self._read(folders.where(is_new)).select("order_id").distinct()
-        settled = self._read(folders.where(~is_new)).select("order_id", "order_date")
-        other_days = settled.join(ids, "order_id", "left_semi").select("order_date").distinct()
-        touched = folders.join(new_days.union(other_days).distinct(), "order_date", "left_semi").checkpoint()
-        rows = self._read(touched)
-        kept = F.struct("timestamp", "customer_id", "amount", *POSITION, "order_lines", "order_date")
-        self.add(rows.groupBy("order_id").agg(F.min(kept).alias("kept")).select("order_id", "kept.*"), rows.limit(0), touched, _COMPACT)
-
-    def is_compact(self) -> bool:
-        """Whether every order has one row."""
-        return self.folders().where(~F.col("load").startswith(_COMPACT)).isEmpty()
-
-    def latest_day(self):
-        return self.folders().agg(F.max("order_date")).first()[0]
-
-    def register(self, table: str, create) -> None:
+        days = {day for day, _ in new.folders}
+        if settled.folders:
+            moved = settled.rows().select("order_id", "order_date").join(new.rows().select("order_id"), "order_id", "left_semi")
+            days |= {r["order_date"] for r in moved.select("order_date").distinct().collect()}
+        touched = replace(now, folders=[f for f in now.folders if f[0] in days])
+        rows = touched.rows().drop("load")
+        # Few orders have copies; the others' lines needn't be sorted or compared.
+        repeated = rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select("order_id").checkpoint()
+        first = F.min(F.struct("timestamp", "customer_id", "amount", *POSITION, "order_lines", "order_date")).alias("kept")
+        kept = rows.join(repeated, "order_id", "left_semi").groupBy("order_id").agg(first).select("order_id", "kept.*")
+        self.add(rows.join(repeated, "order_id", "left_anti").unionByName(kept), replaced=touched, compact=True)
+
+    def register(self, table: str, create: Callable[[str, str, str], None]) -> None:
         """Make the catalog table `table` show the folders of now.
 
         `create(table, path, columns)` registers it if it is missing. New folders are added before replaced
         ones are dropped, so that a query in between can see an order twice, but never miss one.
         """
         create(table, self.path, f"({_TABLE_SCHEMA}) USING parquet PARTITIONED BY (order_date, load)")
-        now = {(str(r["order_date"]), r["load"]) for r in self.folders().collect()}
+        now = {(str(day), load) for day, load in self.now().folders}
         shown = {tuple(p.split("=")[1] for p in r[0].split("/")) for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         spec = lambda f: f"PARTITION (order_date = '{f[0]}', load = '{f[1]}')"
         if now - shown:

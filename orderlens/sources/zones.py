@@ -142,7 +142,7 @@ class Zones:
 
     def live_orders(self) -> DataFrame:
         """The live order table, copies included."""
-        return self.live.read()
+        return self.live.now().read()
 
     def register_live_orders(self) -> str:
         """Make the live orders stored by now readable as curated.live_orders."""

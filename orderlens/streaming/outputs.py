@@ -80,15 +80,15 @@ def start_enrich(
 
 
 def deduplicated_stream(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Accepted orders without redeliveries, with state bounded by a watermark.
+    """Accepted orders without redeliveries, with bounded state.
 
-    The watermark follows the time a message reached the bus, so an order is kept
-    however late it was sent. A copy that arrives within `delay` of the first is
-    dropped; the state for an id goes once the watermark passes it, and an even
-    later copy counts as new. Tables keep every copy and deduplicate on read.
+    A copy that is read within `delay` of the first is dropped; after that the id is forgotten, and an even
+    later copy counts as new. The watermark follows the time at which the stream reads a message. A message
+    is never behind it, so that no first copy is lost, however late it was sent or however far one bus
+    partition is read behind another. Tables keep every copy and deduplicate on read.
     """
-    accepted = accepted_orders(classify_messages(messages))
-    return accepted.withWatermark("enqueued_at", delay).dropDuplicatesWithinWatermark(["order_id"])
+    accepted = accepted_orders(classify_messages(messages)).withColumn("read_at", F.current_timestamp())
+    return accepted.withWatermark("read_at", delay).dropDuplicatesWithinWatermark(["order_id"]).drop("read_at")
 
 
 def start_deduplicated(

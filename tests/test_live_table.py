@@ -29,37 +29,38 @@ def messages(spark, orders, first=0):
 
 
 def stored(live):
-    return sorted((r.order_id, r.customer_id, r.amount, str(r.timestamp), str(r.order_date)) for r in live.read().collect())
+    return sorted((r.order_id, r.customer_id, r.amount, str(r.timestamp), str(r.order_date)) for r in live.now().read().collect())
 
 
 def test_compaction_keeps_the_first_copy_and_moves_it_off_other_days(spark, scratch):
     live = LiveTable(spark, f"{scratch}/live")
     load_messages(messages(spark, [("a", "c", 5, "2026-03-02T10:00:00"), ("b", "c", 1, "2026-03-03T10:00:00")]), live, None)
     live.compact()
-    assert live.is_compact()
+    assert live.now().is_compact()
     # Copies on an earlier day, on the same time with another amount, and a day that only has a copy.
     load_messages(messages(spark, [("a", "c", 5, "2026-03-01T10:00:00"), ("b", "c", 0, "2026-03-03T10:00:00"), ("b", "c", 0, "2026-03-04T10:00:00")], 2), live, None)
-    assert len(stored(live)) == 5 and not live.is_compact()
+    assert len(stored(live)) == 5 and not live.now().is_compact()
     live.compact()
     compact = [("a", "c", 5.0, "2026-03-01 10:00:00", "2026-03-01"), ("b", "c", 0.0, "2026-03-03 10:00:00", "2026-03-03")]
     assert stored(live) == compact
-    files = live.read().inputFiles()
+    files = live.now().read().inputFiles()
     live.compact()
-    assert sorted(live.read().inputFiles()) == sorted(files) and len(files) == 2
+    assert sorted(live.now().read().inputFiles()) == sorted(files) and len(files) == 2
     assert not any(folder in file for folder in live.replaced_folders() for file in files)
 
 
 def test_orders_added_during_a_compaction_stay(spark, scratch, monkeypatch):
     live, other = LiveTable(spark, f"{scratch}/live"), LiveTable(spark, f"{scratch}/live")
     load_messages(messages(spark, [("a", "c", 1, "2026-03-01T10:00:00")] * 3), live, None)
-    add = live.add
+    add = LiveTable.add
 
     def add_late(*args, **kwargs):
         # Another load of the same day ends between the compaction's reading and its switch.
+        monkeypatch.setattr(LiveTable, "add", add)
         load_messages(messages(spark, [("b", "c", 2, "2026-03-01T11:00:00")], 3), other, None)
-        return add(*args, **kwargs)
+        add(*args, **kwargs)
 
-    monkeypatch.setattr(live, "add", add_late)
+    monkeypatch.setattr(LiveTable, "add", add_late)
     live.compact()
     assert [r[0] for r in stored(other)] == ["a", "b"]
 

@@ -8,10 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.functions import ORDER_LINES_TYPE
 from orderlens.jobs import batch, streams
 from orderlens.operators.history import classify_history_lines
 from orderlens.operators.order_system import spread_over_day
 from orderlens.sources.bus import MESSAGE_SCHEMA
+from orderlens.sources.jsonl import latest_export, read_written_orders, write_order_lines_file
 from orderlens.sources.landed_csv import CUSTOMER_CSV_COLUMNS, read_landed_csv
 from orderlens.sources.zones import Zones, land_raw, read_raw
 from orderlens.streaming.ingest import live_order_rows, start_live_orders
@@ -64,6 +66,26 @@ def test_a_late_first_copy_stays_in_the_deduplicated_stream(spark, scratch):
     assert {r.order_id for r in spark.read.parquet(f"{scratch}/out").collect()} == {"o0", "o1", "o2", "o3"}
 
 
+def test_a_partition_read_far_behind_another_loses_no_order(spark, scratch):
+    # Made-up messages: the second micro-batch has a partition that is three hours behind, and a redelivery.
+    start = datetime.datetime(2026, 3, 1, 12)
+    parts = [[(0, 0, start, "a"), (0, 1, start, "b")], [(1, 0, start - datetime.timedelta(hours=3), "c"), (0, 2, start, "a")], [(1, 1, start - datetime.timedelta(hours=3), "d")]]
+    for part in parts:
+        rows = [(p, o, at, bytearray((LINE % (order, at.isoformat())).encode())) for p, o, at, order in part]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        messages = spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{scratch}/in")
+        start_deduplicated(messages, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert sorted(r.order_id for r in spark.read.parquet(f"{scratch}/out").collect()) == ["a", "b", "c", "d"]
+
+
+def test_an_export_takes_the_place_of_the_one_before(spark, scratch):
+    schema = f"order_id string, customer_id string, order_lines {ORDER_LINES_TYPE.simpleString()}, amount double, timestamp timestamp"
+    for order in ("first", "second"):
+        orders = spark.createDataFrame([(order, "c", [], 0.0, datetime.datetime(2026, 3, 1))], schema)
+        write_order_lines_file(orders, f"{scratch}/export")
+        assert [r.order_id for r in read_written_orders(spark, latest_export(spark, f"{scratch}/export")).collect()] == [order]
+
+
 def _messages(spark, orders):
     """Made-up messages from (offset, order id, day)."""
     rows = [(0, offset, datetime.datetime(2026, 3, 9), bytearray((LINE % (order, f"{day}T10:00:00")).encode())) for offset, order, day in orders]
@@ -87,7 +109,7 @@ def test_streams_and_batch_jobs_share_the_live_table(spark, scratch):
     # The second of March has no order in the retained messages any more.
     retained = live_order_rows(_messages(spark, [(1, "a", "2026-03-01"), (6, "e", "2026-03-03")]))
     for _ in range(2):
-        zones.live.replace_days(retained, "2026-03-02", "2026-03-03")
+        zones.live.replace_days(retained, datetime.date(2026, 3, 2), datetime.date(2026, 3, 3))
         assert stored() == [("a", "2026-03-01"), ("d", "2026-03-04"), ("e", "2026-03-03")]
     stream([(7, "f", "2026-03-02")])
     everything = [("a", "2026-03-01"), ("d", "2026-03-04"), ("e", "2026-03-03"), ("f", "2026-03-02")]
