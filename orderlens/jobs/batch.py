@@ -502,6 +502,12 @@ def explain_industry_change(spark: SparkSession, tables: str, as_of=None) -> Dat
     return industry.explain_industry_change(_deduplicated(spark, tables).checkpoint(), _customers(spark, tables), as_of)
 
 
+def due_reorders(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
+    """Products that a customer orders regularly, in history or live orders, and is overdue to reorder."""
+    orders = all_orders(spark, tables).select("customer_id", "order_lines", "timestamp").checkpoint()
+    return activity.due_reorders(orders, as_of)
+
+
 def _middle_midnight(rows: DataFrame, time: str):
     """The last midnight UTC up to the middle between the earliest and the latest `time`."""
     middle = F.timestamp_micros(F.floor((F.min(F.unix_micros(time)) + F.max(F.unix_micros(time))) / 2))

@@ -629,6 +629,22 @@ SELECT industry, product_id, base / n_base AS baseline_per_order, recent / n_rec
 FROM sums JOIN per_industry USING (industry) WHERE n_recent > 0"""
 
 
+SQL["due_reorders"] = f"""WITH combined AS ({SQL["all_orders"]}),""" + """
+end_day AS (SELECT CAST(timezone('UTC', max("timestamp")) AS DATE) AS today FROM combined),
+days AS (
+  SELECT DISTINCT customer_id, line.product_id AS product_id, day FROM (
+    SELECT customer_id, CAST(timezone('UTC', "timestamp") AS DATE) AS day, unnest(order_lines) AS line FROM combined)
+  WHERE line.volume > 0
+),
+habits AS (
+  SELECT customer_id, product_id, count(*) AS order_days, max(day) AS last_order_date, median(gap) AS usual_gap_days
+  FROM (SELECT *, day - lag(day) OVER (PARTITION BY customer_id, product_id ORDER BY day) AS gap FROM days)
+  GROUP BY customer_id, product_id
+)
+SELECT habits.*, today - last_order_date - usual_gap_days AS overdue_days FROM habits, end_day
+WHERE order_days >= 3 AND today - last_order_date > usual_gap_days"""
+
+
 def _landed_before_midnight(table: str, time: str) -> str:
     """The rows of `table` up to the last midnight before the middle of its times."""
     middle = f"make_timestamp((epoch_us(min({time})) + epoch_us(max({time}))) // 2)"

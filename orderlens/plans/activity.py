@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import utc_date
-from ..operators.orders import order_line_rows
+from ..operators.orders import latest_timestamp, order_line_rows
 
 
 def top_products(orders: DataFrame, k: int = 10) -> DataFrame:
@@ -70,3 +70,22 @@ def products_bought_together(orders: DataFrame, orders_per_pair: int = 1000) ->
     of_b = counts.select(F.col("product").alias("product_b"), F.col("orders").alias("orders_b"))
     lift = F.col("orders").cast("double") * total / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return pairs.join(of_a, "product_a").join(of_b, "product_b").select("product_a", "product_b", "orders", lift.alias("lift"))
+
+
+def due_reorders(orders: DataFrame, as_of=None) -> DataFrame:
+    """Products that a customer has ordered on three days or more and is now overdue to order again.
+
+    The usual gap is the median number of days between neighbouring order days; an order is overdue once
+    more days than that have passed up to `as_of` (default: the latest order). Lines without volume don't
+    count. Lines are reduced to distinct days first, so that no customer and product has more rows than days.
+    """
+    end = latest_timestamp(orders) if as_of is None else F.lit(as_of).cast("timestamp")
+    lines = orders.where(F.col("timestamp") <= end).select("customer_id", utc_date(F.col("timestamp")).alias("day"), F.explode("order_lines").alias("line"))
+    days = lines.where("line.volume > 0").select("customer_id", F.col("line.product_id").alias("product_id"), "day").distinct()
+    by_day = Window.partitionBy("customer_id", "product_id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(by_day)))
+    habits = gaps.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("order_days"), F.max("day").alias("last_order_date"), F.median("gap").alias("usual_gap_days")
+    )
+    overdue = F.datediff(utc_date(end), F.col("last_order_date")) - F.col("usual_gap_days")
+    return habits.where("order_days >= 3").withColumn("overdue_days", overdue).where("overdue_days > 0")
