@@ -20,6 +20,7 @@ from ..operators import messages as me
 from ..operators import order_system as osys
 from ..operators import orders as od
 from ..operators import products as pr
+from ..operators import sales
 from ..functions import utc_date, utc_midnight
 from ..plans import activity, industry
 from ..session import fresh_folder
@@ -319,15 +320,19 @@ def spread_over_day(spark: SparkSession, tables: str) -> DataFrame:
     return osys.spread_over_day(_t(spark, tables, "order_headers"))
 
 
+def _system_orders(spark: SparkSession, tables: str) -> DataFrame:
+    """The order system's orders, priced, nested and spaced over their day."""
+    times = osys.spread_over_day(_t(spark, tables, "order_headers")).select("order_id", "timestamp")
+    return assemble_orders(spark, tables).join(times, "order_id", "inner")
+
+
 def export_order_history(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Write assembled, timed orders as JSON Lines and return them read back.
 
     In `target`, the export takes the place of earlier ones (see `write_order_lines_file`).
     """
-    orders = assemble_orders(spark, tables)
-    times = osys.spread_over_day(_t(spark, tables, "order_headers")).select("order_id", "timestamp")
     path = target or f"{fresh_folder(spark, 'order-export')}/orders"
-    write_order_lines_file(orders.join(times, "order_id", "inner"), path)
+    write_order_lines_file(_system_orders(spark, tables), path)
     return read_written_orders(spark, latest_export(spark, path))
 
 
@@ -508,6 +513,15 @@ def due_reorders(spark: SparkSession, tables: str, as_of=None) -> DataFrame:
     return activity.due_reorders(orders, as_of)
 
 
+def sales_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the order lines of all sources to curated.sales_lines, by order_date; return the table."""
+    zones = _zones(spark, "sales")
+    orders = all_orders(spark, tables).checkpoint()
+    lines = sales.sales_lines(orders, _system_orders(spark, tables), customer_versions(spark, tables), cleanse_products(spark, tables))
+    lines.hint("rebalance", "order_date").write.partitionBy("order_date").parquet(zones.curated("sales_lines"))
+    return spark.table(zones.register("sales_lines", sales.SALES_TABLE_SCHEMA)).select(*sales.SALES_COLUMNS)
+
+
 def _middle_midnight(rows: DataFrame, time: str):
     """The last midnight UTC up to the middle between the earliest and the latest `time`."""
     middle = F.timestamp_micros(F.floor((F.min(F.unix_micros(time)) + F.max(F.unix_micros(time))) / 2))

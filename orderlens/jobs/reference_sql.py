@@ -645,6 +645,25 @@ SELECT habits.*, today - last_order_date - usual_gap_days AS overdue_days FROM h
 WHERE order_days >= 3 AND today - last_order_date > usual_gap_days"""
 
 
+SQL["sales_lines"] = f"""WITH newer AS ({SQL["all_orders"]}),
+system AS (SELECT order_id, customer_id, order_lines, "timestamp" FROM ({SQL["assemble_orders"]})
+           JOIN (SELECT order_id, "timestamp" FROM ({SQL["spread_over_day"]})) USING (order_id)),
+versions AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY valid_from) AS n FROM ({SQL["customer_versions"]})),
+products AS ({SQL["cleanse_products"]}),
+orders AS (
+  SELECT order_id, customer_id, order_lines, "timestamp", source FROM newer
+  UNION ALL SELECT *, 'system' FROM system WHERE order_id NOT IN (SELECT order_id FROM newer)
+),
+lines AS (SELECT * EXCLUDE order_lines, unnest(order_lines) AS line, generate_subscripts(order_lines, 1) AS place FROM orders)
+SELECT order_id, CAST(place - 1 AS INTEGER) AS line_index, source, "timestamp",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS order_date, l.customer_id, company_name, specialized_industries,
+       line.product_id, product_name, line.volume, line.price, line.volume * line.price AS amount
+FROM lines l
+LEFT JOIN versions v ON v.customer_id = l.customer_id AND (n = 1 OR "timestamp" >= valid_from)
+                    AND (valid_to IS NULL OR "timestamp" < valid_to)
+LEFT JOIN products p ON p.product_id = line.product_id"""
+
+
 def _landed_before_midnight(table: str, time: str) -> str:
     """The rows of `table` up to the last midnight before the middle of its times."""
     middle = f"make_timestamp((epoch_us(min({time})) + epoch_us(max({time}))) // 2)"
