@@ -126,9 +126,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3) -> DataFrame:
-    """The documents that the mix takes, with `copies`, the number of times to train on each."""
+    """The documents that the mix takes, with `copies`, the number of times to train on each.
+
+    A column of that name in `docs` is replaced. Rows that repeat a `doc_id` all get its highest number.
+    """
     taken = mix(docs, weights, most).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("__copies"))
-    return docs.join(taken, "doc_id").select(*[docs[c] for c in docs.columns], F.col("__copies").alias("copies"))
+    return docs.join(taken, "doc_id").select(*[docs[c] for c in docs.columns if c.lower() != "copies"], F.col("__copies").alias("copies"))
 
 
 def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:

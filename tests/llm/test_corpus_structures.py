@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import manifest, prefix_trie, quality_rules, sweep
+from orderlens.llm import manifest, mixing, prefix_trie, quality_rules, sweep
 
 DOCUMENTS = "doc_id long, source string, lang string, n_chars long, text string, place string"
 
@@ -143,3 +143,12 @@ def test_quality_without_labels(spark):
     measured = quality_rules.with_statistics(spark.createDataFrame([(1, "text", 1)], "doc_id long, text string, good int"), ["doc_id", "good"])
     assert measured.select(quality_rules.learn_rules(measured).score()).first()[0] > 0.99
     assert measured.select(quality_rules.learn_rules(measured.limit(0)).score()).first()[0] == 0.5
+
+
+def test_mix_of_documents_that_had_copies_before(spark):
+    rows = [(i, "one two three", ("a", None)[i % 2], 9) for i in range(20)]
+    docs = spark.createDataFrame([*rows, rows[0], (20, None, "a", 9)], "doc_id long, text string, source string, copies int")
+    mixed = mixing.mixed_documents(docs)
+    copies = {r.doc_id: r["copies"] for r in mixing.mix(docs).where("copies > 0").orderBy("copies").collect()}
+    assert mixed.columns == ["doc_id", "text", "source", "copies"]
+    assert {r.doc_id: r["copies"] for r in mixed.collect()} == copies and 20 not in copies
