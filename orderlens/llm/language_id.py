@@ -2,7 +2,8 @@
 
 Each language has a probability for every piece of a fixed public vocabulary. A word can be cut into
 pieces in many ways; its probability is the sum over all of them, which a forward pass over the word
-gives. A text's score for a language is the sum of the log probabilities of its words.
+gives. A text's score for a language is the sum of the log probabilities of its words. One more model,
+of letters and arbitrary pieces, stands for all languages that weren't learned.
 
 The piece probabilities are learned by expectation maximisation: each round counts how often every
 piece is expected in the labelled words, given the probabilities of the round before. All work is
@@ -13,8 +14,8 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +29,15 @@ UNKNOWN = "und"
 #: A classifier is fitted on at most so many labelled documents of each language.
 TRAINING_DOCUMENTS = 2_000
 TRAINING_ROUNDS = 3
-#: Longer words are scored as consecutive parts of so many bytes.
-WORD_BYTES = 24
-PIECE_BYTES = 12
 #: Weight of the uniform distribution that keeps pieces unseen in a language possible.
 SMOOTHING = 0.5
+#: In a language that wasn't learned, so many pieces are single letters, as frequent as in all languages
+#: together; the others are any piece of the vocabulary.
+LETTER_SHARE = 0.8
 
-#: Distinct words whose scores a task remembers before it starts afresh, and words scored at once.
+#: Distinct words whose scores a task remembers before it starts afresh, and bytes of words scored at once.
 KNOWN_WORDS = 500_000
-SCORED_WORDS = 20_000
+BLOCK_BYTES = 1 << 17
 
 #: Letters are the ASCII ones and all bytes of other characters.
 _NO_LETTERS = separator_table(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -53,22 +54,28 @@ def read_vocabulary(path: str) -> list[bytes]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     names = {model.id_to_piece(i).lstrip("▁") for i in range(model.get_piece_size()) if not model.is_byte(i)}
-    letters = {p.encode() for p in names if p.isalpha() and p == p.lower() and len(p.encode()) <= PIECE_BYTES}
+    letters = {p.encode() for p in names if p.isalpha() and p == p.lower()}
     return sorted(letters | {bytes([b]) for b in range(256)})
 
 
 @dataclass
 class PieceModel:
-    """Piece probabilities per language; `hashes` are those of the pieces, sorted."""
+    """Piece probabilities per language; `hashes` are those of the pieces, sorted, and `sizes` their different lengths."""
 
     languages: list[str]
     hashes: np.ndarray
+    sizes: np.ndarray
     probabilities: np.ndarray  # by piece and language
 
     @staticmethod
-    def uniform(vocabulary: Iterable[bytes], languages: list[str]) -> PieceModel:
+    def uniform(vocabulary: Collection[bytes], languages: list[str]) -> PieceModel:
         hashes = np.sort(np.array([piece_hash(p) for p in vocabulary], dtype=np.uint64))
-        return PieceModel(languages, hashes, np.full((len(hashes), len(languages)), 1 / len(hashes)))
+        return PieceModel(languages, hashes, np.unique([len(p) for p in vocabulary]), np.full((len(hashes), len(languages)), 1 / len(hashes)))
+
+    def with_general(self, letters: np.ndarray) -> PieceModel:
+        """Add `und` as the last language: any language written in `letters` (how often each piece of one byte occurs)."""
+        general = LETTER_SHARE * letters / letters.sum() + (1 - LETTER_SHARE) / len(letters)
+        return replace(self, languages=[*self.languages, UNKNOWN], probabilities=np.hstack([self.probabilities, general[:, None]]))
 
 
 def piece_hash(piece: bytes) -> int:
@@ -76,62 +83,75 @@ def piece_hash(piece: bytes) -> int:
     return int(range_hashes(rolling_sums(data, CODES), np.array([0]), np.array([len(data)]))[0])
 
 
-def _pieces_at(hashes: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For words of equal length (rows of bytes): start, end and each word's piece there, -1 for none."""
-    count, length = words.shape
-    sums = rolling_sums(words.reshape(-1), CODES)
-    base = np.arange(count) * length
-    for end in range(1, length + 1):
-        for start in range(max(0, end - PIECE_BYTES), end):
-            wanted = range_hashes(sums, base + start, base + end)
-            at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-            yield start, end, np.where(hashes[at] == wanted, at, -1)
+@dataclass
+class Lattice:
+    """All pieces in words of equal length, ordered by where they end and by word.
 
+    Single bytes are pieces, so that one ends at every byte of every word.
+    """
 
-def forward(model: PieceModel, words: np.ndarray, steps: list | None = None) -> np.ndarray:
-    """Probability of the first `end` bytes of each word, by end, word and language.
+    size: tuple[int, int]  # words, and bytes of each
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    pieces: np.ndarray
 
-    The pieces found are added to `steps`, if given.
-    """
-    reached = np.zeros((words.shape[1] + 1, len(words), len(model.languages)))
-    reached[0] = 1
-    for start, end, piece in _pieces_at(model.hashes, words):
-        found = np.flatnonzero(piece >= 0)
-        if len(found):
-            reached[end, found] += reached[start, found] * model.probabilities[piece[found]]
-            if steps is not None:
-                steps.append((start, end, found, piece[found]))
-    return reached
+    @staticmethod
+    def of(model: PieceModel, words: np.ndarray) -> Lattice:
+        """`words` has a row of bytes for each word."""
+        count, length = words.shape
+        sums, found = rolling_sums(words.reshape(-1), CODES), []
+        for size in model.sizes[model.sizes <= length]:
+            word, start = (x.reshape(-1) for x in np.indices((count, length - size + 1)))
+            wanted = range_hashes(sums, word * length + start, word * length + start + size)
+            piece = np.minimum(np.searchsorted(model.hashes, wanted), len(model.hashes) - 1)
+            own = np.flatnonzero(model.hashes[piece] == wanted)
+            found.append((word[own], start[own], start[own] + size, piece[own]))
+        return Lattice._ordered((count, length), *(np.concatenate(x) for x in zip(*found, strict=True)))
+
+    @staticmethod
+    def _ordered(size: tuple[int, int], words: np.ndarray, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> Lattice:
+        order = np.argsort(ends * size[0] + words, kind="stable")
+        return Lattice(size, words[order], starts[order], ends[order], pieces[order])
+
+    def backwards(self) -> Lattice:
+        """The same pieces with positions counted from the end of the word."""
+        return Lattice._ordered(self.size, self.words, self.size[1] - self.ends, self.size[1] - self.starts, self.pieces)
+
+    def forward(self, model: PieceModel) -> np.ndarray:
+        """Log probability of the first `end` bytes of each word over all segmentations, by end, word and language."""
+        count, length = self.size
+        reached = np.zeros((length + 1, count, len(model.languages)))
+        firsts = np.searchsorted(self.ends * count + self.words, np.arange(count, (length + 1) * count + 1))
+        for end in range(1, length + 1):
+            begin, until = firsts[(end - 1) * count], firsts[end * count]
+            word, before = self.words[begin:until], reached[end - 1]
+            ways = np.exp(reached[self.starts[begin:until], word] - before[word]) * model.probabilities[self.pieces[begin:until]]
+            reached[end] = before + np.log(np.add.reduceat(ways, firsts[(end - 1) * count : end * count] - begin))
+        return reached
 
 
 def expected_pieces(model: PieceModel, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each piece is expected in words that occur `counts` times (by word and language)."""
-    steps: list = []
-    ahead = forward(model, words, steps)
-    behind = np.zeros_like(ahead)
-    behind[-1] = counts / ahead[-1]
-    total = np.zeros_like(model.probabilities)
-    for start, end, found, piece in reversed(steps):
-        after = behind[end, found] * model.probabilities[piece]
-        behind[start, found] += after
-        np.add.at(total, piece, ahead[start, found] * after)
-    return total
-
-
-def word_parts(words: Words, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The given words as rows of bytes, A-Z in lower case, by length; long words come in parts.
-
-    Yields the positions in `rows` and the bytes.
-    """
-    starts, ends, at = words.starts[rows], words.ends[rows], np.arange(len(rows))
-    parts = -(-(ends - starts) // WORD_BYTES)
-    at = np.repeat(at, parts)
-    starts = starts[at] + WORD_BYTES * (np.arange(len(at)) - np.repeat(np.cumsum(parts) - parts, parts))
-    lengths = np.minimum(ends[at] - starts, WORD_BYTES)
-    for length in np.unique(lengths):
-        own = lengths == length
-        data = words.data[starts[own][:, None] + np.arange(length)]
-        yield at[own], np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    lattice = Lattice.of(model, words)
+    ahead, behind = lattice.forward(model), lattice.backwards().forward(model)
+    around = ahead[lattice.starts, lattice.words] + behind[words.shape[1] - lattice.ends, lattice.words] - ahead[-1][lattice.words]
+    expected = np.exp(around) * model.probabilities[lattice.pieces] * counts[lattice.words]
+    return np.stack([np.bincount(lattice.pieces, column, len(model.hashes)) for column in expected.T], axis=1)
+
+
+def in_blocks(rows: np.ndarray, length: int) -> list[np.ndarray]:
+    """`rows`, words of `length` bytes, in blocks of about `BLOCK_BYTES`."""
+    return np.array_split(rows, 1 + len(rows) * length // BLOCK_BYTES) if len(rows) else []
+
+
+def words_by_length(words: Words, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The given words as rows of bytes, A-Z in lower case, by length: positions in `rows`, and the bytes."""
+    starts, lengths = words.starts[rows], words.ends[rows] - words.starts[rows]
+    order = np.argsort(lengths, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
+        data = words.data[starts[at][:, None] + np.arange(lengths[at[0]])]
+        yield at, np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +163,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for code, name in enumerate(names):
                 own = np.flatnonzero(codes[words.owners] == code)
                 _, rows, counts = np.unique(words.hashes[own], return_index=True, return_counts=True)
-                for at, data in word_parts(words, own[rows]):
+                for at, data in words_by_length(words, own[rows]):
                     column = pa.array([bytes(row) for row in data], pa.binary())
                     yield pa.record_batch([pa.array([str(name)] * len(column)), column, pa.array(counts[at])], names=["lang", "word", "n"])
 
@@ -158,16 +178,25 @@ def _expectation(model: PieceModel):
             counts[np.arange(len(words)), [model.languages.index(x) for x in batch["lang"].to_pylist()]] = batch["n"].to_numpy()
             for length in np.unique(lengths):
                 own = np.flatnonzero(lengths == length)
-                data = np.frombuffer(b"".join(words[i] for i in own), dtype=np.uint8).reshape(len(own), length)
-                total += expected_pieces(model, data, counts[own])
+                for rows in in_blocks(own, length):
+                    data = np.frombuffer(b"".join(words[i] for i in rows), dtype=np.uint8).reshape(len(rows), length)
+                    total += expected_pieces(model, data, counts[rows])
         piece, language = np.nonzero(total)
         yield pa.record_batch([pa.array(piece), pa.array(language), pa.array(total[piece, language])], names=["piece", "language", "n"])
 
     return count
 
 
+def _expected_counts(words: DataFrame, model: PieceModel) -> np.ndarray:
+    """How often each piece is expected in `words` (lang, word, n), by piece and language; none is zero."""
+    expected = words.mapInArrow(_expectation(model), "piece long, language long, n double").groupBy("piece", "language").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.full_like(model.probabilities, SMOOTHING)
+    counts[expected["piece"], expected["language"]] += expected["n"]
+    return counts
+
+
 def train(labelled: DataFrame, vocabulary: list[bytes], documents: int = TRAINING_DOCUMENTS, rounds: int = TRAINING_ROUNDS) -> PieceModel:
-    """Fit the piece probabilities of every `lang` in `labelled` (doc_id, text, lang).
+    """Fit the piece probabilities of every `lang` in `labelled` (doc_id, text, lang), and of other languages.
 
     At most `documents` documents of each language are used, chosen by a hash of their id. What
     reaches the driver is one number per piece and language. Rows without a language or text are
@@ -184,12 +213,11 @@ def train(labelled: DataFrame, vocabulary: list[bytes], documents: int = TRAININ
     tasks = labelled.sparkSession.sparkContext.defaultParallelism
     words = rows.where(chosen).select("text", "lang").mapInArrow(_count_words, "lang string, word binary, n long")
     words = stored(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).repartition(tasks), "language-words")
+    letters = _expected_counts(words, replace(model, sizes=np.array([1]))).sum(axis=1)
     for _ in range(rounds):
-        expected = words.mapInArrow(_expectation(model), "piece long, language long, n double").groupBy("piece", "language").agg(F.sum("n").alias("n")).toPandas()
-        counts = np.full_like(model.probabilities, SMOOTHING)
-        counts[expected["piece"], expected["language"]] += expected["n"]
-        model = PieceModel(model.languages, model.hashes, counts / counts.sum(axis=0))
-    return model
+        counts = _expected_counts(words, model)
+        model = replace(model, probabilities=counts / counts.sum(axis=0))
+    return model.with_general(letters)
 
 
 class WordScores:
@@ -211,35 +239,34 @@ class WordScores:
     def of(self, hashes: np.ndarray) -> np.ndarray:
         return self.scores[np.searchsorted(self.hashes, hashes)]
 
-    def learn(self, hashes: np.ndarray, parts: dict[int, list[tuple[np.ndarray, np.ndarray]]]) -> None:
-        """Score new words. `parts` has their bytes by length, with positions in `hashes`, which may repeat."""
+    def learn(self, hashes: np.ndarray, words: dict[int, list[tuple[np.ndarray, np.ndarray]]]) -> None:
+        """Score new words. `words` has their bytes by length, with positions in `hashes`, which may repeat."""
         distinct, first = np.unique(hashes, return_index=True)
         wanted = np.zeros(len(hashes), dtype=bool)
         wanted[first] = True
         fresh = np.zeros((len(hashes), len(self.model.languages)))
-        for found in parts.values():
+        for length, found in words.items():
             at, data = (np.concatenate(x) for x in zip(*found, strict=True))
-            own = np.flatnonzero(wanted[at])
-            for rows in np.array_split(own, 1 + len(own) // SCORED_WORDS):
-                np.add.at(fresh, at[rows], np.log(forward(self.model, data[rows])[-1]))
+            for rows in in_blocks(np.flatnonzero(wanted[at]), length):
+                fresh[at[rows]] = Lattice.of(self.model, data[rows]).forward(self.model)[-1]
         at = np.searchsorted(self.hashes, distinct)
         self.hashes, self.scores = np.insert(self.hashes, at, distinct), np.insert(self.scores, at, fresh[first], axis=0)
 
 
 def text_languages(texts: list[bytes], known: WordScores) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the index of its likeliest language and the chance of it."""
-    seen, hashes, parts, count = [], [], defaultdict(list), 0
+    """For each text the index of its likeliest learned language, and the chance that it is in this language."""
+    seen, hashes, by_length, count = [], [], defaultdict(list), 0
     for first, group in pieces(texts):
         words = hashed_words(group, _NO_LETTERS)
         distinct, rows, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         seen.append((first, len(group), words.owners.astype(np.int32), distinct, which.astype(np.int32)))
         new = known.missing(distinct)
-        for at, data in word_parts(words, rows[new]):
-            parts[data.shape[1]].append((at + count, data))
+        for at, data in words_by_length(words, rows[new]):
+            by_length[data.shape[1]].append((at + count, data))
         hashes.append(distinct[new])
         count += len(hashes[-1])
     if count:
-        known.learn(np.concatenate(hashes), parts)
+        known.learn(np.concatenate(hashes), by_length)
     totals = np.zeros((len(texts), len(known.model.languages)))
     for first, length, owners, distinct, which in seen:
         own = known.of(distinct)
@@ -248,7 +275,7 @@ def text_languages(texts: list[bytes], known: WordScores) -> tuple[np.ndarray, n
     if len(known.hashes) > KNOWN_WORDS:
         known.clear()
     chances = np.exp(totals - totals.max(axis=1, keepdims=True))
-    best = totals.argmax(axis=1)
+    best = totals[:, :-1].argmax(axis=1)
     return best, chances[np.arange(len(best)), best] / chances.sum(axis=1)
 
 
@@ -276,7 +303,7 @@ def _recognised(model: PieceModel, least: float):
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """doc_id, lang_pred, score for every row of `docs`, from the whole text.
 
-    `score` is the chance of the language among those learned. Texts that are null or have no letter
+    `score` is the chance of the language against the others learned and any unknown one. Texts that are null or have no letter
     get `und` and 0, as does every text if the model has no language. Of equally likely languages the
     first by name is taken.
     """
@@ -303,7 +330,7 @@ def learned_model(docs: DataFrame, vocabulary: str | None = None) -> PieceModel:
 def with_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The rows of `docs` whose language is recognised with a score of at least `least`, columns unchanged.
 
-    Texts that are null or have no letter go. If `docs` names no language at all, no row is recognised.
+    Texts in a language that `docs` doesn't name go, as do those that are null or have no letter. If `docs` names no language at all, no row is recognised.
     """
     model = learned_model(docs)
     return docs.where(_has_letter()).mapInArrow(_recognised(model, least), docs.schema) if model.languages else docs.limit(0)

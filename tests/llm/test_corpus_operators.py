@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -117,11 +118,31 @@ def test_languages_on_held_out_words(spark):
     odd = [(100, None, None, None), (101, "", None, None), (102, "12 - 34", None, None)]
     found = {r.doc_id: r.lang_pred for r in language_id.identify(spark.createDataFrame(rows[60:] + odd, SCHEMA), model).collect()}
     assert found == {r[0]: r[2] or "und" for r in rows[60:] + odd}
-
-
-def test_segmentations_are_summed():
-    model = language_id.PieceModel.uniform([b"a", b"b", b"ab"], ["x"])
-    assert language_id.forward(model, np.frombuffer(b"abab", np.uint8).reshape(1, 4))[-1, 0, 0] == pytest.approx(1 / 9 + 2 / 27 + 1 / 81)
+    # Neither language has these words; the last text is one word without an end.
+    other = [(i, made(i, "quiz jazz onyx lynx puck fjord vamp gawky"), None, None) for i in range(200, 220)] + [(300, "жук" * 5000, None, None)]
+    assert all(r.score < 0.5 for r in language_id.identify(spark.createDataFrame(other, SCHEMA), model).collect())
+    assert language_id.identify(spark.createDataFrame([], SCHEMA), model).count() == 0
+
+
+def segmentations(word: bytes, pieces: dict[bytes, float]) -> list[list[bytes]]:
+    return [[word[:k], *rest] for k in range(1, len(word) + 1) if word[:k] in pieces for rest in segmentations(word[k:], pieces)] if word else [[]]
+
+
+def test_all_segmentations_are_summed():
+    # A piece of 20 bytes, two that overlap it, and a word of 60 bytes.
+    pieces = [b"a", b"b", b"ab", b"b" * 19 + b"a", b"a" + b"b" * 19, b"ba"]
+    word = (b"a" + b"b" * 19) * 3
+    model = language_id.PieceModel.uniform(pieces, ["x"])
+    chances = np.random.default_rng(5).dirichlet(np.ones(len(pieces)))
+    model = replace(model, probabilities=chances[:, None])
+    by_piece = {p: chances[np.searchsorted(model.hashes, np.uint64(language_id.piece_hash(p)))] for p in pieces}
+    ways = segmentations(word, by_piece)
+    weights = [np.prod([by_piece[p] for p in way]) for way in ways]
+    rows = np.frombuffer(word + word[::-1], np.uint8).reshape(2, len(word))
+    assert language_id.Lattice.of(model, rows).forward(model)[-1, 0, 0] == pytest.approx(np.log(sum(weights)))
+    expected = language_id.expected_pieces(model, rows[:1], np.array([[2.0]]))[:, 0]
+    for piece, chance in by_piece.items():
+        assert expected[list(chances).index(chance)] == pytest.approx(2 * sum(w * way.count(piece) for w, way in zip(weights, ways, strict=True)) / sum(weights))
 
 
 def test_url_rules(spark):
