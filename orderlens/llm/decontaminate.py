@@ -11,6 +11,8 @@ in three steps that each leave fewer:
 3. The exact similarity of the items found decides: shared over all shingles, each counted as often
    as it occurs.
 
+Items of fewer than five words have no shingle. They are found where all their words stand in a row.
+
 Texts are compared as words in lower case (A-Z), without punctuation.
 """
 
@@ -26,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import SHINGLE_WORDS, arrow_texts, as_bytes, distinct, hashed_words, mix, pieces, separator_table, sequence_hashes
+from orderlens.llm.words import SHINGLE_WORDS, Words, arrow_texts, as_bytes, distinct, hashed_words, mix, pieces, separator_table, sequence_hashes
 
 SIMILARITY = 0.8
 #: Fingerprints of 128 bits. Windows with a similarity of 0.8 differ in 19 bits on average, and in over 31 once in 500.
@@ -54,17 +56,28 @@ def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 @dataclass
 class Benchmark:
-    """The shingles of benchmark items, indexed by shingle and by fingerprint block."""
+    """The shingles of benchmark items, indexed by shingle and by fingerprint block.
+
+    `short` has the items without shingles by their number of words: the sorted hashes of their word
+    sequences, and their indexes in `item_ids`, where they follow the others.
+    """
 
     item_ids: list
     shingles: list[np.ndarray]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @staticmethod
     def of(item_ids: list, texts: list[str | None]) -> Benchmark:
-        """Items with fewer than five words are left out: they would match ordinary prose."""
+        """Items without words are left out."""
         words = [hashed_words([t], _SEPARATORS).hashes for t in as_bytes(texts)]
-        long_enough = [i for i, w in enumerate(words) if len(w) >= SHINGLE_WORDS]
-        return Benchmark([item_ids[i] for i in long_enough], [sequence_hashes(words[i], SHINGLE_WORDS) for i in long_enough])
+        order = [i for i, w in enumerate(words) if len(w) >= SHINGLE_WORDS]
+        shingles, short = [sequence_hashes(words[i], SHINGLE_WORDS) for i in order], {}
+        for length in range(1, SHINGLE_WORDS):
+            if own := [i for i, w in enumerate(words) if len(w) == length]:
+                hashes = np.concatenate([sequence_hashes(words[i], length) for i in own])
+                short[length] = np.sort(hashes), len(order) + np.argsort(hashes, kind="stable")
+                order += own
+        return Benchmark([item_ids[i] for i in order], shingles, short)
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -123,12 +136,28 @@ class Benchmark:
         return windows[:, 0], windows[:, 1]
 
 
+    def short_matches(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        """As `_search`, for the items without shingles."""
+        for length, (hashes, items) in self.short.items():
+            runs = sequence_hashes(words.hashes, length)
+            runs_inside = np.flatnonzero(words.owners[: len(runs)] == words.owners[length - 1 :]) if len(runs) else np.zeros(0, dtype=np.int64)
+            begin, end = (np.searchsorted(hashes, runs[runs_inside], side) for side in ("left", "right"))
+            for at in np.flatnonzero(end > begin):
+                first = runs_inside[at]
+                owner = words.owners[first]
+                for item in items[begin[at] : end[at]]:
+                    yield owner, item, first - np.searchsorted(words.owners, owner), length, 1.0
+
+
 MATCH_SCHEMA = "doc_id long, item_id long, first_word long, words long, similarity double"
 
 
 def _search(benchmark: Benchmark, similarity: float, texts: list[bytes]) -> Iterator[tuple[int, int, int, int, float]]:
     """Index of the text and of the item, first word, number of words and similarity of each match."""
     words = hashed_words(texts, _SEPARATORS)
+    yield from benchmark.short_matches(words)
+    if not benchmark.shingles:
+        return
     shingles, bounds = sequence_hashes(words.hashes, SHINGLE_WORDS), words.bounds()
     owners = words.owners[: len(shingles)]
     inside = owners == words.owners[SHINGLE_WORDS - 1 :]  # others run over the end of a text
@@ -185,8 +214,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIM
     """The benchmark items that stand in each document: doc_id, item_id, first_word, words, similarity.
 
     One row per document and item, for the most similar place and the first of equals. Documents
-    without a match, with null or empty text have no row; null items and those under five words are
-    not searched for. Repeated items are all reported. `docs` needs doc_id and text, `benchmark`
+    without a match, with null or empty text have no row; null items and those without words are not
+    searched for. Items under five words match only where all their words follow each other. Repeated items are all reported. `docs` needs doc_id and text, `benchmark`
     item_id and text; further columns are ignored. A benchmark beyond `ITEMS_PER_PASS` items takes
     several passes over the corpus.
     """

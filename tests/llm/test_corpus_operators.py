@@ -93,8 +93,21 @@ def test_benchmark_passages(spark, docs, texts):
     items = [(1, prose(2, 80)[:200]), (2, None), (3, "one two"), (4, "never said in any of these documents"), (1, prose(2, 80)[:200])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(docs, benchmark).collect()}
-    assert found == {(6, 1), (7, 1)}
-    assert {r.doc_id for r in decontaminate.without_passages(docs, benchmark).collect()} == set(texts) - {6, 7}
+    assert found == {(4, 3), (5, 3), (6, 1), (7, 1)}
+    assert {r.doc_id for r in decontaminate.without_passages(docs, benchmark.where("item_id <> 3")).collect()} == set(texts) - {6, 7}
+
+
+def test_short_benchmark_items_match_as_a_whole(spark):
+    texts = {1: "Say: one, two. THREE!", 2: "one two", 3: "three one two four three", 4: None, 5: "three", 6: "one one two three one two three"}
+    items = {1: "one two three", 2: "three", 3: "", 4: "one two three", 5: "two three one two"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    words = lambda text: re.findall("[a-z]+", (text or "").lower())
+    first = lambda of, item: next((k for k in range(len(of)) if item and of[k : k + len(item)] == item), None)
+    expected = {(d, i, first(words(t), words(x)), len(words(x)), 1.0) for d, t in texts.items() for i, x in items.items() if first(words(t), words(x)) is not None}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.find_passages(docs, benchmark).collect()} == expected
+    assert {r.doc_id for r in decontaminate.without_passages(docs, benchmark).collect()} == {2, 4}
+    assert decontaminate.find_passages(docs, benchmark.limit(0)).count() == decontaminate.find_passages(docs.limit(0), benchmark).count() == 0
 
 
 def test_mix_meets_targets(docs, nothing):
