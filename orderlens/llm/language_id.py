@@ -16,6 +16,7 @@ import os
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ LETTER_SHARE = 0.8
 
 #: Distinct words whose scores a task remembers before it starts afresh, and bytes of words scored at once.
 KNOWN_WORDS = 500_000
-BLOCK_BYTES = 1 << 17
+BLOCK_BYTES = 1 << 16
 
 #: Letters are the ASCII ones and all bytes of other characters.
 _NO_LETTERS = separator_table(bytes(b for b in range(128) if not chr(b).isalpha()))
@@ -72,6 +73,13 @@ class PieceModel:
         hashes = np.sort(np.array([piece_hash(p) for p in vocabulary], dtype=np.uint64))
         return PieceModel(languages, hashes, np.unique([len(p) for p in vocabulary]), np.full((len(hashes), len(languages)), 1 / len(hashes)))
 
+    @cached_property
+    def maybe(self) -> np.ndarray:
+        """For the low bits of a hash, whether any piece has them."""
+        table = np.zeros(1 << 20, dtype=bool)
+        table[self.hashes & np.uint64(len(table) - 1)] = True
+        return table
+
     def with_general(self, letters: np.ndarray) -> PieceModel:
         """Add `und` as the last language: any language written in `letters` (how often each piece of one byte occurs)."""
         general = LETTER_SHARE * letters / letters.sum() + (1 - LETTER_SHARE) / len(letters)
@@ -102,11 +110,13 @@ class Lattice:
         count, length = words.shape
         sums, found = rolling_sums(words.reshape(-1), CODES), []
         for size in model.sizes[model.sizes <= length]:
-            word, start = (x.reshape(-1) for x in np.indices((count, length - size + 1)))
-            wanted = range_hashes(sums, word * length + start, word * length + start + size)
-            piece = np.minimum(np.searchsorted(model.hashes, wanted), len(model.hashes) - 1)
-            own = np.flatnonzero(model.hashes[piece] == wanted)
-            found.append((word[own], start[own], start[own] + size, piece[own]))
+            at = (np.arange(length - size + 1)[:, None] + np.arange(count) * length).reshape(-1)
+            wanted = range_hashes(sums, at, at + size)
+            own = np.flatnonzero(model.maybe[wanted & np.uint64(len(model.maybe) - 1)])
+            piece = np.minimum(np.searchsorted(model.hashes, wanted[own]), len(model.hashes) - 1)
+            known = model.hashes[piece] == wanted[own]
+            start, word = np.divmod(own[known], count)
+            found.append((word, start, start + size, piece[known]))
         return Lattice._ordered((count, length), *(np.concatenate(x) for x in zip(*found, strict=True)))
 
     @staticmethod
