@@ -8,22 +8,24 @@ A zone root holds:
   quarantine/<name>      rejected records with a reason
 
 Parquet tables have no MERGE, so inserts are anti-joins against what is stored
-followed by an append: running a load again adds nothing. The history load replaces
-only the order_date partitions it produces (dynamic partition overwrite). For live
-orders see `live_table`.
+followed by an append: running a load again adds nothing. The history load also replaces
+the order_date partitions in which a stored copy gives way to an earlier one (dynamic
+partition overwrite). For live orders see `live_table`.
 """
 
 from __future__ import annotations
 
+import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators.customers import cleanse_customers
 from ..operators.history import history_candidates, history_rejects, keep_first_copy
 from .live_table import LiveTable
+from .tables import broadcast_if_few
 
 CUSTOMER_TABLE_SCHEMA = "customer_id string, company_name string, specialized_industries array<string>"
 
@@ -202,33 +204,16 @@ class Zones:
         The table keeps one row per order_id (partitioned by order_date) plus the
         file position of the kept copy, so merging again takes the minimum over
         stored and new copies: the same files loaded again change nothing and
-        files may arrive in any order. Only the order_date partitions holding an
-        affected order are rewritten. Rejected lines are appended to the
+        files may arrive in any order. New orders are appended. Only days with a stored
+        copy that has to give way are rewritten. Rejected lines are appended to the
         quarantine unless their (file_name, line_no) is stored already.
         """
         path = self.curated(name)
-        new = history_candidates(classified_lines).checkpoint()
+        new = keep_first_copy(history_candidates(classified_lines))
         if path_exists(self.spark, path):
-            ids = new.select("order_id").distinct()
-            keys = self.spark.read.parquet(path).select("order_id", "order_date")
-            days = (
-                keys.join(ids, "order_id", "left_semi").select("order_date")
-                .union(new.select("order_date"))
-                .distinct()
-            )
-            # Only the partitions of affected days are read in full.
-            in_days = self.spark.read.parquet(path).join(days, "order_date", "left_semi")
-            touched = in_days.join(ids, "order_id", "left_semi")
-            untouched = in_days.join(ids, "order_id", "left_anti")
-            winners = keep_first_copy(touched.unionByName(new))
-            rewrite = untouched.unionByName(winners).checkpoint()
-            emptied = days.join(rewrite.select("order_date").distinct(), "order_date", "left_anti").collect()
-            rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "order_date"
-            ).parquet(path)
-            self._empty_days(path, emptied)
+            self._merge_history(path, new)
         else:
-            keep_first_copy(new).write.mode("errorifexists").partitionBy("order_date").parquet(path)
+            new.write.mode("errorifexists").partitionBy("order_date").parquet(path)
         rejects = history_rejects(classified_lines)
         qpath = self.quarantine("history_lines")
         if path_exists(self.spark, qpath):
@@ -236,13 +221,45 @@ class Zones:
             rejects = rejects.join(stored_rejects, ["file_name", "line_no"], "left_anti")
         rejects.dropDuplicates(["file_name", "line_no"]).checkpoint().write.mode("append").parquet(qpath)
 
-    def _empty_days(self, path: str, days: list[Row]) -> None:
+    def _merge_history(self, path: str, new: DataFrame) -> None:
+        """Merge orders, one row each, into the history table at `path`.
+
+        If this stops halfway, an order can have two rows until the same orders are merged again.
+        """
+        new = new.checkpoint()
+        stored = self.spark.read.parquet(path)
+        rank = F.struct("timestamp", "customer_id", "amount", "source_file", "source_line")
+        hashes = broadcast_if_few(new.select(F.xxhash64("order_id").alias("id_hash")))
+        copies = stored.select("order_id", "order_date", rank.alias("stored_rank")).join(
+            hashes, F.xxhash64("order_id") == F.col("id_hash"), "left_semi"
+        )
+        gives_way = (F.col("new_rank") < F.col("stored_rank")).alias("gives_way")
+        known = broadcast_if_few(
+            copies.join(new.select("order_id", rank.alias("new_rank")), "order_id").select("order_id", "order_date", gives_way)
+        )
+        added = new.join(known.where("not gives_way"), "order_id", "left_anti")
+        days = [r["order_date"] for r in known.where("gives_way").select("order_date").distinct().collect()]
+        in_days = F.col("order_date").isin(days)
+        self._write_days(added.where(~in_days), path, "append")
+        if days:
+            stay = stored.where(in_days).join(known.where("gives_way"), ["order_id", "order_date"], "left_anti")
+            rewrite = stay.unionByName(added.where(in_days)).checkpoint()
+            left = {r["order_date"] for r in rewrite.select("order_date").distinct().collect()}
+            self._write_days(rewrite, path, "overwrite")
+            self._empty_days(path, [day for day in days if day not in left])
+
+    def _write_days(self, orders: DataFrame, path: str, mode: str) -> None:
+        """Write few files per day; overwriting replaces only the days that `orders` has."""
+        writer = orders.hint("rebalance", "order_date").write.mode(mode).partitionBy("order_date")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    def _empty_days(self, path: str, days: list[datetime.date]) -> None:
         """Leave no rows in the given order_date partitions of the table at `path`."""
         if not days:
             return
         nothing = self.spark.read.parquet(path).drop("order_date").limit(0)
-        for row in days:
-            nothing.write.mode("overwrite").parquet(f"{path}/order_date={row['order_date']}")
+        for day in days:
+            nothing.write.mode("overwrite").parquet(f"{path}/order_date={day}")
 
 
 def local_path(path: str) -> str:

@@ -31,6 +31,19 @@ def test_an_earlier_copy_moves_an_order_off_its_only_day(spark, scratch):
     assert [(r.order_id, str(r.order_date)) for r in rows] == [("o1", "2026-02-01")]
 
 
+def test_a_history_load_leaves_stored_files_of_its_days_alone(spark, scratch):
+    zones = Zones(spark, scratch)
+    stored = []
+    # Made-up orders; the third file has an order of the first one again, with a later time.
+    for file, orders in (("a", ("o1", "o2")), ("b", ("o3",)), ("c", ("o1", "o4"))):
+        lines = [(file, n, LINE % (order, f"2026-02-01T0{ord(file) - 97}:00:00")) for n, order in enumerate(orders, 1)]
+        zones.load_history(classify_history_lines(spark.createDataFrame(lines, "file_name string, line_no bigint, line string")))
+        table = spark.read.parquet(zones.curated("order_history"))
+        assert set(stored) <= set(table.inputFiles())
+        stored = table.inputFiles()
+    assert sorted((r.order_id, r.source_file) for r in table.collect()) == [("o1", "a"), ("o2", "a"), ("o3", "b"), ("o4", "c")]
+
+
 def test_csv_files_with_columns_in_different_orders(spark, scratch):
     for name, text in (("1.csv", "customer_id,company_name,specialized_industries\nc1,Alpha,x\n"), ("2.csv", "company_name,customer_id,specialized_industries\nBeta,c2,y\n")):
         with open(os.path.join(scratch, name), "w") as file:
