@@ -51,7 +51,9 @@ def load_messages(messages: DataFrame, live: LiveTable | None, rejects_path: str
     With `may_repeat`, messages that an earlier load covers are left out.
     """
     new = live.not_loaded(messages) if live and may_repeat else messages
-    classified = classify_messages(new).persist()
+    # Of accepted messages, the order is all that is needed.
+    rejected_body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    classified = classify_messages(new).withColumn("body", rejected_body).persist()
     # Rejects first: once the live table has a load, its messages aren't looked at again.
     if rejects_path:
         rejects = rejected_messages(classified)

@@ -94,6 +94,16 @@ def test_loaded_positions_are_remembered_exactly(spark, scratch):
         assert {tuple(r) for r in live.not_loaded(positions(everything)).collect()} == set(everything) - known
 
 
+def test_a_load_holds_the_bodies_of_rejected_messages_only(spark, scratch, monkeypatch):
+    held = []
+    monkeypatch.setattr(LiveTable, "add", lambda self, orders, positions: held.extend(positions.where("body is not null").collect()))
+    # The second time is deliberately broken.
+    rows = messages(spark, [("a", "c", 1, "2026-03-01T10:00:00"), ("b", "c", 1, "never")])
+    load_messages(rows, LiveTable(spark, f"{scratch}/live"), f"{scratch}/rejects")
+    assert [(r.msg_offset, r.reason) for r in held] == [(1, "bad_timestamp")]
+    assert b"never" in spark.read.parquet(f"{scratch}/rejects").first().body
+
+
 def test_refresh_twice_changes_nothing(spark, tables_small, scratch):
     first = batch.incremental_refresh(spark, tables_small, root=scratch).collect()
     zones = Zones(spark, scratch)
