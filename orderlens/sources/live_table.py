@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 POSITION = ("partition_id", "msg_offset")
@@ -41,11 +41,26 @@ _BLOCK = 20
 
 def _ranges(positions: DataFrame) -> DataFrame:
     """The unbroken ranges of message offsets, none across the border of a block."""
-    block = F.shiftright("msg_offset", _BLOCK).alias("block")
-    known = positions.where("msg_offset is not null").select(*POSITION, block).distinct()
-    place = F.row_number().over(Window.partitionBy("partition_id", "block").orderBy("msg_offset"))
-    runs = known.withColumn("run", F.col("msg_offset") - place).groupBy("partition_id", "block", "run")
-    return runs.agg(F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")).drop("run")
+    # Each 64 neighbouring offsets become the bits of one number, so that few rows are left to sort.
+    first_of_word = F.shiftleft(F.shiftright("msg_offset", 6), 6).alias("word")
+    bit = F.expr("shiftleft(1L, cast(msg_offset & 63 as int))")
+    words = positions.where("msg_offset is not null").groupBy("partition_id", first_of_word).agg(F.bit_or(bit).alias("bits"))
+
+    def places(bits: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+
+    bits = F.col("bits")
+    begins = places(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))).alias("begin")
+    ends = places(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))).alias("end")
+    runs = words.select("partition_id", "word", F.explode(F.arrays_zip(begins, ends)).alias("run"))
+    return _joined_ranges(
+        runs.select(
+            "partition_id",
+            F.shiftright("word", _BLOCK).alias("block"),
+            (F.col("word") + F.col("run.begin")).alias("first_offset"),
+            (F.col("word") + F.col("run.end")).alias("last_offset"),
+        )
+    )
 
 
 def _joined_ranges(ranges: DataFrame) -> DataFrame:
@@ -54,7 +69,8 @@ def _joined_ranges(ranges: DataFrame) -> DataFrame:
     reached = F.max("last_offset").over(order.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.coalesce((F.col("first_offset") > reached + 1).cast("int"), F.lit(1))
     numbered = ranges.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-    return numbered.groupBy("partition_id", "block", "run").agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"))
+    joined = numbered.groupBy("partition_id", "block", "run")
+    return joined.agg(F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset")).drop("run")
 
 
 @dataclass(frozen=True)

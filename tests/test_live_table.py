@@ -13,6 +13,7 @@ from orderlens.operators.customers import unify_industry_names
 from orderlens.operators.messages import line_total
 from orderlens.operators.orders import deduplicate_orders
 from orderlens.plans.industry import explain_industry_change, industry_change
+from orderlens.sources import live_table
 from orderlens.sources.bus import MESSAGE_SCHEMA
 from orderlens.sources.live_table import LiveTable
 from orderlens.sources.zones import Zones
@@ -94,6 +95,15 @@ def test_loaded_positions_are_remembered_exactly(spark, scratch):
         assert {tuple(r) for r in live.not_loaded(positions(everything)).collect()} == set(everything) - known
 
 
+def test_positions_become_ranges_before_they_are_sorted(spark):
+    offsets = [-2, -1, *range(5, 200), 200, 200, 300, 2**20 - 1, 2**20]
+    ranges = live_table._ranges(spark.createDataFrame([(0, o) for o in offsets], "partition_id int, msg_offset bigint"))
+    found = sorted((r.first_offset, r.last_offset) for r in ranges.collect())
+    assert found == [(-2, -1), (5, 200), (300, 300), (2**20 - 1, 2**20 - 1), (2**20, 2**20)]
+    plan = ranges._jdf.queryExecution().executedPlan().toString()
+    assert not any("Sort [" in line and "msg_offset" in line for line in plan.splitlines())
+
+
 def test_a_load_holds_the_bodies_of_rejected_messages_only(spark, scratch, monkeypatch):
     held = []
     monkeypatch.setattr(LiveTable, "add", lambda self, orders, positions: held.extend(positions.where("body is not null").collect()))
