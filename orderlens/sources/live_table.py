@@ -168,8 +168,8 @@ class LiveTable:
         changed += [(day, None, old) for day, old in (replaced.folders if replaced else [])]
         entries = self.spark.createDataFrame(changed, "order_date date, load string, replaced string")
         ranges = self.spark.createDataFrame([], _RANGE_SCHEMA) if positions is None else _ranges(positions)
-        # One file, so that all of the load shows at once.
-        entries.unionByName(ranges, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(f"{self.path}/_loads")
+        # One file, so that all of the load shows at once. Its task gets the finished ranges only.
+        entries.unionByName(ranges, allowMissingColumns=True).repartition(1).write.mode("append").parquet(f"{self.path}/_loads")
 
     def replace_days(self, orders: DataFrame, first: datetime.date | None = None, last: datetime.date | None = None, positions: DataFrame | None = None) -> None:
         """Replace the orders of the days from `first` to `last`; a day without new ones has none then."""

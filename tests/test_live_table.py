@@ -6,6 +6,7 @@ import datetime
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from orderlens.jobs import batch
@@ -104,6 +105,15 @@ def test_positions_become_ranges_before_they_are_sorted(spark):
     assert not any("Sort [" in line and "msg_offset" in line for line in plan.splitlines())
 
 
+def test_the_task_that_writes_a_loads_file_gets_finished_ranges(spark, scratch, monkeypatch):
+    live = LiveTable(spark, f"{scratch}/live")
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "bigint")
+    columns = [F.lit(0).alias("partition_id"), F.lit(0).cast("bigint").alias("block"), task("id").alias("first_offset"), F.col("id").alias("last_offset")]
+    monkeypatch.setattr(live_table, "_ranges", lambda positions: spark.range(0, 4, 1, 4).select(*columns))
+    load_messages(messages(spark, [("a", "c", 1, "2026-03-01T10:00:00")]), live, None)
+    assert len({r.first_offset for r in live._loads().where("partition_id is not null").collect()}) == 4
+
+
 def test_a_load_holds_the_bodies_of_rejected_messages_only(spark, scratch, monkeypatch):
     held = []
     monkeypatch.setattr(LiveTable, "add", lambda self, orders, positions: held.extend(positions.where("body is not null").collect()))
