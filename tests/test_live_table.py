@@ -124,6 +124,25 @@ def test_a_load_holds_the_bodies_of_rejected_messages_only(spark, scratch, monke
     assert b"never" in spark.read.parquet(f"{scratch}/rejects").first().body
 
 
+def test_compaction_does_not_shuffle_all_orders_to_find_copies(spark, scratch, monkeypatch):
+    live, plans, add = LiveTable(spark, f"{scratch}/live"), [], LiveTable.add
+
+    def keep_plan(self, orders, **kwargs):
+        plans.append(orders._jdf.queryExecution().executedPlan().toString())
+        add(self, orders, **kwargs)
+
+    load_messages(messages(spark, [("a", "c", 2, "2026-03-01T10:00:00"), ("a", "c", 1, "2026-03-01T10:00:00"), ("b", "c", 3, "2026-03-01T10:00:00")]), live, None)
+    monkeypatch.setattr(LiveTable, "add", keep_plan)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        live.compact()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [row[:3] for row in stored(live)] == [("a", "c", 1.0), ("b", "c", 3.0)]
+    assert "SortMergeJoin" not in plans[0]
+
+
 def test_refresh_twice_changes_nothing(spark, tables_small, scratch):
     first = batch.incremental_refresh(spark, tables_small, root=scratch).collect()
     zones = Zones(spark, scratch)
